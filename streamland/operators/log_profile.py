@@ -83,7 +83,8 @@ def log_offset_gaps(log: DataFrame) -> DataFrame:
     spreads over many tasks.
     """
     offsets = log.select("topic", "partition", "offset").distinct()
-    paired = with_previous(offsets, ["topic", "partition"], "offset", "_prev")
+    paired = with_previous(offsets, ["topic", "partition"], "offset", ["offset"], prefix="_prev_") \
+        .withColumnRenamed("_prev_offset", "_prev")
     return (paired.where(F.col("offset") - F.col("_prev") > 1)
             .select("topic", "partition", (F.col("_prev") + 1).alias("gap_start"),
                     F.col("offset").alias("gap_end"),
