@@ -114,7 +114,7 @@ def message_size_profile(log: DataFrame) -> DataFrame:
     nonnull = hist.where(F.col("len").isNotNull())
     cum = (nonnull.withColumn("_cum", F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)))
            .withColumn("_tot", F.sum("n").over(Window.partitionBy("topic"))))
-    p99 = (cum.where(F.col("_cum") >= F.col("_tot") * F.lit(0.99))
+    p99 = (cum.where(F.col("_cum") * 100 >= F.col("_tot") * 99)
            .groupBy("topic").agg(F.min("len").alias("p99_bytes")))
     stats = hist.groupBy("topic").agg(
         F.sum("n").cast("long").alias("messages"),
@@ -181,3 +181,83 @@ def distinct_keys_approx(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (msgs.groupBy("topic", day_key("timestamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.approx_count_distinct("key", rsd).alias("approx_keys")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the jobs above on the same data.
+
+OFFSET_BOUNDS_SQL = """
+SELECT topic, "partition", min("offset") AS earliest, max("offset") + 1 AS latest
+FROM message_log GROUP BY topic, "partition"
+"""
+
+BATCH_OFFSET_RANGES_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset",
+                  (epoch_us("timestamp") // 1000) // 3600000 AS batch_id FROM message_log),
+lim AS (SELECT min(batch_id) AS lo, max(batch_id) AS hi FROM m),
+parts AS (SELECT topic, "partition", min("offset") AS lowest FROM m GROUP BY 1, 2),
+grid AS (SELECT topic, "partition", lowest, unnest(generate_series(lo, hi)) AS batch_id FROM parts, lim),
+per AS (SELECT topic, "partition", batch_id, max("offset") AS top FROM m GROUP BY 1, 2, 3),
+e AS (SELECT g.topic, g."partition", g.batch_id, g.lowest,
+             coalesce(max(p.top) OVER (PARTITION BY g.topic, g."partition" ORDER BY g.batch_id
+                                       ROWS UNBOUNDED PRECEDING) + 1, g.lowest) AS end_offset
+      FROM grid g LEFT JOIN per p ON p.topic = g.topic AND p."partition" = g."partition"
+                                 AND p.batch_id = g.batch_id)
+SELECT topic, "partition", batch_id,
+       coalesce(lag(end_offset) OVER (PARTITION BY topic, "partition" ORDER BY batch_id), lowest) AS start_offset,
+       end_offset
+FROM e
+"""
+
+PARTITION_HOURLY_ACTIVITY_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", epoch_us("timestamp") // 3600000000 AS h,
+                  octet_length(value) AS len FROM message_log),
+lim AS (SELECT min(h) AS lo, max(h) AS hi FROM m),
+parts AS (SELECT DISTINCT topic, "partition" FROM m),
+grid AS (SELECT topic, "partition", unnest(generate_series(lo, hi)) AS h FROM parts, lim),
+agg AS (SELECT topic, "partition", h, count(*) AS messages, sum(coalesce(len, 0)) AS bytes FROM m GROUP BY 1, 2, 3)
+SELECT g.topic, g."partition", make_timestamp(g.h * 3600000000) AS hour,
+       coalesce(a.messages, 0)::BIGINT AS messages, coalesce(a.bytes, 0)::BIGINT AS bytes
+FROM grid g LEFT JOIN agg a ON a.topic = g.topic AND a."partition" = g."partition" AND a.h = g.h
+"""
+
+LOG_OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log),
+n AS (SELECT topic, "partition", "offset",
+             lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" AS gap_end, "offset" - prev - 1 AS size
+FROM n WHERE "offset" - prev > 1
+"""
+
+MESSAGE_SIZE_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT topic, "partition", "offset", octet_length(value) AS len FROM message_log),
+nn AS (SELECT topic, len,
+              count(*) OVER (PARTITION BY topic ORDER BY len RANGE UNBOUNDED PRECEDING) AS cum,
+              count(*) OVER (PARTITION BY topic) AS tot
+       FROM m WHERE len IS NOT NULL),
+p AS (SELECT topic, min(len) AS p99 FROM nn WHERE cum * 100 >= tot * 99 GROUP BY topic)
+SELECT m.topic, count(*) AS messages, count(*) FILTER (WHERE len IS NULL) AS null_values,
+       avg(len)::DOUBLE AS avg_bytes, max(len)::INTEGER AS max_bytes, any_value(p.p99)::INTEGER AS p99_bytes
+FROM m LEFT JOIN p ON p.topic = m.topic GROUP BY m.topic
+"""
+
+LOG_ROW_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies FROM message_log
+GROUP BY topic, "partition", "offset" HAVING count(*) >= 2
+"""
+
+PARTITION_SKEW_SQL = """
+WITH p AS (SELECT topic, "partition", count(DISTINCT "offset") AS n FROM message_log GROUP BY 1, 2)
+SELECT topic, count(*) AS partitions, sum(n)::BIGINT AS messages, max(n) AS max_partition,
+       min(n) AS min_partition, (max(n) / (sum(n) / count(*)))::DOUBLE AS skew
+FROM p GROUP BY topic
+"""
+
+INVALID_UTF8_MESSAGES_SQL = """
+SELECT DISTINCT topic, "partition", "offset",
+       coalesce(key IS NOT NULL AND try(decode(key)) IS NULL, false) AS bad_key,
+       coalesce(value IS NOT NULL AND try(decode(value)) IS NULL, false) AS bad_value
+FROM message_log
+WHERE (key IS NOT NULL AND try(decode(key)) IS NULL) OR (value IS NOT NULL AND try(decode(value)) IS NULL)
+"""

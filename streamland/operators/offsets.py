@@ -193,3 +193,122 @@ def ledger_rows(batch_ranges: DataFrame, app_name: str, batch_key: str, seq: int
         (stamp if completed else F.lit(None).cast("timestamp")).alias("completion_time"),
         F.lit(seq).cast("long").alias("seq"), F.lit(batch_key).alias("batch_key"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the jobs above on the same data.
+
+CHECKPOINT_LATEST_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger)
+SELECT app_name, topic_name, "partition", checkpoint_time, start_offset, end_offset, completion_time, seq, batch_key
+FROM (SELECT *, row_number() OVER (PARTITION BY app_name, topic_name, "partition" ORDER BY seq DESC) AS rn FROM d)
+WHERE rn = 1
+"""
+
+_APP_PARTITIONS_SQL = """
+app_topics AS (SELECT DISTINCT app_name, offset_override, topic
+       FROM (SELECT app_name, offset_override, unnest(topics) AS topic FROM app_routes)),
+b AS (SELECT DISTINCT topic, "partition", earliest, latest FROM partition_bounds)
+"""
+
+STARTUP_OFFSETS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM offset_ledger),
+last AS (SELECT app_name, topic_name, "partition",
+                CASE WHEN completion_time IS NULL THEN start_offset ELSE end_offset END AS resume
+         FROM (SELECT *, row_number() OVER (PARTITION BY app_name, topic_name, "partition" ORDER BY seq DESC) AS rn
+               FROM d) WHERE rn = 1),
+{_APP_PARTITIONS_SQL},
+j AS (SELECT t.app_name, t.offset_override, b.topic, b."partition", b.earliest, b.latest, last.resume
+      FROM app_topics t JOIN b ON t.topic = b.topic
+      LEFT JOIN last ON last.app_name = t.app_name AND last.topic_name = b.topic AND last."partition" = b."partition")
+SELECT app_name, topic, "partition", earliest, latest, resume AS resume_offset,
+       CASE WHEN resume IS NULL THEN earliest
+            WHEN resume > latest THEN (CASE WHEN offset_override = 'LATEST' THEN latest ELSE earliest END)
+            WHEN resume < earliest THEN earliest ELSE resume END AS start_offset,
+       CASE WHEN resume IS NULL THEN 'new' WHEN resume > latest THEN 'ahead'
+            WHEN resume < earliest THEN 'expired' ELSE 'checkpoint' END AS reason
+FROM j
+"""
+
+EXPIRED_RESUME_REPORT_SQL = f"""
+SELECT app_name, topic, "partition", resume_offset, start_offset, reason,
+       CASE WHEN reason = 'expired' THEN earliest - resume_offset ELSE resume_offset - latest END AS skipped_offsets
+FROM ({STARTUP_OFFSETS_SQL}) s WHERE reason IN ('expired', 'ahead')
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM offset_ledger WHERE completion_time IS NOT NULL),
+c AS (SELECT app_name, topic_name, "partition", arg_max(end_offset, seq) AS committed FROM d GROUP BY 1, 2, 3),
+{_APP_PARTITIONS_SQL},
+j AS (SELECT t.app_name, b.topic, b."partition", c.committed, b.latest, b.earliest
+      FROM app_topics t JOIN b ON t.topic = b.topic
+      LEFT JOIN c ON c.app_name = t.app_name AND c.topic_name = b.topic AND c."partition" = b."partition"),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log)
+SELECT j.app_name, j.topic, j."partition", j.committed, j.latest,
+       j.latest - coalesce(j.committed, j.earliest) AS lag_offsets,
+       (SELECT count(*) FROM o WHERE o.topic = j.topic AND o."partition" = j."partition"
+          AND o."offset" >= coalesce(j.committed, j.earliest) AND o."offset" < j.latest) AS messages_behind
+FROM j
+"""
+
+LEDGER_CONTINUITY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger WHERE completion_time IS NOT NULL),
+n AS (SELECT app_name, topic_name, "partition", seq, start_offset, end_offset,
+             lag(end_offset) OVER (PARTITION BY app_name, topic_name, "partition" ORDER BY seq) AS prev_end_offset
+      FROM d)
+SELECT app_name, topic_name, "partition", seq, start_offset, end_offset, prev_end_offset,
+       CASE WHEN start_offset > prev_end_offset THEN 'gap' ELSE 'overlap' END AS kind,
+       abs(start_offset - prev_end_offset) AS size
+FROM n WHERE prev_end_offset IS NOT NULL AND start_offset <> prev_end_offset
+"""
+
+UNFINISHED_BATCHES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger),
+b AS (SELECT app_name, batch_key FROM d GROUP BY 1, 2 HAVING count(completion_time) = 0),
+rows AS (SELECT d.* FROM d JOIN b ON b.app_name = d.app_name AND b.batch_key = d.batch_key),
+p AS (SELECT app_name, batch_key, topic_name, "partition", arg_min(end_offset - start_offset, seq) AS span
+      FROM rows GROUP BY 1, 2, 3, 4),
+agg AS (SELECT app_name, batch_key, min(seq) AS begin_seq, min(checkpoint_time) AS begin_time FROM rows GROUP BY 1, 2),
+ps AS (SELECT app_name, batch_key, count(*) AS partitions, sum(span)::BIGINT AS offsets FROM p GROUP BY 1, 2)
+SELECT agg.app_name, agg.batch_key, begin_seq, begin_time, partitions, offsets
+FROM agg JOIN ps ON ps.app_name = agg.app_name AND ps.batch_key = agg.batch_key
+"""
+
+REPLAYED_RANGES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger WHERE start_offset < end_offset)
+SELECT app_name, topic_name, "partition", start_offset, end_offset, count(DISTINCT batch_key) AS batch_keys,
+       bool_or(completion_time IS NOT NULL) AS completed
+FROM d GROUP BY 1, 2, 3, 4, 5 HAVING count(DISTINCT batch_key) >= 2
+"""
+
+LEDGER_VS_LOG_COUNTS_SQL = """
+WITH r AS (SELECT DISTINCT app_name, topic_name, "partition", start_offset, end_offset
+           FROM offset_ledger WHERE completion_time IS NOT NULL),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log),
+c AS (SELECT r.*, (SELECT count(*) FROM o WHERE o.topic = r.topic_name AND o."partition" = r."partition"
+                     AND o."offset" >= r.start_offset AND o."offset" < r.end_offset) AS messages FROM r)
+SELECT app_name, topic_name, "partition", start_offset, end_offset, end_offset - start_offset AS span,
+       messages, end_offset - start_offset - messages AS missing
+FROM c
+"""
+
+LEDGER_COMMIT_LATENCY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger),
+g AS (SELECT app_name, batch_key,
+             min(checkpoint_time) FILTER (WHERE completion_time IS NULL) AS begin_time,
+             max(completion_time) AS completed_at,
+             count(DISTINCT (topic_name, "partition")) AS partitions
+      FROM d GROUP BY 1, 2)
+SELECT app_name, batch_key, begin_time, completed_at,
+       epoch_us(completed_at) // 1000 - epoch_us(begin_time) // 1000 AS latency_ms, partitions
+FROM g WHERE begin_time IS NOT NULL AND completed_at IS NOT NULL
+"""
+
+IDLE_PARTITION_SHARE_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger WHERE completion_time IS NOT NULL)
+SELECT app_name, topic_name, "partition", count(*) AS batches,
+       count(*) FILTER (WHERE start_offset = end_offset) AS idle,
+       (count(*) FILTER (WHERE start_offset = end_offset))::DOUBLE / count(*) AS share
+FROM d GROUP BY 1, 2, 3
+"""

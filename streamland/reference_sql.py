@@ -1,0 +1,35 @@
+"""Reference SQL of the report jobs, by job name.
+
+Each statement states in plain SQL (DuckDB dialect, tables registered as
+views under their own names) what the job of the same name in
+``streamland.plans.reports`` returns.  The tests run both and compare rows.
+"""
+
+from streamland.operators import batch_metrics as BM
+from streamland.operators import job_metrics as JM
+from streamland.operators import log_profile as LP
+from streamland.operators import offsets as OF
+from streamland.operators import routes as RT
+from streamland.sources import log as LG
+
+REFERENCE_SQL = {
+    "offset_bounds": LP.OFFSET_BOUNDS_SQL,
+    "batch_offset_ranges": LP.BATCH_OFFSET_RANGES_SQL,
+    "partition_hourly_activity": LP.PARTITION_HOURLY_ACTIVITY_SQL,
+    "log_offset_gaps": LP.LOG_OFFSET_GAPS_SQL,
+    "message_size_profile": LP.MESSAGE_SIZE_PROFILE_SQL,
+    "log_row_duplicates": LP.LOG_ROW_DUPLICATES_SQL,
+    "partition_skew": LP.PARTITION_SKEW_SQL,
+    "invalid_utf8_messages": LP.INVALID_UTF8_MESSAGES_SQL,
+    "topic_scan": LG.TOPIC_SCAN_SQL,
+    "checkpoint_latest": OF.CHECKPOINT_LATEST_SQL,
+    "startup_offsets": OF.STARTUP_OFFSETS_SQL,
+    "expired_resume_report": OF.EXPIRED_RESUME_REPORT_SQL,
+    "consumer_lag": OF.CONSUMER_LAG_SQL,
+    "ledger_continuity": OF.LEDGER_CONTINUITY_SQL,
+    "unfinished_batches": OF.UNFINISHED_BATCHES_SQL,
+    "replayed_ranges": OF.REPLAYED_RANGES_SQL,
+    "ledger_vs_log_counts": OF.LEDGER_VS_LOG_COUNTS_SQL,
+    "ledger_commit_latency": OF.LEDGER_COMMIT_LATENCY_SQL,
+    "idle_partition_share": OF.IDLE_PARTITION_SHARE_SQL,
+}

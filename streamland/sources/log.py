@@ -41,3 +41,13 @@ def topic_scan(log: DataFrame, bounds: DataFrame, topics: list[str]) -> DataFram
     joined = join_small(scoped, starts, ["topic", "partition"], "left")
     return (joined.where(F.col("_start").isNull() | (F.col("offset") >= F.col("_start")))
             .select(*log.columns))
+
+
+# Reference SQL (DuckDB) for the default topic list, used by the tests.
+TOPIC_SCAN_SQL = """
+SELECT l.topic, l."partition", l."offset", l."timestamp", l.key, l.value
+FROM message_log l
+LEFT JOIN (SELECT topic, "partition", min(earliest) AS s FROM partition_bounds GROUP BY 1, 2) b
+       ON b.topic = l.topic AND b."partition" = l."partition"
+WHERE l.topic IN ('readings_a', 'readings_b') AND (b.s IS NULL OR l."offset" >= b.s)
+"""
