@@ -267,3 +267,159 @@ def backlog_forecast(metrics: DataFrame, recent: int = 30) -> DataFrame:
                                            clear_at))
             .select("application_id", "app_name", "last_batch", "last_sched_delay", "batches_used",
                     F.col("trend_ms_per_batch").cast("double"), F.col("batches_left").cast("double"), "clear_at"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the jobs above on the same data.
+
+_CLEAN_EVENTS_SQL = """
+e AS (SELECT DISTINCT app_name, application_id, master, seq, event_time, batch_time, status,
+             nullif(record_count, -1) AS record_count, nullif(sched_delay, -1) AS sched_delay,
+             nullif(prcsg_delay, -1) AS prcsg_delay,
+             strftime(batch_time AT TIME ZONE 'UTC', '%Y%m%d') AS batch_date
+      FROM batch_events)
+"""
+
+
+def _totals_sql(scope: str) -> str:
+    return f"""
+c AS (SELECT *,
+        sum(CASE WHEN status = 'STARTED' THEN coalesce(sched_delay, 0) ELSE 0 END) OVER w AS cs,
+        sum(CASE WHEN status = 'COMPLETED' THEN coalesce(prcsg_delay, 0) ELSE 0 END) OVER w AS cp,
+        sum(CASE WHEN status = 'COMPLETED' THEN coalesce(sched_delay, 0) + coalesce(prcsg_delay, 0) ELSE 0 END)
+          OVER w AS ct,
+        sum(CASE WHEN status = 'COMPLETED' THEN coalesce(record_count, 0) ELSE 0 END) OVER w AS cr
+      FROM e WINDOW w AS (PARTITION BY {scope} ORDER BY seq ROWS UNBOUNDED PRECEDING)),
+t AS (SELECT application_id, batch_time,
+        arg_max(cs, seq) FILTER (WHERE status <> 'COMPLETED')::BIGINT AS tot_sched_delay_dly,
+        arg_max(cp, seq) FILTER (WHERE status <> 'STARTED')::BIGINT AS tot_prcsg_delay_dly,
+        arg_max(ct, seq) FILTER (WHERE status <> 'STARTED')::BIGINT AS total_delay_dly,
+        arg_max(cr, seq) FILTER (WHERE status <> 'STARTED')::BIGINT AS tot_recs_prcsd_dly
+      FROM c GROUP BY 1, 2)
+"""
+
+
+BATCH_METRICS_SQL = f"""
+WITH {_CLEAN_EVENTS_SQL},
+{_totals_sql("application_id")},
+b AS (SELECT application_id, batch_time, any_value(batch_date) AS batch_date,
+             arg_max(status, seq) AS status, arg_max(app_name, seq) AS app_name, arg_max(master, seq) AS master,
+             arg_max(record_count, seq) FILTER (WHERE record_count IS NOT NULL) AS record_count,
+             arg_max(sched_delay, seq) FILTER (WHERE sched_delay IS NOT NULL) AS sched_delay,
+             arg_max(prcsg_delay, seq) FILTER (WHERE prcsg_delay IS NOT NULL) AS prcsg_delay
+      FROM e GROUP BY 1, 2),
+m AS (SELECT b.*, CASE WHEN status = 'COMPLETED' THEN sched_delay + prcsg_delay END AS total_delay FROM b)
+SELECT batch_date, app_name, m.batch_time, status, m.application_id, master, sched_delay, prcsg_delay, total_delay,
+       record_count,
+       CASE WHEN status = 'COMPLETED'
+            THEN record_count // (CASE WHEN total_delay = 0 THEN 1 ELSE total_delay END) END AS throughput,
+       tot_sched_delay_dly, tot_prcsg_delay_dly, total_delay_dly, tot_recs_prcsd_dly,
+       tot_recs_prcsd_dly // (CASE WHEN total_delay_dly = 0 THEN 1 ELSE total_delay_dly END) AS avg_throughput_dly
+FROM m JOIN t ON t.application_id = m.application_id AND t.batch_time = m.batch_time
+"""
+
+DAILY_RUNNING_TOTALS_SQL = f"""
+WITH {_CLEAN_EVENTS_SQL},
+{_totals_sql("application_id, batch_date")}
+SELECT application_id, batch_time, strftime(batch_time AT TIME ZONE 'UTC', '%Y%m%d') AS batch_date,
+       tot_sched_delay_dly, tot_prcsg_delay_dly, total_delay_dly, tot_recs_prcsd_dly,
+       tot_recs_prcsd_dly // (CASE WHEN total_delay_dly = 0 THEN 1 ELSE total_delay_dly END) AS avg_throughput_dly
+FROM t
+"""
+
+DAILY_BATCH_SUMMARY_SQL = f"""
+SELECT app_name, batch_date, count(*) AS batches,
+       count(*) FILTER (WHERE status = 'COMPLETED') AS completed,
+       sum(record_count) FILTER (WHERE status = 'COMPLETED')::BIGINT AS records,
+       avg(total_delay) FILTER (WHERE status = 'COMPLETED')::DOUBLE AS avg_total_delay,
+       max(total_delay) AS max_total_delay, max(sched_delay) AS max_sched_delay,
+       count(*) FILTER (WHERE status = 'COMPLETED' AND record_count = 0) AS zero_record_batches
+FROM ({BATCH_METRICS_SQL}) m GROUP BY 1, 2
+"""
+
+SLA_BREACHES_SQL = f"""
+WITH r AS (SELECT app_name, batch_interval::BIGINT * (CASE interval_unit WHEN 'Seconds' THEN 1000
+                                                    WHEN 'Minutes' THEN 60000 END) AS interval_ms
+           FROM app_routes)
+SELECT m.application_id, m.batch_time, m.app_name, m.total_delay, r.interval_ms,
+       m.total_delay - r.interval_ms AS over_ms
+FROM ({BATCH_METRICS_SQL}) m JOIN r ON r.app_name = m.app_name
+WHERE m.status = 'COMPLETED' AND r.interval_ms IS NOT NULL AND m.total_delay > r.interval_ms
+"""
+
+BACKLOG_EPISODES_SQL = f"""
+WITH m AS ({BATCH_METRICS_SQL}),
+f AS (SELECT application_id, batch_time, sched_delay, record_count,
+             coalesce(sched_delay > 1000, false) AS hot,
+             row_number() OVER (PARTITION BY application_id ORDER BY batch_time) AS pos
+      FROM m),
+i AS (SELECT *, pos - row_number() OVER (PARTITION BY application_id ORDER BY batch_time) AS island
+      FROM f WHERE hot)
+SELECT application_id, min(batch_time) AS first_batch, max(batch_time) AS last_batch, count(*) AS batches,
+       max(sched_delay) AS max_sched_delay, sum(coalesce(record_count, 0))::BIGINT AS records
+FROM i GROUP BY application_id, island
+"""
+
+STALE_BATCHES_SQL = f"""
+WITH {_CLEAN_EVENTS_SQL},
+b AS (SELECT application_id, batch_time, arg_max(app_name, seq) AS app_name,
+             min(seq) FILTER (WHERE status = 'STARTED') AS started_seq,
+             min(seq) FILTER (WHERE status = 'COMPLETED') AS first_done
+      FROM e GROUP BY 1, 2),
+n AS (SELECT b.*, (SELECT min(l.started_seq) FROM b l
+                   WHERE l.application_id = b.application_id AND l.batch_time > b.batch_time) AS next_started_seq
+      FROM b)
+SELECT application_id, batch_time, app_name, started_seq, next_started_seq, first_done IS NOT NULL AS completed_later
+FROM n
+WHERE started_seq IS NOT NULL AND next_started_seq IS NOT NULL
+  AND (first_done IS NULL OR first_done >= next_started_seq)
+"""
+
+HOURLY_APP_THROUGHPUT_SQL = f"""
+WITH g AS (SELECT app_name, date_trunc('hour', batch_time AT TIME ZONE 'UTC') AS hour, count(*) AS batches,
+                  sum(record_count)::BIGINT AS records, sum(total_delay)::BIGINT AS delay_ms
+           FROM ({BATCH_METRICS_SQL}) m WHERE status = 'COMPLETED' GROUP BY 1, 2)
+SELECT app_name, hour, batches, records, delay_ms,
+       CASE WHEN delay_ms <> 0 THEN records / (delay_ms / 1000.0) END::DOUBLE AS records_per_second
+FROM g
+"""
+
+_TRAINING_SQL = f"""
+tr AS (SELECT * FROM ({BATCH_METRICS_SQL}) m
+       WHERE status = 'COMPLETED' AND record_count IS NOT NULL AND prcsg_delay IS NOT NULL),
+st AS (SELECT app_name, count(*) AS n, avg(record_count::DOUBLE) AS mx, avg(prcsg_delay::DOUBLE) AS my,
+              var_pop(record_count::DOUBLE) AS vx, var_pop(prcsg_delay::DOUBLE) AS vy,
+              covar_pop(record_count::DOUBLE, prcsg_delay::DOUBLE) AS cxy
+       FROM tr GROUP BY app_name),
+model AS (SELECT app_name, n,
+                 CASE WHEN n >= 2 AND vx > 0 THEN my - cxy / vx * mx ELSE my END AS intercept,
+                 CASE WHEN n >= 2 AND vx > 0 THEN cxy / vx END AS slope,
+                 CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN cxy * cxy / (vx * vy) END AS r2
+          FROM st)
+"""
+
+PROCESSING_DELAY_MODEL_SQL = f"""
+WITH {_TRAINING_SQL}
+SELECT app_name, n, intercept::DOUBLE AS intercept, slope::DOUBLE AS slope, r2::DOUBLE AS r2 FROM model
+"""
+
+DELAY_ANOMALY_FLAGS_SQL = f"""
+WITH {_TRAINING_SQL},
+sc AS (SELECT tr.application_id, tr.batch_time, tr.app_name, tr.record_count, tr.prcsg_delay,
+              model.intercept + coalesce(model.slope, 0) * tr.record_count AS predicted
+       FROM tr JOIN model ON model.app_name = tr.app_name),
+rs AS (SELECT *, prcsg_delay - predicted AS residual FROM sc),
+sg AS (SELECT app_name, stddev_pop(residual) AS sigma FROM rs GROUP BY app_name)
+SELECT application_id, batch_time, rs.app_name, record_count, prcsg_delay, predicted::DOUBLE AS predicted,
+       residual::DOUBLE AS residual
+FROM rs JOIN sg ON sg.app_name = rs.app_name
+WHERE sg.sigma > 0 AND rs.residual > 3 * sg.sigma
+"""
+
+SUPPRESS_DEFAULTS_SQL = """
+SELECT app_name, application_id, master, seq, event_time, batch_time, status,
+       nullif(record_count, -1) AS record_count, nullif(sched_delay, -1) AS sched_delay,
+       nullif(prcsg_delay, -1) AS prcsg_delay
+FROM batch_events
+"""

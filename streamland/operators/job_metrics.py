@@ -170,3 +170,106 @@ def run_downtime(inventory: DataFrame) -> DataFrame:
     return (prev.where(F.col("_prev").isNotNull())
             .select("application_id", "app_name", F.col("_prev.application_id").alias("previous_application_id"),
                     millis_between("first_event", "_prev.last_event").alias("gap_ms")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the jobs above on the same data.
+
+JOB_METRICS_SQL = """
+WITH j AS (SELECT DISTINCT ON (applicationId, jobID, kind) * FROM job_events),
+s AS (SELECT applicationId AS application_id, jobID AS job_id, appName AS app_name, master,
+             eventTime AS job_start_time, stageNames[1] AS label
+      FROM j WHERE kind = 'JobStart'),
+en AS (SELECT applicationId AS application_id, jobID AS job_id, min(eventTime) AS job_end_time
+       FROM j WHERE kind = 'JobEnd' GROUP BY 1, 2),
+bs AS (SELECT DISTINCT application_id, event_time, batch_time FROM batch_events WHERE status = 'STARTED'),
+placed AS (SELECT s.*, (SELECT batch_time FROM bs
+                        WHERE bs.application_id = s.application_id AND bs.event_time <= s.job_start_time
+                        ORDER BY bs.event_time DESC, bs.batch_time DESC LIMIT 1) AS batch_time
+           FROM s),
+lab AS (SELECT *, last_value(label IGNORE NULLS) OVER (PARTITION BY application_id ORDER BY job_start_time, job_id
+                                                       ROWS UNBOUNDED PRECEDING) AS job_info
+        FROM placed)
+SELECT strftime(batch_time AT TIME ZONE 'UTC', '%Y%m%d') AS batch_date, app_name, lab.job_id, batch_time,
+       lab.application_id, master, job_info, job_start_time, job_end_time,
+       epoch_us(job_end_time) // 1000 - epoch_us(job_start_time) // 1000 AS prcsg_time
+FROM lab LEFT JOIN en ON en.application_id = lab.application_id AND en.job_id = lab.job_id
+"""
+
+JOB_SLOWEST_TOPK_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY app_name ORDER BY prcsg_time DESC, application_id, job_id)
+                     AS rank
+           FROM ({JOB_METRICS_SQL}) m WHERE prcsg_time IS NOT NULL)
+SELECT app_name, rank::INTEGER AS rank, application_id, job_id, job_info, batch_time, prcsg_time FROM r WHERE rank <= 10
+"""
+
+JOBS_PER_BATCH_SQL = f"""
+SELECT application_id, batch_time, count(*) AS jobs, count(job_end_time) AS finished,
+       coalesce(sum(prcsg_time) FILTER (WHERE job_end_time IS NOT NULL), 0)::BIGINT AS job_time,
+       max(prcsg_time) AS longest,
+       coalesce(list_sort(list(DISTINCT job_info) FILTER (WHERE job_info IS NOT NULL)), []) AS labels
+FROM ({JOB_METRICS_SQL}) m WHERE batch_time IS NOT NULL GROUP BY 1, 2
+"""
+
+ORPHAN_JOB_ENDS_SQL = """
+WITH j AS (SELECT DISTINCT applicationId, jobID, kind, eventTime FROM job_events)
+SELECT applicationId AS application_id, jobID AS job_id, min(eventTime) AS end_time
+FROM j e WHERE kind = 'JobEnd'
+  AND NOT EXISTS (SELECT 1 FROM j s WHERE s.kind = 'JobStart' AND s.applicationId = e.applicationId
+                  AND s.jobID = e.jobID)
+GROUP BY 1, 2
+"""
+
+RUNNING_JOBS_SQL = f"""
+SELECT m.application_id, m.job_id, m.app_name, m.job_start_time, m.job_info, m.batch_time,
+       (SELECT max(eventTime) FROM job_events e WHERE e.applicationId = m.application_id) AS last_seen
+FROM ({JOB_METRICS_SQL}) m WHERE m.job_end_time IS NULL
+"""
+
+APP_RUN_INVENTORY_SQL = """
+WITH b AS (SELECT DISTINCT * FROM batch_events),
+j AS (SELECT DISTINCT ON (applicationId, jobID, kind) * FROM job_events),
+ids AS (SELECT application_id FROM b UNION SELECT applicationId FROM j),
+bw AS (SELECT application_id, arg_max(app_name, seq) AS app_name, arg_max(master, seq) AS master,
+              min(event_time) AS f, max(event_time) AS l, count(DISTINCT batch_time) AS batches
+       FROM b GROUP BY 1),
+bu AS (SELECT application_id, count(*) AS unfinished FROM
+         (SELECT application_id, batch_time FROM b GROUP BY 1, 2 HAVING NOT bool_or(status = 'COMPLETED'))
+       GROUP BY 1),
+jw AS (SELECT applicationId AS application_id,
+              arg_max(appName, eventTime) FILTER (WHERE kind = 'JobStart') AS app_name,
+              arg_max(master, eventTime) FILTER (WHERE kind = 'JobStart') AS master,
+              min(eventTime) AS f, max(eventTime) AS l,
+              count(DISTINCT jobID) FILTER (WHERE kind = 'JobStart') AS jobs
+       FROM j GROUP BY 1),
+jo AS (SELECT applicationId AS application_id, count(*) AS open_jobs FROM
+         (SELECT applicationId, jobID FROM j GROUP BY 1, 2
+          HAVING bool_or(kind = 'JobStart') AND NOT bool_or(kind = 'JobEnd'))
+       GROUP BY 1)
+SELECT ids.application_id, coalesce(bw.app_name, jw.app_name) AS app_name, coalesce(bw.master, jw.master) AS master,
+       CASE WHEN bw.f IS NULL THEN jw.f WHEN jw.f IS NULL THEN bw.f ELSE least(bw.f, jw.f) END AS first_event,
+       CASE WHEN bw.l IS NULL THEN jw.l WHEN jw.l IS NULL THEN bw.l ELSE greatest(bw.l, jw.l) END AS last_event,
+       coalesce(bw.batches, 0) AS batches, coalesce(bu.unfinished, 0) AS unfinished,
+       coalesce(jw.jobs, 0) AS jobs, coalesce(jo.open_jobs, 0) AS open_jobs
+FROM ids LEFT JOIN bw ON bw.application_id = ids.application_id
+LEFT JOIN bu ON bu.application_id = ids.application_id
+LEFT JOIN jw ON jw.application_id = ids.application_id
+LEFT JOIN jo ON jo.application_id = ids.application_id
+"""
+
+RUN_DOWNTIME_SQL = f"""
+WITH inv AS ({APP_RUN_INVENTORY_SQL}),
+o AS (SELECT application_id, app_name, first_event,
+             lag(application_id) OVER w AS previous_application_id, lag(last_event) OVER w AS prev_last
+      FROM inv WINDOW w AS (PARTITION BY app_name ORDER BY first_event, application_id))
+SELECT application_id, app_name, previous_application_id,
+       epoch_us(first_event) // 1000 - epoch_us(prev_last) // 1000 AS gap_ms
+FROM o WHERE previous_application_id IS NOT NULL
+"""
+
+SNAKE_CASE_COLUMNS_SQL = """
+SELECT applicationId AS application_id, jobID AS job_id, kind, eventTime AS event_time, appName AS app_name,
+       master, stageNames AS stage_names
+FROM job_events
+"""

@@ -63,3 +63,22 @@ def route_records(routes: DataFrame, topic_counts: DataFrame) -> DataFrame:
                     F.when(ok, F.lit("ok")).otherwise(F.lit("unknown_record_type")).alias("status"),
                     F.when(ok, F.col("messages")).alias("messages"),
                     F.when(ok, F.col("landed")).alias("landed")))
+
+
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the validation job on the same data.
+ROUTE_VALIDATION_SQL = r"""
+WITH p AS (
+  SELECT app_name, unnest([
+    CASE WHEN record_type IS NULL OR record_type <> 'OBJ1' THEN 'unknown_record_type' END,
+    CASE WHEN interval_unit IS NULL OR interval_unit NOT IN ('Seconds', 'Minutes') THEN 'bad_interval_unit' END,
+    CASE WHEN batch_interval IS NULL OR batch_interval < 1 THEN 'bad_interval' END,
+    CASE WHEN len(topics) = 0 THEN 'no_topics' END,
+    CASE WHEN len(list_filter(topics, lambda t: t = '' OR regexp_matches(t, '^\s|\s$'))) > 0 THEN 'blank_in_topic' END,
+    CASE WHEN offset_override IS NULL OR offset_override NOT IN ('EARLIEST', 'LATEST') THEN 'bad_override' END,
+    CASE WHEN brokers IS NULL OR regexp_matches(brokers, '^\s*$') THEN 'no_brokers' END,
+    CASE WHEN target_dir IS NULL OR regexp_matches(target_dir, '^\s*$') OR contains(target_dir, '\')
+         THEN 'bad_target' END]) AS problem
+  FROM app_routes)
+SELECT app_name, problem FROM p WHERE problem IS NOT NULL
+"""

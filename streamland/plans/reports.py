@@ -15,6 +15,7 @@ from streamland.operators import job_metrics as JM
 from streamland.operators import log_profile as LP
 from streamland.operators import offsets as OF
 from streamland.operators import records as RC
+from streamland.operators import routes as RT
 from streamland.sources import log as LG
 from streamland.sources import tables as T
 
@@ -254,3 +255,10 @@ def app_run_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
     return JM.run_downtime(app_run_inventory(spark, data_dir))
+
+
+# ------------------------------------------------------------- routes
+
+
+def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RT.route_validation(T.read_routes(spark, data_dir))

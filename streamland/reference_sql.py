@@ -32,4 +32,23 @@ REFERENCE_SQL = {
     "ledger_vs_log_counts": OF.LEDGER_VS_LOG_COUNTS_SQL,
     "ledger_commit_latency": OF.LEDGER_COMMIT_LATENCY_SQL,
     "idle_partition_share": OF.IDLE_PARTITION_SHARE_SQL,
+    "batch_metrics": BM.BATCH_METRICS_SQL,
+    "daily_running_totals": BM.DAILY_RUNNING_TOTALS_SQL,
+    "daily_batch_summary": BM.DAILY_BATCH_SUMMARY_SQL,
+    "sla_breaches": BM.SLA_BREACHES_SQL,
+    "backlog_episodes": BM.BACKLOG_EPISODES_SQL,
+    "stale_batches": BM.STALE_BATCHES_SQL,
+    "hourly_app_throughput": BM.HOURLY_APP_THROUGHPUT_SQL,
+    "processing_delay_model": BM.PROCESSING_DELAY_MODEL_SQL,
+    "delay_anomaly_flags": BM.DELAY_ANOMALY_FLAGS_SQL,
+    "suppress_defaults": BM.SUPPRESS_DEFAULTS_SQL,
+    "job_metrics": JM.JOB_METRICS_SQL,
+    "job_slowest_topk": JM.JOB_SLOWEST_TOPK_SQL,
+    "jobs_per_batch": JM.JOBS_PER_BATCH_SQL,
+    "orphan_job_ends": JM.ORPHAN_JOB_ENDS_SQL,
+    "running_jobs": JM.RUNNING_JOBS_SQL,
+    "app_run_inventory": JM.APP_RUN_INVENTORY_SQL,
+    "run_downtime": JM.RUN_DOWNTIME_SQL,
+    "snake_case_columns": JM.SNAKE_CASE_COLUMNS_SQL,
+    "route_validation": RT.ROUTE_VALIDATION_SQL,
 }
