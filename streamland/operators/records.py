@@ -40,6 +40,22 @@ def rejected_messages(log: DataFrame) -> DataFrame:
             .dropDuplicates(MESSAGE_ID))
 
 
+def classify_messages(messages: DataFrame) -> DataFrame:
+    """Distinct messages with text, reject reason (null when kept), typed fields and day.
+
+    One pass serves both outputs of a landing batch: kept rows become
+    records, the others go to quarantine.
+    """
+    text = utf8_text("value")
+    rec = decode_fields(F.col("message"))
+    return (messages.select(*MESSAGE_ID, text.alias("message"))
+            .withColumn("reason", reject_reason(F.col("message")))
+            .select(*MESSAGE_ID, "message", "reason",
+                    *[F.when(F.col("reason").isNull(), rec[f]).alias(f) for f in RECORD_FIELDS])
+            .withColumn("date", day_key("time"))
+            .dropDuplicates(MESSAGE_ID))
+
+
 def summarize_rejects(rejects: DataFrame) -> DataFrame:
     """Reject counts and offset span per topic, partition and reason."""
     return (rejects.groupBy("topic", "partition", "reason")

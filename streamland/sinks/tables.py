@@ -95,7 +95,8 @@ def read_own_ledger(spark: SparkSession, target: str) -> DataFrame:
 def replace_day(records: DataFrame, target: str, day: str) -> None:
     """Replace one event day of the landed table; every other day's files stay as they are."""
     (records.select(*[c for c in LANDED_COLUMNS if c != "date"], "batch_key")
-     .write.mode("overwrite").partitionBy("batch_key").parquet(f"{target}/{RECORDS}/date={day}"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("batch_key").parquet(f"{target}/{RECORDS}/date={day}"))
 
 
 def replace_app_rows(state: DataFrame, path: str) -> None:
