@@ -38,6 +38,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write ``df``, replacing exactly the partitions it has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

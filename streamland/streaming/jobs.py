@@ -44,11 +44,18 @@ def trigger_interval(route) -> str:
 
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table's Parquet files under ``data_dir`` as a stream (new files arrive as batches)."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A table under ``data_dir`` as a stream; new files arrive as new micro-batches.
+
+    The table is ``<name>.parquet``: either a folder of Parquet files or a
+    single file.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    path = T.table_path(data_dir, name)
+    if S.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_to_end(query) -> None:
