@@ -66,15 +66,26 @@ def is_json_object(text: str | Column) -> Column:
     return F.coalesce(F.json_object_keys(col_(text)).isNotNull(), F.lit(False))
 
 
+def parse_wire(text: str | Column) -> Column:
+    """The wire struct (string, time as epoch ms, int, bool) of a JSON object text."""
+    return F.from_json(col_(text), WIRE_SCHEMA, JSON_OPTIONS)
+
+
+def typed_fields(wire: str | Column) -> list[Column]:
+    """The four record columns from a parsed wire struct; time becomes a TIMESTAMP."""
+    w = col_(wire)
+    return [w["string"].alias("string"), epoch_ms_to_timestamp(w["time"]).alias("time"),
+            w["int"].alias("int"), w["bool"].alias("bool")]
+
+
 def decode_fields(text: str | Column) -> Column:
-    """Struct of the four typed record fields from a JSON object text."""
-    wire = F.from_json(col_(text), WIRE_SCHEMA, JSON_OPTIONS)
-    return F.struct(
-        wire["string"].alias("string"),
-        epoch_ms_to_timestamp(wire["time"]).alias("time"),
-        wire["int"].alias("int"),
-        wire["bool"].alias("bool"),
-    )
+    """Struct of the four typed record fields from a JSON object text.
+
+    Convenient inside a larger expression; in a projection prefer
+    ``parse_wire`` in one ``select`` and ``typed_fields`` in the next, which
+    parses each text once.
+    """
+    return F.struct(*typed_fields(parse_wire(text)))
 
 
 def reject_reason(text: str | Column) -> Column:
@@ -103,9 +114,9 @@ def decode_messages(messages: DataFrame, text_col: str = "message",
     gives the complement.
     """
     keep = keep or []
-    rec = decode_fields(text_col)
     return (messages.where(is_json_object(text_col))
-            .select(*keep, *[rec[f].alias(f) for f in RECORD_FIELDS]))
+            .select(*keep, parse_wire(text_col).alias("_wire"))
+            .select(*keep, *typed_fields("_wire")))
 
 
 def with_date(records: DataFrame, time_col: str = "time") -> DataFrame:

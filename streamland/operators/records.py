@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from streamland.functions.columns import (MICROS_PER_DAY, day_key, millis_between,
                                           next_utc_midnight, utf8_text)
-from streamland.functions.payload import (RECORD_FIELDS, decode_fields, is_json_object,
-                                          reject_reason)
+from streamland.functions.payload import (RECORD_FIELDS, is_json_object, parse_wire, reject_reason,
+                                          typed_fields)
 from streamland.sources.tables import MESSAGE_ID
 
 RECORD_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
@@ -24,10 +24,10 @@ def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per distinct message whose value is kept: id, extra ``keep`` columns, fields."""
     keep = [c for c in (keep or []) if c not in MESSAGE_ID]
     text = utf8_text("value")
-    rec = decode_fields(F.col("_text"))
     decoded = (log.select(*MESSAGE_ID, *keep, text.alias("_text"))
                .where(is_json_object(F.col("_text")))
-               .select(*MESSAGE_ID, *keep, *[rec[f].alias(f) for f in RECORD_FIELDS]))
+               .select(*MESSAGE_ID, *keep, parse_wire("_text").alias("_wire"))
+               .select(*MESSAGE_ID, *keep, *typed_fields("_wire")))
     return decoded.dropDuplicates(MESSAGE_ID)
 
 
@@ -47,11 +47,11 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     records, the others go to quarantine.
     """
     text = utf8_text("value")
-    rec = decode_fields(F.col("message"))
+    kept = F.col("reason").isNull()
     return (messages.select(*MESSAGE_ID, text.alias("message"))
             .withColumn("reason", reject_reason(F.col("message")))
-            .select(*MESSAGE_ID, "message", "reason",
-                    *[F.when(F.col("reason").isNull(), rec[f]).alias(f) for f in RECORD_FIELDS])
+            .withColumn("_wire", F.when(kept, parse_wire("message")))
+            .select(*MESSAGE_ID, "message", "reason", *typed_fields("_wire"))
             .withColumn("date", day_key("time"))
             .dropDuplicates(MESSAGE_ID))
 

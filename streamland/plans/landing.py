@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 
 from streamland.operators import offsets as OF
 from streamland.operators.broadcast import join_small
-from streamland.operators.log_profile import offset_bounds
 from streamland.operators.ranges import count_in_ranges
 from streamland.operators.records import classify_messages
 from streamland.operators.routes import route_validation
@@ -130,19 +129,63 @@ def resume_and_land(spark: SparkSession, messages: DataFrame, ledger: DataFrame,
     return plan
 
 
+def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFrame, app: str, target: str,
+                      batch_key: str, seq: int, clock=_now, stop_after: str | None = None) -> bool:
+    """Land every message at or after each partition's resume offset, as one batch.
+
+    ``resume`` (topic, partition, resume_offset) lists partitions read before;
+    a partition it does not list is read from its first message.  The batch's
+    ranges come from the batch itself -- [resume offset or first offset,
+    last offset + 1) -- so the log is read once: decoded rows are persisted,
+    the ranges are taken from them and written as begin rows, then the rows
+    are written.  Partitions with nothing new get an empty range.  Returns
+    False, writing nothing, when no partition has anything new.
+    """
+    scoped = (join_small(messages, resume, ["topic", "partition"], "left")
+              .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))))
+    classified = classify_messages(scoped).withColumn("batch_key", F.lit(batch_key))
+    classified.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        seen = classified.groupBy("topic", "partition").agg(
+            F.min("offset").alias("_first"), (F.max("offset") + 1).alias("end_offset"))
+        ranges = (seen.join(resume, ["topic", "partition"], "full")
+                  .select("topic", "partition",
+                          F.coalesce("resume_offset", "_first").alias("start_offset"),
+                          F.coalesce("end_offset", "resume_offset").alias("end_offset")))
+        ranges = S.stable(ranges)
+        if ranges.where(F.col("start_offset") < F.col("end_offset")).limit(1).count() == 0:
+            return False
+        S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq, clock(), completed=False), target)
+        if stop_after == STOP_AFTER_BEGIN:
+            return True
+        S.write_records(classified.where(F.col("reason").isNull()), target)
+        S.write_rejects(classified.where(F.col("reason").isNotNull()), target)
+    finally:
+        classified.unpersist()
+    if stop_after == STOP_AFTER_DATA:
+        return True
+    S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq + 1, clock(), completed=True), target)
+    return True
+
+
 def land_topic_batch(spark: SparkSession, data_dir: str, app: str = "lander_a", target: str | None = None,
                      clock=_now, stop_after: str | None = None) -> DataFrame:
     """Land every message of one app's topics and return the landed table.
 
-    Positions come from the app's own ledger under ``target``, so a second
-    run over the same log finds nothing new and adds no rows.
+    Positions come from the app's own ledger under ``target``: a partition
+    resumes after its last completed batch, or replays an unfinished one
+    under the same batch key.  A second run over the same log therefore finds
+    nothing new and adds no rows.
     """
     route = load_route(spark, data_dir, app)
     target = target or route.target_dir
-    messages = app_messages(spark, data_dir, route)
-    bounds = offset_bounds(messages)
-    resume_and_land(spark, messages, S.read_own_ledger(spark, target), bounds, T.read_routes(spark, data_dir),
-                    app, target, clock=clock, stop_after=stop_after)
+    ledger = S.read_own_ledger(spark, target)
+    resume = S.stable(OF.resume_offsets(ledger.where(F.col("app_name") == app))
+                      .select("topic", "partition", "resume_offset"))
+    seq, replay_key = _next_seq_and_replay_key(ledger, app)
+    batch_key = replay_key or f"{new_run_id()}-{seq}"
+    land_new_messages(spark, app_messages(spark, data_dir, route), resume, app, target, batch_key, seq,
+                      clock, stop_after)
     return S.read_landed(spark, target)
 
 

@@ -13,6 +13,7 @@ files never depend on the ones being replaced.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -56,9 +57,14 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> N
 
 
 def write_records(records: DataFrame, target: str) -> None:
-    """Land typed records (the five landed columns plus ``batch_key``)."""
-    overwrite_partitions(records.select(*LANDED_COLUMNS, "batch_key"), f"{target}/{RECORDS}",
-                         ["date", "batch_key"])
+    """Land typed records (the five landed columns plus ``batch_key``).
+
+    A rebalance on the day key lets AQE size the write tasks: rows of a day
+    gather into few files, and a day holding most of the data is split over
+    several tasks instead of one.
+    """
+    rows = records.select(*LANDED_COLUMNS, "batch_key").hint("rebalance", "date")
+    overwrite_partitions(rows, f"{target}/{RECORDS}", ["date", "batch_key"])
 
 
 def write_rejects(rejects: DataFrame, target: str) -> None:
@@ -116,9 +122,17 @@ def replace_app_rows(state: DataFrame, path: str) -> None:
 
 
 def stable(df: DataFrame) -> DataFrame:
-    """``df`` with its lineage cut by a reliable checkpoint in the shared folder."""
+    """``df`` with its lineage cut by a reliable checkpoint in the shared folder.
+
+    The rows are persisted while the checkpoint is written, so they are
+    computed once, not once for the count and again for the checkpoint files.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def partition_values(df: DataFrame, col: str) -> DataFrame:

@@ -58,13 +58,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least the cluster's default parallelism.
+
+    A table exported as one large file with few row groups scans in as many
+    tasks as it has row groups, which would leave the decoding stage on one
+    or two cores.  Such a scan is redistributed round-robin; a table already
+    split into enough input partitions -- any table at scale -- is returned
+    unchanged, with no extra shuffle.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, "message_log"))
+    return spread(spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, "message_log")))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
 from streamland.functions.columns import hour_start, utf8_text
-from streamland.functions.payload import decode_fields, is_json_object
+from streamland.functions.payload import is_json_object, parse_wire, typed_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
 from streamland.plans.landing import FATAL_FOR_STREAM, land_batch, load_route
@@ -128,11 +128,11 @@ def window_counts_stream(log: DataFrame) -> DataFrame:
     own (old) window.  State holds one row per topic and window.
     """
     text = utf8_text("value")
-    rec = decode_fields(F.col("_text"))
     records = (distinct_stream_messages(log)
                .select("topic", text.alias("_text"))
                .where(is_json_object(F.col("_text")))
-               .select("topic", rec["time"].alias("time"))
+               .select("topic", parse_wire("_text").alias("_wire"))
+               .select("topic", *typed_fields("_wire"))
                .where(F.col("time").isNotNull()))
     return records.groupBy("topic", F.window("time", WINDOW).alias("w")).agg(F.count(F.lit(1)).alias("records"))
 
