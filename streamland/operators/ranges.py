@@ -1,45 +1,108 @@
-"""Counting log messages inside offset ranges: a bucketed range join.
+"""Counting log messages inside offset ranges: a range join by block decomposition.
 
 Ledger ranges, lag windows and replay rounds all ask "how many distinct
-offsets of this partition lie in [start, end)?".  Spark has no range join,
-so offsets are grouped into fixed buckets.  A range covers whole buckets in
-its interior -- answered from per-bucket counts, one row per bucket -- and at
-most two partial buckets at its edges, answered by an equi-join on (topic,
-partition, bucket) plus a filter.  Work grows with the number of ranges and
-edge buckets, never with a range's width, and there is no cross join.
+offsets of this partition lie in [start, end)?".  Spark has no range join
+and a join on the partition alone would pair every range with every offset
+of its partition, so each range is decomposed into aligned blocks:
+
+* blocks of ``base**k`` offsets for k = 1..levels, at most ``2 * (base - 1)``
+  per level, each answered from a table of per-block counts;
+* at most two edge pieces shorter than ``base`` offsets, each inside one
+  finest block, answered by an equi-join on (partition, finest block) and a
+  filter -- at most ``base`` offsets per piece.
+
+Ranges are first clipped to their partition's offset span.  Work grows with
+the number of ranges times ``levels * base`` (plus the clipped width over
+``base**levels``), never with a partition's size, and no task sees a
+partition whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-OFFSET_BUCKET = 1 << 16
+BLOCK_BASE = 64
+BLOCK_LEVELS = 5
+
+
+def _floor_to(x: Column, size: int) -> Column:
+    return x - F.pmod(x, F.lit(size))
+
+
+def _ceil_to(x: Column, size: int) -> Column:
+    return _floor_to(x + F.lit(size - 1), size)
+
+
+def _decompose(s: Column, e: Column, base: int, levels: int) -> tuple[Column, Column]:
+    """(block runs, edge pieces) of the range [s, e) as arrays of structs."""
+    sizes = [base ** k for k in range(1, levels + 1)]
+    lo = [_ceil_to(s, b) for b in sizes]
+    hi = [_floor_to(e, b) for b in sizes]
+    runs = []
+    for k, size in enumerate(sizes):
+        if k + 1 < levels:
+            has_next = lo[k + 1] < hi[k + 1]
+            left_end = F.when(has_next, lo[k + 1]).otherwise(hi[k])
+            right_start = F.when(has_next, hi[k + 1]).otherwise(hi[k])
+        else:
+            left_end, right_start = hi[k], hi[k]
+        for a, b in [(lo[k], left_end), (right_start, hi[k])]:
+            runs.append(F.struct(F.lit(k + 1).alias("level"), F.call_function("div", a, F.lit(size)).alias("first"),
+                                 F.call_function("div", b, F.lit(size)).alias("stop")))
+    has_blocks = lo[0] < hi[0]
+    # Left piece up to the first finest boundary, right piece from the last one;
+    # each lies inside one finest block (they meet when no whole block fits).
+    edges = [F.struct(s.alias("lo"), F.least(lo[0], e).alias("hi")),
+             F.struct(F.greatest(hi[0], lo[0]).alias("lo"), e.alias("hi"))]
+    keep_runs = F.filter(F.array(*runs), lambda r: (r["stop"] > r["first"]) & has_blocks)
+    keep_edges = F.filter(F.array(*edges), lambda p: p["hi"] > p["lo"])
+    return keep_runs, keep_edges
 
 
 def count_in_ranges(offsets: DataFrame, ranges: DataFrame, part_cols: list[str], range_id: list[str],
                     start_col: str = "start_offset", end_col: str = "end_offset",
-                    out_col: str = "messages", bucket: int = OFFSET_BUCKET) -> DataFrame:
+                    out_col: str = "messages", base: int = BLOCK_BASE, levels: int = BLOCK_LEVELS) -> DataFrame:
     """``ranges`` with ``out_col`` = distinct ``offsets.offset`` in [start, end).
 
-    ``offsets`` has ``part_cols`` and ``offset``, and must be distinct; rows of
-    ``ranges`` are identified by ``range_id`` (which includes ``part_cols``).
-    Empty or inverted ranges count 0.
+    ``offsets`` has ``part_cols`` and ``offset`` (non-negative), and must be
+    distinct; rows of ``ranges`` are identified by ``range_id`` (which includes
+    ``part_cols``).  Empty or inverted ranges count 0.
     """
-    pts = offsets.select(*part_cols, "offset", F.floor(F.col("offset") / bucket).alias("_bk"))
-    per_bucket = pts.groupBy(*part_cols, "_bk").agg(F.count(F.lit(1)).alias("_n"))
-    r = ranges.select(*range_id, F.col(start_col).alias("_s"), F.col(end_col).alias("_e")).distinct()
-    live = r.where(F.col("_e") > F.col("_s"))
-    lo_b = F.floor(F.col("_s") / bucket)
-    hi_b = F.floor((F.col("_e") - 1) / bucket)
-    spans = live.withColumn("_bk", F.explode(F.sequence(lo_b, hi_b)))
-    full = (F.col("_bk") * bucket >= F.col("_s")) & ((F.col("_bk") + 1) * bucket <= F.col("_e"))
-    whole = (spans.where(full).join(per_bucket, [*part_cols, "_bk"])
+    pts = offsets.select(*part_cols, "offset")
+    block_counts = None
+    for k in range(1, levels + 1):
+        size = base ** k
+        level = (pts.groupBy(*part_cols, F.call_function("div", F.col("offset"), F.lit(size)).alias("_block"))
+                 .agg(F.count(F.lit(1)).alias("_n")).withColumn("_level", F.lit(k)))
+        block_counts = level if block_counts is None else block_counts.unionByName(level)
+
+    # Clip each range to its partition's offset span: nothing lies outside it,
+    # and the clipped width bounds the number of top-level blocks.
+    span = pts.groupBy(*part_cols).agg(F.min("offset").alias("_pmin"), (F.max("offset") + 1).alias("_pend"))
+    r = (ranges.select(*range_id, F.col(start_col).cast("long").alias("_s"), F.col(end_col).cast("long").alias("_e"))
+         .distinct().join(span, part_cols)
+         .select(*range_id, F.greatest("_s", "_pmin").alias("_s"), F.least("_e", "_pend").alias("_e"))
+         .where(F.col("_e") > F.col("_s")))
+    runs, edges = _decompose(F.col("_s"), F.col("_e"), base, levels)
+    parts = r.select(*range_id, runs.alias("_runs"), edges.alias("_edges"))
+
+    blocks = (parts.select(*range_id, F.explode("_runs").alias("_run"))
+              .select(*range_id, F.col("_run.level").alias("_level"),
+                      F.explode(F.sequence(F.col("_run.first"), F.col("_run.stop") - 1)).alias("_block")))
+    whole = (blocks.join(block_counts, [*part_cols, "_level", "_block"])
              .groupBy(*range_id).agg(F.sum("_n").alias("_whole")))
-    edges = (spans.where(~full).join(pts, [*part_cols, "_bk"])
-             .where((F.col("offset") >= F.col("_s")) & (F.col("offset") < F.col("_e")))
-             .groupBy(*range_id).agg(F.count(F.lit(1)).alias("_edge")))
-    counted = (r.join(whole, range_id, "left").join(edges, range_id, "left")
+
+    pieces = (parts.select(*range_id, F.explode("_edges").alias("_p"))
+              .select(*range_id, F.col("_p.lo").alias("_lo"), F.col("_p.hi").alias("_hi"),
+                      F.call_function("div", F.col("_p.lo"), F.lit(base)).alias("_block")))
+    fine = pts.withColumn("_block", F.call_function("div", F.col("offset"), F.lit(base)))
+    edge = (pieces.join(fine, [*part_cols, "_block"])
+            .where((F.col("offset") >= F.col("_lo")) & (F.col("offset") < F.col("_hi")))
+            .groupBy(*range_id).agg(F.count(F.lit(1)).alias("_edge")))
+
+    counted = (r.select(*range_id).join(whole, range_id, "left").join(edge, range_id, "left")
                .select(*range_id, (F.coalesce("_whole", F.lit(0)) + F.coalesce("_edge", F.lit(0)))
                        .cast("long").alias(out_col)))
-    return ranges.join(counted, range_id, "left").withColumn(out_col, F.coalesce(out_col, F.lit(0)).cast("long"))
+    return (ranges.join(counted, range_id, "left")
+            .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)).cast("long")))
