@@ -102,6 +102,23 @@ def key_activity(log: DataFrame) -> DataFrame:
                  F.max("timestamp").alias("last_seen")))
 
 
+def key_partition_moves(log: DataFrame) -> DataFrame:
+    """Keys seen in more than one partition of a topic, with those partitions.
+
+    A keyed producer sends a key to one partition; a key in several means the
+    partitioner or the partition count changed.  Keys compare as UTF-8 text
+    (invalid bytes as U+FFFD).  The partition set per key is bounded by the
+    topic's partition count.
+    """
+    msgs = distinct_messages(log.where(F.col("key").isNotNull()).select(*MESSAGE_ID, "key"))
+    per_key = (msgs.groupBy("topic", utf8_text("key").alias("key"))
+               .agg(F.array_sort(F.collect_set("partition")).alias("partitions"),
+                    F.count(F.lit(1)).alias("messages")))
+    return (per_key.where(F.size("partitions") > 1)
+            .select("topic", "key", F.size("partitions").cast("long").alias("partition_count"),
+                    "partitions", "messages"))
+
+
 def message_size_profile(log: DataFrame) -> DataFrame:
     """Value sizes per topic: count, nulls, mean, max and exact 99th percentile.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamland.functions.columns import millis_between
+from streamland.functions.columns import day_key, millis_between
 from streamland.operators.ranges import count_in_ranges
 from streamland.operators.windows import with_previous
 from streamland.sources.tables import LEDGER_COLUMNS
@@ -179,6 +179,22 @@ def idle_partition_share(ledger: DataFrame) -> DataFrame:
             .withColumn("share", (F.col("idle") / F.col("batches")).cast("double")))
 
 
+def ledger_daily_volume(ledger: DataFrame, log: DataFrame) -> DataFrame:
+    """Per app, topic and UTC day of completion: completed batches, ranges, offsets and real messages.
+
+    Every completed ledger row counts once; its messages are the distinct log
+    offsets inside its range, found by the block-decomposed range join.
+    """
+    rows = completed_rows(ledger).withColumn("topic", F.col("topic_name"))
+    ident = [*LEDGER_KEY, "seq", "topic"]
+    offsets = log.select("topic", "partition", "offset").distinct()
+    counted = count_in_ranges(offsets, rows, ["topic", "partition"], ident)
+    return (counted.groupBy("app_name", "topic_name", day_key("completion_time").alias("day"))
+            .agg(F.countDistinct("batch_key").alias("batches"), F.count(F.lit(1)).alias("ranges"),
+                 F.sum(F.col("end_offset") - F.col("start_offset")).alias("offsets"),
+                 F.sum("messages").alias("messages")))
+
+
 def ledger_rows(batch_ranges: DataFrame, app_name: str, batch_key: str, seq: int,
                 checkpoint_time, completed: bool) -> DataFrame:
     """Ledger rows for one batch write: one per partition range of the batch.
@@ -312,3 +328,14 @@ SELECT app_name, topic_name, "partition", count(*) AS batches,
        (count(*) FILTER (WHERE start_offset = end_offset))::DOUBLE / count(*) AS share
 FROM d GROUP BY 1, 2, 3
 """
+
+LEDGER_DAILY_VOLUME_SQL = """
+WITH d AS (SELECT DISTINCT * FROM offset_ledger WHERE completion_time IS NOT NULL),
+o AS (SELECT DISTINCT topic, "partition", "offset" FROM message_log),
+r AS (SELECT d.*, (SELECT count(*) FROM o WHERE o.topic = d.topic_name AND o."partition" = d."partition"
+                     AND o."offset" >= d.start_offset AND o."offset" < d.end_offset) AS messages FROM d)
+SELECT app_name, topic_name, strftime(completion_time AT TIME ZONE 'UTC', '%Y%m%d') AS day,
+       count(DISTINCT batch_key) AS batches, count(*) AS ranges,
+       sum(end_offset - start_offset)::BIGINT AS offsets, sum(messages)::BIGINT AS messages
+FROM r GROUP BY 1, 2, 3
+"""

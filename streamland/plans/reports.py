@@ -76,6 +76,10 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return LP.partition_skew(T.read_log(spark, data_dir))
 
 
+def key_partition_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LP.key_partition_moves(T.read_log(spark, data_dir))
+
+
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return LP.distinct_keys_approx(T.read_log(spark, data_dir))
 
@@ -161,6 +165,10 @@ def ledger_commit_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return OF.ledger_commit_latency(T.read_ledger(spark, data_dir))
 
 
+def ledger_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    return OF.ledger_daily_volume(T.read_ledger(spark, data_dir), T.read_log(spark, data_dir))
+
+
 def idle_partition_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return OF.idle_partition_share(T.read_ledger(spark, data_dir))
 

@@ -217,3 +217,32 @@ def sparse_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_report(spark, data_dir, run_folder(spark, "reject_report"))
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the tables registered as views by name), used by
+# the tests to check the jobs above on the same data.
+
+TABLE_SCAN_SQL = """
+SELECT app_name, topic_name, "partition", checkpoint_time, start_offset, end_offset, completion_time
+FROM offset_ledger
+"""
+
+SPARSE_UPSERT_SQL = """
+WITH w AS (SELECT DISTINCT app_name, application_id, master, seq, event_time, batch_time, status,
+                  nullif(record_count, -1) AS record_count, nullif(sched_delay, -1) AS sched_delay,
+                  nullif(prcsg_delay, -1) AS prcsg_delay
+           FROM batch_events)
+SELECT app_name, batch_time,
+       arg_max(application_id, (event_time, seq, application_id)) FILTER (WHERE application_id IS NOT NULL)
+         AS application_id,
+       arg_max(master, (event_time, seq, application_id)) FILTER (WHERE master IS NOT NULL) AS master,
+       arg_max(status, (event_time, seq, application_id)) FILTER (WHERE status IS NOT NULL) AS status,
+       arg_max(record_count, (event_time, seq, application_id)) FILTER (WHERE record_count IS NOT NULL)
+         AS record_count,
+       arg_max(sched_delay, (event_time, seq, application_id)) FILTER (WHERE sched_delay IS NOT NULL)
+         AS sched_delay,
+       arg_max(prcsg_delay, (event_time, seq, application_id)) FILTER (WHERE prcsg_delay IS NOT NULL)
+         AS prcsg_delay
+FROM w GROUP BY app_name, batch_time
+"""

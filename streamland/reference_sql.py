@@ -10,6 +10,7 @@ from streamland.operators import job_metrics as JM
 from streamland.operators import log_profile as LP
 from streamland.operators import offsets as OF
 from streamland.operators import routes as RT
+from streamland.plans import tables as TB
 from streamland.sources import log as LG
 
 REFERENCE_SQL = {
@@ -32,6 +33,7 @@ REFERENCE_SQL = {
     "ledger_vs_log_counts": OF.LEDGER_VS_LOG_COUNTS_SQL,
     "ledger_commit_latency": OF.LEDGER_COMMIT_LATENCY_SQL,
     "idle_partition_share": OF.IDLE_PARTITION_SHARE_SQL,
+    "ledger_daily_volume": OF.LEDGER_DAILY_VOLUME_SQL,
     "batch_metrics": BM.BATCH_METRICS_SQL,
     "daily_running_totals": BM.DAILY_RUNNING_TOTALS_SQL,
     "daily_batch_summary": BM.DAILY_BATCH_SUMMARY_SQL,
@@ -52,3 +54,9 @@ REFERENCE_SQL = {
     "snake_case_columns": JM.SNAKE_CASE_COLUMNS_SQL,
     "route_validation": RT.ROUTE_VALIDATION_SQL,
 }
+
+# SQL of the jobs that write a table and read it back.
+STORED_TABLE_SQL = {
+    "table_scan": TB.TABLE_SCAN_SQL,
+    "sparse_upsert": TB.SPARSE_UPSERT_SQL,
+}

@@ -252,3 +252,16 @@ def test_backlog_forecast_has_one_row_per_running_application(spark, data):
     for r in rows:
         if r.batches_left is not None:
             assert r.batches_left >= 0 and not math.isnan(r.batches_left)
+
+
+def test_key_partition_moves(spark, data):
+    path, _, msgs = data
+    parts, counts = defaultdict(set), Counter()
+    for (t, p, o), (ts, k, v) in msgs.items():
+        if k is not None:
+            parts[(t, text_of(k))].add(p)
+            counts[(t, text_of(k))] += 1
+    want = {k: (len(ps), sorted(ps), counts[k]) for k, ps in parts.items() if len(ps) > 1}
+    got = {(r.topic, r.key): (r.partition_count, list(r.partitions), r.messages)
+           for r in R.key_partition_moves(spark, path).collect()}
+    assert got == want
