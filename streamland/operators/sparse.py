@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 STAMP_PREFIX = "_at_"
 
 
+def omit_defaults(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+    """Columns equal to their declared default (compared by value) become null, i.e. omitted."""
+    return df.select(*[F.nullif(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+                       for c in df.columns])
+
+
 def as_sparse(writes: DataFrame, key_cols: list[str], value_cols: list[str], stamp: Column) -> DataFrame:
     """Partial writes in stored form: each supplied value carries the write's stamp."""
     return writes.select(*key_cols, *value_cols,
