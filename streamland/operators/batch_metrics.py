@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamland.functions.columns import MICROS_PER_DAY, day_key, div_or_one, hour_start, unset_to_null
+from streamland.operators.broadcast import join_small
 from streamland.operators.windows import running_agg, running_sum, top_k_per_group
 from streamland.sources.tables import BATCH_EVENT_COLUMNS
 
@@ -137,7 +138,7 @@ def interval_ms(routes: DataFrame) -> DataFrame:
 
 def sla_breaches(metrics: DataFrame, routes: DataFrame) -> DataFrame:
     """Completed batches whose total delay exceeded the app's batch interval."""
-    done = completed_metrics(metrics).join(F.broadcast(interval_ms(routes)), "app_name")
+    done = join_small(completed_metrics(metrics), interval_ms(routes), "app_name")
     return (done.where(F.col("total_delay") > F.col("interval_ms"))
             .select(*BATCH_KEY, "app_name", "total_delay", "interval_ms",
                     (F.col("total_delay") - F.col("interval_ms")).alias("over_ms")))
@@ -224,7 +225,7 @@ def delay_anomaly_flags(metrics: DataFrame, sigmas: float = 3.0) -> DataFrame:
     rows = training_rows(metrics)
     model = processing_delay_model(metrics).select("app_name", "intercept", "slope")
     predicted = F.col("intercept") + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("record_count")
-    scored = (rows.join(F.broadcast(model), "app_name")
+    scored = (join_small(rows, model, "app_name")
               .withColumn("predicted", predicted.cast("double"))
               .withColumn("residual", (F.col("prcsg_delay") - F.col("predicted")).cast("double")))
     sigma = scored.groupBy("app_name").agg(F.stddev_pop("residual").alias("_sigma"))

@@ -96,7 +96,7 @@ def job_slowest_topk(metrics: DataFrame, k: int = 10) -> DataFrame:
     """Each app's ``k`` slowest finished jobs."""
     done = metrics.where(F.col("prcsg_time").isNotNull())
     order = [F.col("prcsg_time").desc(), F.col("application_id").asc(), F.col("job_id").asc()]
-    ranked = top_k_per_group(done, ["app_name"], order, k, spread_col=F.col("application_id"))
+    ranked = top_k_per_group(done, ["app_name"], order, k, spread_col=F.struct("application_id", "job_id"))
     return ranked.select("app_name", F.col("rank").cast("int"), "application_id", "job_id", "job_info",
                          "batch_time", "prcsg_time")
 

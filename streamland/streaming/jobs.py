@@ -95,6 +95,10 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
     log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
     messages = distinct_stream_messages(log.where(F.col("topic").isin(topics)))
 
+    # The next ledger seq: read from the ledger once per query start, then
+    # advanced in memory (two rows per batch), so micro-batches never rescan it.
+    next_seq = {}
+
     def land(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -102,9 +106,11 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
                 F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
             if ranges.limit(1).count() == 0:
                 return
-            ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
-            seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
-            land_batch(spark, batch, ranges, app, target, f"stream-{batch_id}", seq)
+            if "seq" not in next_seq:
+                ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
+                next_seq["seq"] = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
+            land_batch(spark, batch, ranges, app, target, f"stream-{batch_id}", next_seq["seq"])
+            next_seq["seq"] += 2
         finally:
             batch.unpersist()
 
