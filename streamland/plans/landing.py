@@ -34,10 +34,16 @@ from streamland.session import run_folder
 from streamland.sinks import tables as S
 from streamland.sources import tables as T
 
-# Route problems that stop a job before it writes anything.
-FATAL_FOR_BATCH = {"unknown_record_type", "no_topics"}
+# Route problems that stop a job before it writes anything.  An app with no
+# topics is not an error: it simply has nothing to land.
+FATAL_FOR_BATCH = {"unknown_record_type"}
 FATAL_FOR_STREAM = FATAL_FOR_BATCH | {"bad_interval_unit", "bad_interval"}
 
+# What a landing does with messages that cannot become records.
+ON_ERROR_QUARANTINE = "quarantine"
+ON_ERROR_DROP = "drop"
+ON_ERROR_FAIL = "fail"
+
 # Where a landing can be stopped on purpose, to exercise recovery.
 STOP_AFTER_BEGIN = "begin"
 STOP_AFTER_DATA = "data"
@@ -130,7 +136,8 @@ def resume_and_land(spark: SparkSession, messages: DataFrame, ledger: DataFrame,
 
 
 def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFrame, app: str, target: str,
-                      batch_key: str, seq: int, clock=_now, stop_after: str | None = None) -> bool:
+                      batch_key: str, seq: int, clock=_now, stop_after: str | None = None,
+                      on_error: str = ON_ERROR_QUARANTINE) -> bool:
     """Land every message at or after each partition's resume offset, as one batch.
 
     ``resume`` (topic, partition, resume_offset) lists partitions read before;
@@ -140,6 +147,10 @@ def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFram
     the ranges are taken from them and written as begin rows, then the rows
     are written.  Partitions with nothing new get an empty range.  Returns
     False, writing nothing, when no partition has anything new.
+
+    ``on_error`` decides what happens to messages that cannot become records:
+    'quarantine' keeps them apart with their reason, 'drop' discards them and
+    'fail' stops the batch before anything is written.
     """
     scoped = (join_small(messages, resume, ["topic", "partition"], "left")
               .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))))
@@ -155,11 +166,14 @@ def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFram
         ranges = S.stable(ranges)
         if ranges.where(F.col("start_offset") < F.col("end_offset")).limit(1).count() == 0:
             return False
+        if on_error == ON_ERROR_FAIL and classified.where(F.col("reason").isNotNull()).limit(1).count():
+            raise LandingError(f"app {app!r}: batch {batch_key} holds messages that are not records")
         S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq, clock(), completed=False), target)
         if stop_after == STOP_AFTER_BEGIN:
             return True
         S.write_records(classified.where(F.col("reason").isNull()), target)
-        S.write_rejects(classified.where(F.col("reason").isNotNull()), target)
+        if on_error == ON_ERROR_QUARANTINE:
+            S.write_rejects(classified.where(F.col("reason").isNotNull()), target)
     finally:
         classified.unpersist()
     if stop_after == STOP_AFTER_DATA:
@@ -169,7 +183,7 @@ def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFram
 
 
 def land_topic_batch(spark: SparkSession, data_dir: str, app: str = "lander_a", target: str | None = None,
-                     clock=_now, stop_after: str | None = None) -> DataFrame:
+                     clock=_now, stop_after: str | None = None, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
     """Land every message of one app's topics and return the landed table.
 
     Positions come from the app's own ledger under ``target``: a partition
@@ -185,7 +199,7 @@ def land_topic_batch(spark: SparkSession, data_dir: str, app: str = "lander_a",
     seq, replay_key = _next_seq_and_replay_key(ledger, app)
     batch_key = replay_key or f"{new_run_id()}-{seq}"
     land_new_messages(spark, app_messages(spark, data_dir, route), resume, app, target, batch_key, seq,
-                      clock, stop_after)
+                      clock, stop_after, on_error)
     return S.read_landed(spark, target)
 
 

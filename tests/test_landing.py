@@ -135,3 +135,17 @@ def test_landed_day_range_prunes_partitions(spark, sf001, scratch):
     assert landed(df) == Counter({k: v for k, v in all_rows.items() if k[4] and "20260305" <= k[4] <= "20260307"})
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "20260305" in plan
+
+
+def test_on_error_choices(spark, sf001, scratch):
+    dropped = os.path.join(scratch, "drop")
+    L.land_topic_batch(spark, sf001, "lander_a", dropped, on_error=L.ON_ERROR_DROP)
+    assert S.read_rejects(spark, dropped).count() == 0
+    strict = os.path.join(scratch, "fail")
+    with pytest.raises(L.LandingError):
+        L.land_topic_batch(spark, sf001, "lander_a", strict, on_error=L.ON_ERROR_FAIL)
+    assert not os.path.exists(os.path.join(strict, "ledger"))
+
+
+def test_app_without_topics_lands_nothing(spark, sf001, scratch):
+    assert L.land_topic_batch(spark, sf001, "lander_z", os.path.join(scratch, "z")).count() == 0
