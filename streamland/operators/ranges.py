@@ -70,12 +70,14 @@ def count_in_ranges(offsets: DataFrame, ranges: DataFrame, part_cols: list[str],
     ``part_cols``).  Empty or inverted ranges count 0.
     """
     pts = offsets.select(*part_cols, "offset")
-    block_counts = None
-    for k in range(1, levels + 1):
-        size = base ** k
-        level = (pts.groupBy(*part_cols, F.call_function("div", F.col("offset"), F.lit(size)).alias("_block"))
-                 .agg(F.count(F.lit(1)).alias("_n")).withColumn("_level", F.lit(k)))
-        block_counts = level if block_counts is None else block_counts.unionByName(level)
+    # Counts of every level in one aggregate: each offset contributes one row
+    # per level, combined map-side before the single shuffle.
+    per_level = F.array(*[F.struct(F.lit(k).alias("level"),
+                                   F.call_function("div", F.col("offset"), F.lit(base ** k)).alias("block"))
+                          for k in range(1, levels + 1)])
+    block_counts = (pts.select(*part_cols, F.explode(per_level).alias("_lb"))
+                    .groupBy(*part_cols, F.col("_lb.level").alias("_level"), F.col("_lb.block").alias("_block"))
+                    .agg(F.count(F.lit(1)).alias("_n")))
 
     # Clip each range to its partition's offset span: nothing lies outside it,
     # and the clipped width bounds the number of top-level blocks.

@@ -24,10 +24,10 @@ import uuid
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from streamland.operators import offsets as OF
 from streamland.operators.broadcast import join_small
-from streamland.operators.ranges import count_in_ranges
 from streamland.operators.records import classify_messages
 from streamland.operators.routes import route_validation
 from streamland.session import run_folder
@@ -56,10 +56,12 @@ class LandingError(RuntimeError):
 def load_route(spark: SparkSession, data_dir: str, app: str, fatal: set[str] = FATAL_FOR_BATCH):
     """The app's route row, checked; raises before anything is written."""
     routes = T.read_routes(spark, data_dir).where(F.col("app_name") == app)
-    rows = routes.limit(2).collect()
+    checked = routes.join(route_validation(routes).groupBy("app_name")
+                          .agg(F.collect_set("problem").alias("_problems")), "app_name", "left")
+    rows = checked.limit(2).collect()
     if not rows:
         raise LandingError(f"no route configured for app {app!r}")
-    problems = {r.problem for r in route_validation(routes).collect()}
+    problems = set(rows[0]["_problems"] or [])
     if problems & fatal:
         raise LandingError(f"route of app {app!r} cannot run: {sorted(problems & fatal)}")
     return rows[0]
@@ -79,20 +81,25 @@ def new_run_id() -> str:
 
 
 def land_batch(spark: SparkSession, messages: DataFrame, ranges: DataFrame, app: str, target: str,
-               batch_key: str, seq: int, clock=_now, stop_after: str | None = None) -> None:
+               batch_key: str, seq: int, clock=_now, stop_after: str | None = None,
+               in_range: bool = False) -> None:
     """Land one batch: begin rows, records and rejects, completion rows.
 
     ``ranges`` holds topic, partition, start_offset and end_offset for every
     partition of the batch (idle ones included); it has one row per
-    partition, so it is joined by broadcast when small.
+    partition, so it is joined by broadcast when small.  ``in_range`` says
+    the messages are already exactly the batch's, and skips that join.
     """
     S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq, clock(), completed=False), target)
     if stop_after == STOP_AFTER_BEGIN:
         return
-    live = ranges.where(F.col("start_offset") < F.col("end_offset")) \
-        .select("topic", "partition", F.col("start_offset").alias("_s"), F.col("end_offset").alias("_e"))
-    scoped = (join_small(messages, live, ["topic", "partition"])
-              .where((F.col("offset") >= F.col("_s")) & (F.col("offset") < F.col("_e"))))
+    if in_range:
+        scoped = messages
+    else:
+        live = ranges.where(F.col("start_offset") < F.col("end_offset")) \
+            .select("topic", "partition", F.col("start_offset").alias("_s"), F.col("end_offset").alias("_e"))
+        scoped = (join_small(messages, live, ["topic", "partition"])
+                  .where((F.col("offset") >= F.col("_s")) & (F.col("offset") < F.col("_e"))))
     classified = classify_messages(scoped).withColumn("batch_key", F.lit(batch_key))
     classified.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -233,8 +240,11 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     """Catch an app up to the end of the log in rounds of at most ``span`` offsets per partition.
 
     Each round is one landing batch with its own ledger rows, so the work of a
-    batch stays bounded however far behind the app is.  Returns one row per
-    partition and round with the messages the round covers.
+    batch stays bounded however far behind the app is.  The log is scanned
+    once: the messages of the catch-up window are staged, tagged with their
+    round, into a table partitioned by round under ``target``, and each round
+    reads only its own partition.  Returns one row per partition and round
+    with the distinct messages the round covers.
     """
     route = load_route(spark, data_dir, app)
     target = target or route.target_dir
@@ -242,17 +252,28 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     routes = T.read_routes(spark, data_dir).where(F.col("app_name") == app)
     plan = OF.startup_offsets(ledger, T.read_bounds(spark, data_dir), routes)
     rounds = S.stable(replay_rounds(plan, span))
-    messages = app_messages(spark, data_dir, route)
-    offsets = messages.select("topic", "partition", "offset").distinct()
-    counted = S.stable(count_in_ranges(offsets, rounds, ["topic", "partition"],
-                                       ["app_name", "topic", "partition", "round"]))
+    window = plan.where(F.col("latest") > F.col("start_offset")) \
+        .select("topic", "partition", F.col("start_offset").alias("_s0"), F.col("latest").alias("_e"))
+    run_id = new_run_id()
+    staging = f"{target}/_staging/{run_id}"
+    staged = (join_small(app_messages(spark, data_dir, route), window, ["topic", "partition"])
+              .where((F.col("offset") >= F.col("_s0")) & (F.col("offset") < F.col("_e")))
+              .withColumn("round", (F.call_function("div", F.col("offset") - F.col("_s0"), F.lit(span)) + 1)
+                          .cast("int"))
+              .drop("_s0", "_e"))
+    staged.write.mode("overwrite").partitionBy("round").parquet(staging)
+    stored = spark.read.schema(StructType(T.LOG_SCHEMA.fields + [StructField("round", IntegerType())])) \
+        .parquet(staging)
+    found = stored.groupBy("topic", "partition", "round").agg(F.countDistinct("offset").alias("messages"))
+    counted = S.stable(rounds.join(found, ["topic", "partition", "round"], "left")
+                       .withColumn("messages", F.coalesce("messages", F.lit(0)).cast("long")))
     last_round = rounds.agg(F.max("round")).first()[0] or 0
     seq, replay_key = _next_seq_and_replay_key(ledger, app)
-    run_id = new_run_id()
     for r in range(1, last_round + 1):
         batch = rounds.where(F.col("round") == r).select("topic", "partition", "start_offset", "end_offset")
         key = replay_key if (r == 1 and replay_key) else f"{run_id}-{r}"
-        land_batch(spark, messages, batch, app, target, key, seq, clock)
+        land_batch(spark, stored.where(F.col("round") == r).drop("round"), batch, app, target, key, seq, clock,
+                   in_range=True)
         seq += 2
     return counted.select("app_name", "topic", "partition", "round", "start_offset", "end_offset", "messages")
 

@@ -109,7 +109,7 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
             if "seq" not in next_seq:
                 ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
                 next_seq["seq"] = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
-            land_batch(spark, batch, ranges, app, target, f"stream-{batch_id}", next_seq["seq"])
+            land_batch(spark, batch, ranges, app, target, f"stream-{batch_id}", next_seq["seq"], in_range=True)
             next_seq["seq"] += 2
         finally:
             batch.unpersist()
