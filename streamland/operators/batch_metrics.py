@@ -104,6 +104,45 @@ def build_batch_metrics(events: DataFrame) -> DataFrame:
     return rows.select(*METRIC_COLUMNS)
 
 
+def refresh_batch_metrics(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Metric rows of the batches that new events can change, from all stored events.
+
+    ``stored`` holds every event of the runs (the new ones included), ``new``
+    the events just arrived.  A batch changes only if it has an event at or
+    after the first new seq of its run; its totals need the running sums from
+    the earliest event of any such batch on, so everything earlier enters as
+    one aggregate per run instead of being sorted again.
+    """
+    ev = clean_events(stored)
+    first_new = clean_events(new).groupBy("application_id").agg(F.min("seq").alias("_m"))
+    ev = ev.join(first_new, "application_id")
+    affected = ev.where(F.col("seq") >= F.col("_m")).select(*BATCH_KEY).distinct()
+    aff_events = ev.join(affected, BATCH_KEY, "left_semi")
+    start = aff_events.groupBy("application_id").agg(F.min("seq").alias("_from"))
+    ev = ev.join(start, "application_id")
+    started, done = F.col("status") == STARTED, F.col("status") == COMPLETED
+    base = ev.where(F.col("seq") < F.col("_from")).groupBy("application_id").agg(
+        F.sum(F.when(started, F.col("sched_delay"))).alias("_b_sched"),
+        F.sum(F.when(done, F.col("prcsg_delay"))).alias("_b_prcsg"),
+        F.sum(F.when(done, F.coalesce("sched_delay", F.lit(0)) + F.coalesce("prcsg_delay", F.lit(0))))
+        .alias("_b_total"),
+        F.sum(F.when(done, F.col("record_count"))).alias("_b_recs"))
+    tail = ev.where(F.col("seq") >= F.col("_from")).select(*BATCH_EVENT_COLUMNS)
+    cum = event_totals(tail, ["application_id"]).join(base, "application_id", "left")
+    for name in ["sched", "prcsg", "total", "recs"]:
+        cum = cum.withColumn(f"_cum_{name}", F.col(f"_cum_{name}") + F.coalesce(f"_b_{name}", F.lit(0)))
+    at_s1 = F.when(F.col("status") != COMPLETED, F.col("seq"))
+    at_s2 = F.when(F.col("status") != STARTED, F.col("seq"))
+    totals = (cum.join(affected, BATCH_KEY, "left_semi").groupBy(*BATCH_KEY).agg(
+        F.max_by("_cum_sched", at_s1).alias("tot_sched_delay_dly"),
+        F.max_by("_cum_prcsg", at_s2).alias("tot_prcsg_delay_dly"),
+        F.max_by("_cum_total", at_s2).alias("total_delay_dly"),
+        F.max_by("_cum_recs", at_s2).alias("tot_recs_prcsd_dly"))
+        .withColumn("avg_throughput_dly", div_or_one("tot_recs_prcsd_dly", "total_delay_dly")))
+    folded = fold_batches(aff_events.select(*BATCH_EVENT_COLUMNS))
+    return folded.join(totals, BATCH_KEY).select(*METRIC_COLUMNS)
+
+
 def daily_running_totals(events: DataFrame) -> DataFrame:
     """The five total columns, restarted at each UTC day of the batch time."""
     ev = clean_events(events).withColumn("batch_date", day_key("batch_time"))

@@ -215,23 +215,52 @@ def _store_events(batch: DataFrame, path: str, batch_id: int) -> None:
     S.overwrite_partitions(batch.withColumn("_batch", F.lit(batch_id)), path, ["application_id", "_batch"])
 
 
+METRIC_PARTITIONS = ["application_id", "batch_date"]
+
+
+def upsert_metric_rows(spark: SparkSession, changed: DataFrame, table: str) -> None:
+    """Replace the changed rows of the stored batch metrics table.
+
+    The table is partitioned by (application_id, batch_date); only the
+    partitions holding a changed batch are rewritten, with their unchanged
+    rows carried over.  The rows are checkpointed first, so the rewrite never
+    reads the files it replaces.
+    """
+    changed = S.stable(changed)
+    if S.path_exists(spark, table):
+        parts = changed.select(*METRIC_PARTITIONS).distinct()
+        kept = (spark.read.schema(BATCH_METRICS_SCHEMA).parquet(table)
+                .join(parts, METRIC_PARTITIONS, "left_semi")
+                .join(changed.select(*BM.BATCH_KEY), BM.BATCH_KEY, "left_anti")
+                .select(*BM.METRIC_COLUMNS))
+        changed = S.stable(kept.unionByName(changed))
+    S.overwrite_partitions(changed.select(*BM.METRIC_COLUMNS), table, METRIC_PARTITIONS)
+
+
 def stream_batch_metrics(spark: SparkSession, data_dir: str, target: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the batch metrics table current as lifecycle events arrive in any order.
 
-    Each micro-batch stores its events, then recomputes the runs it touched
-    from all their stored events and replaces just those runs' partitions, so
-    the table never depends on how events were split or ordered.
+    Each micro-batch stores its events, recomputes only the batches those
+    events can change (``batch_metrics.refresh_batch_metrics``) and rewrites
+    just the (run, day) partitions holding them.  The table never depends on
+    how events were split or ordered.
     """
     events_path, table = f"{target}/batch_events", f"{target}/batch_metrics"
     events = read_table_stream(spark, data_dir, "batch_events", T.BATCH_EVENT_SCHEMA, max_files_per_trigger)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        _store_events(batch, events_path, batch_id)
-        touched = batch.select("application_id").distinct()
-        stored = spark.read.schema(T.BATCH_EVENT_SCHEMA).parquet(events_path) \
-            .join(touched, "application_id", "left_semi")
-        store_by_application(BM.build_batch_metrics(stored), table, BM.METRIC_COLUMNS)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.limit(1).count() == 0:
+                return
+            _store_events(batch, events_path, batch_id)
+            touched = batch.select("application_id").distinct()
+            stored = spark.read.schema(T.BATCH_EVENT_SCHEMA).parquet(events_path) \
+                .join(touched, "application_id", "left_semi")
+            upsert_metric_rows(spark, BM.refresh_batch_metrics(stored, batch), table)
+        finally:
+            batch.unpersist()
 
     query = (events.writeStream.foreachBatch(update)
              .option("checkpointLocation", f"{target}/_checkpoints/batch_metrics").start())
