@@ -92,6 +92,49 @@ def build_job_metrics(job_events: DataFrame, batch_events: DataFrame) -> DataFra
         millis_between("job_end_time", "job_start_time").alias("prcsg_time"))
 
 
+def refresh_job_metrics(job_events: DataFrame, batch_events: DataFrame, new_jobs: DataFrame,
+                        new_batches: DataFrame) -> DataFrame:
+    """Job metric rows that newly arrived events can change, from all stored events.
+
+    Per run, new job starts, new batch starts and the starts of jobs with a
+    new end give the earliest time T from which rows can change.  Jobs
+    starting at or after T are recomputed over the events from T on; the
+    batch and the label carried in from before T are single aggregates (the
+    last batch start and the last labelled job before T).
+    """
+    jobs = clean_job_events(job_events)
+    starts = job_starts(jobs)
+    new_j = snake_case_columns(new_jobs)
+    new_starts = new_j.where(F.col("kind") == JOB_START).groupBy("application_id") \
+        .agg(F.min("event_time").alias("_t"))
+    ended = new_j.where(F.col("kind") == JOB_END).select(*JOB_KEY).distinct()
+    ended_starts = starts.join(ended, JOB_KEY, "left_semi").groupBy("application_id") \
+        .agg(F.min("job_start_time").alias("_t"))
+    new_b = (clean_events(new_batches).where(F.col("status") == STARTED).groupBy("application_id")
+             .agg(F.min("event_time").alias("_t")))
+    since = (new_starts.unionByName(ended_starts).unionByName(new_b)
+             .groupBy("application_id").agg(F.min("_t").alias("_since")))
+    batch_starts = (clean_events(batch_events).where(F.col("status") == STARTED)
+                    .join(since, "application_id"))
+    carry_batch = (batch_starts.where(F.col("event_time") < F.col("_since")).groupBy("application_id")
+                   .agg(F.max_by("batch_time", F.struct("event_time", "batch_time")).alias("_carry_batch")))
+    scoped = starts.join(since, "application_id")
+    carry_label = (scoped.where((F.col("job_start_time") < F.col("_since")) & F.col("_label").isNotNull())
+                   .groupBy("application_id")
+                   .agg(F.max_by("_label", F.struct("job_start_time", "job_id")).alias("_carry_label")))
+    tail_jobs = scoped.where(F.col("job_start_time") >= F.col("_since")).drop("_since")
+    tail_batches = batch_starts.where(F.col("event_time") >= F.col("_since")).drop("_since")
+    placed = inherit_labels(batch_for_jobs(tail_jobs, tail_batches))
+    rows = (placed.join(carry_batch, "application_id", "left").join(carry_label, "application_id", "left")
+            .withColumn("batch_time", F.coalesce("batch_time", "_carry_batch"))
+            .withColumn("job_info", F.coalesce("job_info", "_carry_label"))
+            .join(job_ends(jobs), JOB_KEY, "left"))
+    return rows.select(
+        day_key("batch_time").alias("batch_date"), "app_name", "job_id", "batch_time", "application_id",
+        "master", "job_info", "job_start_time", "job_end_time",
+        millis_between("job_end_time", "job_start_time").alias("prcsg_time"))
+
+
 def job_slowest_topk(metrics: DataFrame, k: int = 10) -> DataFrame:
     """Each app's ``k`` slowest finished jobs."""
     done = metrics.where(F.col("prcsg_time").isNotNull())

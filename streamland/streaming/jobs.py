@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQueryListener
 
-from streamland.functions.columns import hour_start, utf8_text
+from streamland.functions.columns import day_key, hour_start, utf8_text
 from streamland.functions.payload import is_json_object, parse_wire, typed_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
@@ -272,13 +272,35 @@ JOB_EVENT_SCHEMA = ("applicationId string, jobID int, kind string, eventTime tim
                     "master string, stageNames array<string>")
 
 
+JOB_METRIC_PARTITIONS = ["application_id", "start_day"]
+
+
+def upsert_job_rows(spark: SparkSession, changed: DataFrame, table: str) -> None:
+    """Replace the changed rows of the stored job metrics table.
+
+    The table is partitioned by (application_id, UTC day of the job's start),
+    which never changes for a job, so a recomputed row always replaces its
+    old version in place; unchanged rows of the rewritten partitions are
+    carried over after a checkpoint.
+    """
+    changed = S.stable(changed.withColumn("start_day", day_key("job_start_time")))
+    if S.path_exists(spark, table):
+        parts = changed.select(*JOB_METRIC_PARTITIONS).distinct()
+        kept = (spark.read.schema(JOB_METRICS_SCHEMA + ", start_day string").parquet(table)
+                .join(parts, JOB_METRIC_PARTITIONS, "left_semi")
+                .join(changed.select(*JM.JOB_KEY), JM.JOB_KEY, "left_anti"))
+        changed = S.stable(kept.unionByName(changed))
+    S.overwrite_partitions(changed.select(*JM.JOB_METRIC_COLUMNS, "start_day"), table, JOB_METRIC_PARTITIONS)
+
+
 def stream_job_metrics(spark: SparkSession, data_dir: str, target: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the job metrics table current as job and batch events arrive.
 
     Both event streams are merged into one query (so updates of a run never
-    race), stored, and the touched runs are recomputed from all their stored
-    events; an end arriving before its start simply waits in the store.
+    race) and stored; each micro-batch recomputes only the jobs its events
+    can change (``job_metrics.refresh_job_metrics``).  An end arriving before
+    its start waits in the store until the start comes.
     """
     jobs_path, batches_path, table = f"{target}/job_events", f"{target}/batch_events", f"{target}/job_metrics"
     jobs = read_table_stream(spark, data_dir, "job_events", JOB_EVENT_SCHEMA, max_files_per_trigger) \
@@ -291,23 +313,26 @@ def stream_job_metrics(spark: SparkSession, data_dir: str, target: str,
     def update(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            _store_events(batch.where(F.col("_source") == "job").select(*job_cols, "application_id"),
-                          jobs_path, batch_id)
-            _store_events(batch.where(F.col("_source") == "batch").select(*T.BATCH_EVENT_COLUMNS),
-                          batches_path, batch_id)
+            if batch.limit(1).count() == 0:
+                return
+            new_jobs = batch.where(F.col("_source") == "job").select(*job_cols, "application_id")
+            new_batches = batch.where(F.col("_source") == "batch").select(*T.BATCH_EVENT_COLUMNS)
+            _store_events(new_jobs, jobs_path, batch_id)
+            _store_events(new_batches, batches_path, batch_id)
             touched = batch.select("application_id").distinct()
             stored_jobs = _read_store(spark, jobs_path, JOB_EVENT_SCHEMA + ", application_id string") \
                 .join(touched, "application_id", "left_semi").select(*job_cols)
             stored_batches = _read_store(spark, batches_path, T.BATCH_EVENT_SCHEMA) \
                 .join(touched, "application_id", "left_semi")
-            store_by_application(JM.build_job_metrics(stored_jobs, stored_batches), table, JM.JOB_METRIC_COLUMNS)
+            changed = JM.refresh_job_metrics(stored_jobs, stored_batches, new_jobs.select(*job_cols), new_batches)
+            upsert_job_rows(spark, changed, table)
         finally:
             batch.unpersist()
 
     query = (merged.writeStream.foreachBatch(update)
              .option("checkpointLocation", f"{target}/_checkpoints/job_metrics").start())
     run_to_end(query)
-    return read_stored(spark, table, JM.JOB_METRIC_COLUMNS, JOB_METRICS_SCHEMA)
+    return read_stored(spark, table, JM.JOB_METRIC_COLUMNS, JOB_METRICS_SCHEMA + ", start_day string")
 
 
 def _read_store(spark: SparkSession, path: str, schema) -> DataFrame:

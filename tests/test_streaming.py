@@ -90,10 +90,11 @@ def test_stream_batch_metrics_match_reference_for_any_order(spark, sf01, scratch
     assert got == want, diff(got, want)
 
 
-def test_stream_job_metrics_match_reference_with_ends_first(spark, sf001, scratch):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_stream_job_metrics_match_reference_for_any_order(spark, sf001, scratch, reverse):
     split = f"{scratch}/split"
-    split_copy(spark, sf001, split, "job_events", 3, "jobID", reverse=True)
-    split_copy(spark, sf001, split, "batch_events", 2, "seq", reverse=True)
+    split_copy(spark, sf001, split, "job_events", 4, "jobID", reverse=reverse)
+    split_copy(spark, sf001, split, "batch_events", 3, "seq", reverse=reverse)
     got = rows_of_spark(J.stream_job_metrics(spark, split, f"{scratch}/j", max_files_per_trigger=1))
     want = rows_of_sql(duck(sf001), JOB_METRICS_SQL)
     assert got == want, diff(got, want)
