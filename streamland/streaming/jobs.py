@@ -224,10 +224,10 @@ def upsert_metric_rows(spark: SparkSession, changed: DataFrame, table: str) -> N
     The table is partitioned by (application_id, batch_date); only the
     partitions holding a changed batch are rewritten, with their unchanged
     rows carried over.  The rows are checkpointed first, so the rewrite never
-    reads the files it replaces.
+    reads the files it replaces.  The first write needs no merge.
     """
-    changed = S.stable(changed)
     if S.path_exists(spark, table):
+        changed = S.stable(changed)
         parts = changed.select(*METRIC_PARTITIONS).distinct()
         kept = (spark.read.schema(BATCH_METRICS_SCHEMA).parquet(table)
                 .join(parts, METRIC_PARTITIONS, "left_semi")
@@ -258,7 +258,11 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, target: str,
             touched = batch.select("application_id").distinct()
             stored = spark.read.schema(T.BATCH_EVENT_SCHEMA).parquet(events_path) \
                 .join(touched, "application_id", "left_semi")
-            upsert_metric_rows(spark, BM.refresh_batch_metrics(stored, batch), table)
+            if S.path_exists(spark, table):
+                changed = BM.refresh_batch_metrics(stored, batch)
+            else:
+                changed = BM.build_batch_metrics(stored)
+            upsert_metric_rows(spark, changed, table)
         finally:
             batch.unpersist()
 
@@ -281,10 +285,11 @@ def upsert_job_rows(spark: SparkSession, changed: DataFrame, table: str) -> None
     The table is partitioned by (application_id, UTC day of the job's start),
     which never changes for a job, so a recomputed row always replaces its
     old version in place; unchanged rows of the rewritten partitions are
-    carried over after a checkpoint.
+    carried over after a checkpoint.  The first write needs no merge.
     """
-    changed = S.stable(changed.withColumn("start_day", day_key("job_start_time")))
+    changed = changed.withColumn("start_day", day_key("job_start_time"))
     if S.path_exists(spark, table):
+        changed = S.stable(changed)
         parts = changed.select(*JOB_METRIC_PARTITIONS).distinct()
         kept = (spark.read.schema(JOB_METRICS_SCHEMA + ", start_day string").parquet(table)
                 .join(parts, JOB_METRIC_PARTITIONS, "left_semi")
@@ -324,7 +329,11 @@ def stream_job_metrics(spark: SparkSession, data_dir: str, target: str,
                 .join(touched, "application_id", "left_semi").select(*job_cols)
             stored_batches = _read_store(spark, batches_path, T.BATCH_EVENT_SCHEMA) \
                 .join(touched, "application_id", "left_semi")
-            changed = JM.refresh_job_metrics(stored_jobs, stored_batches, new_jobs.select(*job_cols), new_batches)
+            if S.path_exists(spark, table):
+                changed = JM.refresh_job_metrics(stored_jobs, stored_batches, new_jobs.select(*job_cols),
+                                                 new_batches)
+            else:
+                changed = JM.build_job_metrics(stored_jobs, stored_batches)
             upsert_job_rows(spark, changed, table)
         finally:
             batch.unpersist()
