@@ -149,7 +149,7 @@ def invalid_utf8_messages(log: DataFrame) -> DataFrame:
     bad_value = F.coalesce(~is_valid_utf8("value"), F.lit(False))
     flagged = log.select(*MESSAGE_ID, bad_key.alias("bad_key"), bad_value.alias("bad_value")) \
         .where(F.col("bad_key") | F.col("bad_value"))
-    return flagged.dropDuplicates(MESSAGE_ID)
+    return distinct_messages(flagged)
 
 
 def hot_keys_topk(log: DataFrame, k: int = 20) -> DataFrame:

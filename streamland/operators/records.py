@@ -1,9 +1,10 @@
 """Decoded payload records and the reports built on them.
 
 ``decode_records`` is the shared base: one row per distinct message whose
-value is a JSON object, with its typed fields.  Copies of a log row decode to
-the same record, so decoding runs before the de-duplicating shuffle, which
-then moves compact typed rows instead of JSON text.
+value is a JSON object, with its typed fields.  Copies of a log row are
+identical, so they decode to the same record: decoding runs before the
+de-duplicating shuffle (a hash aggregate over the decoded columns), which then
+moves compact typed rows instead of JSON text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from streamland.functions.columns import (MICROS_PER_DAY, day_key, millis_betwee
                                           next_utc_midnight, utf8_text)
 from streamland.functions.payload import (RECORD_FIELDS, is_json_object, parse_wire, reject_reason,
                                           typed_fields)
-from streamland.sources.tables import MESSAGE_ID
+from streamland.sources.tables import MESSAGE_ID, distinct_messages
 
 RECORD_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
 
@@ -28,7 +29,7 @@ def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
                .where(is_json_object(F.col("_text")))
                .select(*MESSAGE_ID, *keep, parse_wire("_text").alias("_wire"))
                .select(*MESSAGE_ID, *keep, *typed_fields("_wire")))
-    return decoded.dropDuplicates(MESSAGE_ID)
+    return distinct_messages(decoded)
 
 
 def rejected_messages(log: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def rejected_messages(log: DataFrame) -> DataFrame:
     return (log.select(*MESSAGE_ID, text.alias("message"))
             .withColumn("reason", reject_reason(F.col("message")))
             .where(F.col("reason").isNotNull())
-            .dropDuplicates(MESSAGE_ID))
+            .distinct())
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
             .withColumn("_wire", F.when(kept, parse_wire("message")))
             .select(*MESSAGE_ID, "message", "reason", *typed_fields("_wire"))
             .withColumn("date", day_key("time"))
-            .dropDuplicates(MESSAGE_ID))
+            .distinct())
 
 
 def summarize_rejects(rejects: DataFrame) -> DataFrame:
@@ -144,6 +145,6 @@ def schema_drift(log: DataFrame, declared: list[str] = RECORD_FIELDS) -> DataFra
     fields = (log.select(*MESSAGE_ID, "timestamp", text.alias("_text"))
               .select(*MESSAGE_ID, "timestamp", F.explode(keys).alias("field"))
               .where(~F.col("field").isin(declared))
-              .dropDuplicates([*MESSAGE_ID, "field"]))
+              .distinct())
     return (fields.groupBy("topic", "field")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen")))

@@ -107,11 +107,13 @@ def read_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_messages(log: DataFrame) -> DataFrame:
-    """One row per message (topic, partition, offset).
-
-    The export can hold the same log position more than once as identical
-    rows; they are one message.  The hash aggregate drops copies map-side
-    before the shuffle, and the key is near-unique, so no task gets a hot
-    group.
+    """One row per message (topic, partition, offset) of any projection of the log.
+
+    The export can hold the same log position more than once, and such rows
+    are identical copies (the log's contract), so distinct rows of a
+    projection that includes the message id are distinct messages.
+    ``distinct`` plans a hash aggregate that drops copies map-side before the
+    shuffle -- where keeping the first row per id would sort everything --
+    and the id is near-unique, so no task gets a hot group.
     """
-    return log.dropDuplicates(MESSAGE_ID)
+    return log.distinct()

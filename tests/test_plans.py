@@ -29,3 +29,15 @@ def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), In(topic" in plan or "In(topic" in plan
     plan = R.offset_bounds(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<topic:string,partition:int,offset:bigint>" in plan
+
+
+def test_landing_data_path_is_jvm_only_and_prunes_topics(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from streamland.operators.records import classify_messages
+    from streamland.plans.landing import app_messages, load_route
+    route = load_route(spark, sf001, "lander_a")
+    plan = plan_of(classify_messages(app_messages(spark, sf001, route)).where(F.col("reason").isNull()))
+    assert not [n for n in PYTHON_NODES + ALL_PAIRS if n in plan]
+    assert "In(topic" in plan
+    assert "WholeStageCodegen" in plan or "*(" in plan
