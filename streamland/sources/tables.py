@@ -110,7 +110,7 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     """One row per message (topic, partition, offset) of any projection of the log.
 
     The export can hold the same log position more than once, and such rows
-    are identical copies (the log's contract), so distinct rows of a
+    are identical copies (the log guarantees it), so distinct rows of a
     projection that includes the message id are distinct messages.
     ``distinct`` plans a hash aggregate that drops copies map-side before the
     shuffle -- where keeping the first row per id would sort everything --
