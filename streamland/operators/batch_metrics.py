@@ -417,7 +417,8 @@ WHERE started_seq IS NOT NULL AND next_started_seq IS NOT NULL
 """
 
 HOURLY_APP_THROUGHPUT_SQL = f"""
-WITH g AS (SELECT app_name, date_trunc('hour', batch_time AT TIME ZONE 'UTC') AS hour, count(*) AS batches,
+WITH g AS (SELECT app_name, to_timestamp((epoch_us(batch_time) // 3600000000) * 3600) AS hour,
+                  count(*) AS batches,
                   sum(record_count)::BIGINT AS records, sum(total_delay)::BIGINT AS delay_ms
            FROM ({BATCH_METRICS_SQL}) m WHERE status = 'COMPLETED' GROUP BY 1, 2)
 SELECT app_name, hour, batches, records, delay_ms,

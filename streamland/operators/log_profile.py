@@ -234,7 +234,7 @@ lim AS (SELECT min(h) AS lo, max(h) AS hi FROM m),
 parts AS (SELECT DISTINCT topic, "partition" FROM m),
 grid AS (SELECT topic, "partition", unnest(generate_series(lo, hi)) AS h FROM parts, lim),
 agg AS (SELECT topic, "partition", h, count(*) AS messages, sum(coalesce(len, 0)) AS bytes FROM m GROUP BY 1, 2, 3)
-SELECT g.topic, g."partition", make_timestamp(g.h * 3600000000) AS hour,
+SELECT g.topic, g."partition", to_timestamp(g.h * 3600) AS hour,
        coalesce(a.messages, 0)::BIGINT AS messages, coalesce(a.bytes, 0)::BIGINT AS bytes
 FROM grid g LEFT JOIN agg a ON a.topic = g.topic AND a."partition" = g."partition" AND a.h = g.h
 """
