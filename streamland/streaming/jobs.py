@@ -81,7 +81,7 @@ def distinct_stream_messages(log: DataFrame) -> DataFrame:
 
 def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
                       max_files_per_trigger: int | None = None, trigger: str | None = None,
-                      on_stop=None) -> DataFrame:
+                      on_stop=None, log_stream: DataFrame | None = None) -> DataFrame:
     """Land an app's topics continuously, one landing batch per micro-batch.
 
     Each micro-batch writes ledger begin rows, records and rejects, and
@@ -89,11 +89,18 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
     kept in the stream's checkpoint beside the table, so a replayed batch
     overwrites its own partitions.  Records of any lateness land under their
     own day; nothing is dropped.
+
+    ``log_stream`` replaces the Parquet log with another stream of the same
+    columns, such as ``sources.kafka.kafka_log_stream``; a Kafka source never
+    repeats a position, so no de-duplication state is kept for it.
     """
     route = load_route(spark, data_dir, app, FATAL_FOR_STREAM)
     topics = list(dict.fromkeys(route.topics))
-    log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-    messages = distinct_stream_messages(log.where(F.col("topic").isin(topics)))
+    if log_stream is None:
+        log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
+        messages = distinct_stream_messages(log.where(F.col("topic").isin(topics)))
+    else:
+        messages = log_stream.where(F.col("topic").isin(topics))
 
     # The next ledger seq: read from the ledger once per query start, then
     # advanced in memory (two rows per batch), so micro-batches never rescan it.
