@@ -44,14 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or the context's checkpoint
-    folder).  Only when neither is set -- a laptop or a test -- a private folder
-    is made and registered, so later calls in the same session agree.
+    folder).  Only when neither is set and the session runs in local mode -- a
+    laptop or a test -- a private folder is made and registered, so later
+    calls in the same session agree.  On a cluster an unset folder is an
+    error: a machine-local folder would not be visible to other executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="streamland-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
