@@ -50,7 +50,8 @@ def clean_job_events(job_events: DataFrame) -> DataFrame:
 def job_starts(jobs: DataFrame) -> DataFrame:
     return (jobs.where(F.col("kind") == JOB_START)
             .select(*JOB_KEY, "app_name", "master", F.col("event_time").alias("job_start_time"),
-                    F.try_element_at("stage_names", F.lit(1)).alias("_label")))
+                    F.try_element_at("stage_names", F.lit(1)).alias("_label"),
+                    F.coalesce(F.size("stage_names") > 0, F.lit(False)).alias("_has_stages")))
 
 
 def job_ends(jobs: DataFrame) -> DataFrame:
@@ -77,8 +78,11 @@ def batch_for_jobs(starts: DataFrame, batch_events: DataFrame) -> DataFrame:
 
 
 def inherit_labels(starts: DataFrame) -> DataFrame:
-    """Adds ``job_info``: the first stage name, else the previous job's (by start, job id)."""
-    return fill_forward(starts, ["application_id"], "job_start_time", ["job_id"], "_label", "job_info")
+    """Adds ``job_info``: the first stage name of a job that lists stages; a job
+    with no stages takes the label of the previous labelled job (by start, job id)."""
+    filled = fill_forward(starts, ["application_id"], "job_start_time", ["job_id"], "_label", "_filled")
+    return (filled.withColumn("job_info", F.when(F.col("_has_stages"), F.col("_label")).otherwise(F.col("_filled")))
+            .drop("_filled"))
 
 
 def build_job_metrics(job_events: DataFrame, batch_events: DataFrame) -> DataFrame:
@@ -127,7 +131,8 @@ def refresh_job_metrics(job_events: DataFrame, batch_events: DataFrame, new_jobs
     placed = inherit_labels(batch_for_jobs(tail_jobs, tail_batches))
     rows = (placed.join(carry_batch, "application_id", "left").join(carry_label, "application_id", "left")
             .withColumn("batch_time", F.coalesce("batch_time", "_carry_batch"))
-            .withColumn("job_info", F.coalesce("job_info", "_carry_label"))
+            .withColumn("job_info", F.when(F.col("_has_stages"), F.col("job_info"))
+                        .otherwise(F.coalesce("job_info", "_carry_label")))
             .join(job_ends(jobs), JOB_KEY, "left"))
     return rows.select(
         day_key("batch_time").alias("batch_date"), "app_name", "job_id", "batch_time", "application_id",
@@ -222,7 +227,7 @@ def run_downtime(inventory: DataFrame) -> DataFrame:
 JOB_METRICS_SQL = """
 WITH j AS (SELECT DISTINCT ON (applicationId, jobID, kind) * FROM job_events),
 s AS (SELECT applicationId AS application_id, jobID AS job_id, appName AS app_name, master,
-             eventTime AS job_start_time, stageNames[1] AS label
+             eventTime AS job_start_time, stageNames[1] AS label, stageNames AS stages
       FROM j WHERE kind = 'JobStart'),
 en AS (SELECT applicationId AS application_id, jobID AS job_id, min(eventTime) AS job_end_time
        FROM j WHERE kind = 'JobEnd' GROUP BY 1, 2),
@@ -231,8 +236,10 @@ placed AS (SELECT s.*, (SELECT batch_time FROM bs
                         WHERE bs.application_id = s.application_id AND bs.event_time <= s.job_start_time
                         ORDER BY bs.event_time DESC, bs.batch_time DESC LIMIT 1) AS batch_time
            FROM s),
-lab AS (SELECT *, last_value(label IGNORE NULLS) OVER (PARTITION BY application_id ORDER BY job_start_time, job_id
-                                                       ROWS UNBOUNDED PRECEDING) AS job_info
+lab AS (SELECT *, CASE WHEN len(stages) > 0 THEN label
+                      ELSE last_value(label IGNORE NULLS) OVER (PARTITION BY application_id
+                                                                ORDER BY job_start_time, job_id
+                                                                ROWS UNBOUNDED PRECEDING) END AS job_info
         FROM placed)
 SELECT strftime(batch_time AT TIME ZONE 'UTC', '%Y%m%d') AS batch_date, app_name, lab.job_id, batch_time,
        lab.application_id, master, job_info, job_start_time, job_end_time,

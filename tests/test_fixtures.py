@@ -116,12 +116,15 @@ def test_job_metrics_as_of_batch_and_inherited_label(spark):
         ("run-1", 2, "JobStart", ms(11002), "app", "local", []),
         ("run-1", 2, "JobEnd", ms(11002), None, None, None),
         ("run-1", 3, "JobStart", ms(11010), "app", "local", ["parquet"]),
+        ("run-1", 4, "JobStart", ms(11020), "app", "local", [None, "x"]),     # first stage name missing
+        ("run-1", 5, "JobStart", ms(11030), "app", "local", None),            # no stage list
         ("run-1", 7, "JobEnd", ms(12000), None, None, None),            # end without a start
     ], schema)
     got = {r.job_id: (None if r.batch_time is None else int(r.batch_time.replace(tzinfo=UTC).timestamp() * 1000),
                       r.job_info, r.prcsg_time)
            for r in JM.build_job_metrics(jobs, batches).collect()}
-    assert got == {0: (None, "scan", 200), 1: (1000, "save", 400), 2: (1000, "save", 0), 3: (11000, "parquet", None)}
+    assert got == {0: (None, "scan", 200), 1: (1000, "save", 400), 2: (1000, "save", 0), 3: (11000, "parquet", None),
+                   4: (11000, None, None), 5: (11000, "parquet", None)}
     assert [(r.job_id) for r in JM.orphan_job_ends(jobs).collect()] == [7]
 
 
