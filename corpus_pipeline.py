@@ -9,6 +9,7 @@ token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamland.llm.language import keep_identified
 from streamland.llm.packing import tokenizer_file, training_sequences
@@ -26,7 +27,8 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of lines that an earlier document, or the same one earlier, has too."""
-    return drop_repeated_lines(docs, WorkingTables(spark, "repeated-lines")).select(*docs.columns)
+    cut = drop_repeated_lines(docs, WorkingTables(spark, "repeated-lines")).select(*docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return redact(docs, WorkingTables(spark, "personal-data"))
+    return redact(docs, WorkingTables(spark, "personal-data")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
