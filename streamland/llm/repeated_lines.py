@@ -18,6 +18,7 @@ from streamland.llm.working import WorkingTables, boxed, unboxed
 from streamland.sources.tables import read_table
 
 LINE_END = r"(?<=\n)|(?<=\. )"
+MARK = "\x01"  # put at line ends to cut there, which is faster than LINE_END; not in texts that hold it
 PAIR = 2  # lines hashed together
 WINDOW = 2  # neighbouring pairs of which one is a fingerprint
 RUN = PAIR + WINDOW - 1  # repeated lines in a row that are certain to be found
@@ -26,43 +27,51 @@ RUN_CHARS = 60
 
 def lines_of(text: Column) -> Column:
     """The text cut after each line's end; put together again they are the text."""
-    return F.split(text, LINE_END, -1)
+    marked = F.replace(F.replace(text, F.lit("\n"), F.lit("\n" + MARK)), F.lit(". "), F.lit(". " + MARK))
+    return F.when(text.contains(MARK), F.split(text, LINE_END, -1)).otherwise(F.split(marked, MARK, -1))
 
 
-def window_fingerprints(hashes: Column) -> Column:
+def window_fingerprints(pairs: str) -> Column:
     """Places of the smallest pair hash of every window (the first, if several)."""
-    pairs = F.transform(F.sequence(F.lit(1), F.size(hashes) - 1), lambda i: F.xxhash64(F.slice(hashes, i, PAIR)))
-    windows = F.transform(F.sequence(F.lit(1), F.size(hashes) - RUN + 1), lambda i: F.slice(pairs, i, WINDOW))
-    return F.array_distinct(F.transform(windows, lambda window, i: i + F.array_position(
+    windows = F.transform(F.sequence(F.lit(1), F.size(pairs) - WINDOW + 1), lambda i: F.slice(pairs, i, WINDOW))
+    smallest = F.array_distinct(F.transform(windows, lambda window, i: i + F.array_position(
         window, F.array_min(window)).cast("int") - 1))
+    return F.when(F.size(pairs) >= WINDOW, smallest)
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
-    """``key, hash, around`` for each fingerprint, with the start and hash of the runs around it."""
-    lines = documents.select("key", lines_of(F.col("text")).alias("lines")).where(F.size("lines") >= RUN)
-    lines = lines.select("key", F.transform("lines", lambda line: F.xxhash64(F.trim(F.rtrim(line, F.lit("\n")))))
-                         .alias("hashes"), F.transform("lines", F.length).alias("lengths"))
-    last_start = F.size("hashes") - RUN
+    """``key, hash, start, near, lengths`` for each fingerprint.
 
-    def around(at: Column) -> Column:
-        """Runs of full length that hold the pair at ``at`` and enough text."""
-        starts = F.sequence(F.greatest(at - WINDOW + 1, F.lit(0)), F.least(at, last_start))
-        long_enough = lambda start: F.aggregate(F.slice("lengths", start + 1, RUN), F.lit(0),
-                                                lambda total, length: total + length) >= RUN_CHARS
-        return F.transform(F.filter(starts, long_enough), lambda start: F.struct(
-            start.alias("start"), F.xxhash64(F.slice("hashes", start + 1, RUN)).alias("run")))
+    ``near`` has the hashes of the lines around it, from line ``start`` on, as
+    far as runs of full length that hold it reach.
+    """
+    # Columns built step by step are computed once; inside a lambda they would be computed for each element.
+    lines = documents.select("key", lines_of(F.col("text")).alias("lines"))
+    hashed = lines.select("key", F.transform("lines", lambda line: F.xxhash64(F.trim(F.rtrim(line, F.lit("\n")))))
+                          .alias("hashes"), F.transform("lines", F.length).alias("lengths"))
+    pairs = F.when(F.size("hashes") >= PAIR, F.transform(F.sequence(F.lit(1), F.size("hashes") - PAIR + 1),
+                                                         lambda i: F.xxhash64(F.slice("hashes", i, PAIR))))
+    reach = RUN + WINDOW - 1
+
+    def print_at(at: Column) -> Column:
+        start = F.greatest(at - WINDOW + 1, F.lit(0))
+        return F.struct(F.col("pairs")[at].alias("hash"), start.alias("start"),
+                        F.slice("hashes", start + 1, reach).alias("near"),
+                        F.slice("lengths", start + 1, reach).alias("lengths"))
 
-    found = F.transform(window_fingerprints(F.col("hashes")), lambda at: F.struct(
-        F.xxhash64(F.slice("hashes", at + 1, PAIR)).alias("hash"), around(at).alias("around")))
-    return lines.select("key", F.explode(found).alias("found")).select("key", "found.*").where(F.size("around") > 0)
+    found = F.transform(window_fingerprints("pairs"), print_at)
+    return hashed.withColumn("pairs", pairs).select("key", F.explode(found).alias("found")).select("key", "found.*")
 
 
 def repeated_runs(documents: DataFrame, work: WorkingTables) -> DataFrame:
     """``key, start`` of every run of lines in ``documents(key, text)`` that stood earlier."""
     prints = work.save(fingerprints(documents))
     repeated = prints.groupBy("hash").count().where("count > 1").select("hash")
-    runs = work.save(prints.join(repeated, "hash").select("key", F.explode("around").alias("at"))
-                     .select("key", "at.*").distinct())
+    runs = F.transform(F.sequence(F.lit(1), F.size("near") - RUN + 1), lambda i: F.struct(
+        (F.col("start") + i - 1).alias("start"), F.xxhash64(F.slice("near", i, RUN)).alias("run"),
+        F.aggregate(F.slice("lengths", i, RUN), F.lit(0), lambda total, length: total + length).alias("chars")))
+    runs = work.save(prints.join(repeated, "hash").select("key", F.explode(runs).alias("found"))
+                     .select("key", "found.*").where(F.col("chars") >= RUN_CHARS).drop("chars").distinct())
     first = (runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("times"))
              .where("times > 1").select("run", "first"))
     return runs.join(first, "run").where(F.struct("key", "start") > F.col("first")).select("key", "start")
