@@ -66,14 +66,16 @@ def fingerprints(documents: DataFrame) -> DataFrame:
 def repeated_runs(documents: DataFrame, work: WorkingTables) -> DataFrame:
     """``key, start`` of every run of lines in ``documents(key, text)`` that stood earlier."""
     prints = work.save(fingerprints(documents))
-    repeated = prints.groupBy("hash").count().where("count > 1").select("hash")
+    # Saved on their own, the counted tables leave the joins free to split a frequent passage over tasks.
+    repeated = work.save(prints.groupBy("hash").count().where("count > 1").select("hash"))
     runs = F.transform(F.sequence(F.lit(1), F.size("near") - RUN + 1), lambda i: F.struct(
         (F.col("start") + i - 1).alias("start"), F.xxhash64(F.slice("near", i, RUN)).alias("run"),
         F.aggregate(F.slice("lengths", i, RUN), F.lit(0), lambda total, length: total + length).alias("chars")))
     runs = work.save(prints.join(repeated, "hash").select("key", F.explode(runs).alias("found"))
                      .select("key", "found.*").where(F.col("chars") >= RUN_CHARS).drop("chars").distinct())
-    first = (runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("times"))
-             .where("times > 1").select("run", "first"))
+    first = work.save(runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"),
+                                              F.count("*").alias("times"))
+                      .where("times > 1").select("run", "first"))
     return runs.join(first, "run").where(F.struct("key", "start") > F.col("first")).select("key", "start")
 
 
