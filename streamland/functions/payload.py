@@ -50,12 +50,11 @@ LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
                 "mode": "PERMISSIVE"}
 
-# A JSON value that is not an object, at the start of the text after white
-# space: a string, number, true, false or null (arrays are found separately).
-JSON_SCALAR_PREFIX = (r'^[ \t\n\r]*('
+# A text that is one JSON string, number, true, false or null (arrays are found separately).
+JSON_SCALAR = (r'^[ \t\n\r]*('
                       r'"([^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
                       r'|-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?'
-                      r'|true|false|null)')
+                      r'|true|false|null)[ \t\n\r]*$')
 
 # White space a JSON text may carry around its value.
 JSON_BLANK = r'^[ \t\n\r]*$'
@@ -63,12 +62,32 @@ JSON_BLANK = r'^[ \t\n\r]*$'
 
 def is_json_object(text: str | Column) -> Column:
     """True when the text starts (after white space) with a complete JSON object."""
-    return F.coalesce(F.json_object_keys(col_(text)).isNotNull(), F.lit(False))
+    t = col_(text)
+    # The key listing also takes single quotes, so texts that have some are parsed strictly.
+    strict = ~t.contains("'") | F.from_json(t, "map<string,string>", JSON_OPTIONS).isNotNull()
+    return F.coalesce(F.json_object_keys(t).isNotNull() & strict, F.lit(False))
 
 
 def parse_wire(text: str | Column) -> Column:
     """The wire struct (string, time as epoch ms, int, bool) of a JSON object text."""
-    return F.from_json(col_(text), WIRE_SCHEMA, JSON_OPTIONS)
+    t = col_(text)
+    wire = F.from_json(t, WIRE_SCHEMA, JSON_OPTIONS)
+    return wire.withField("string", exact_string(t, wire["string"]))
+
+
+def exact_string(text: Column, parsed: Column) -> Column:
+    """The ``string`` field as its contract has it, from what the parser made of it.
+
+    The parser also turns booleans, objects and arrays into text, and rewrites
+    numbers.  Only values that look like one of these are parsed again by type.
+    """
+    as_type = lambda kind: F.from_json(text, f"string {kind}", JSON_OPTIONS)["string"]
+    literal = F.regexp_extract(text, r'"string"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return (F.when(parsed.isin("true", "false") & as_type("boolean").isNotNull(), F.lit(None))
+            .when(parsed.startswith("{") & as_type("map<string,string>").isNotNull(), F.lit(None))
+            .when(parsed.startswith("[") & as_type("array<string>").isNotNull(), F.lit(None))
+            .when(parsed.rlike(r"^-?[0-9]+[.eE]") & (literal.try_cast("double") == as_type("double")), literal)
+            .otherwise(parsed))
 
 
 def typed_fields(wire: str | Column) -> list[Column]:
@@ -97,7 +116,7 @@ def reject_reason(text: str | Column) -> Column:
     t = col_(text)
     return (F.when(t.isNull() | t.rlike(JSON_BLANK), F.lit("empty"))
             .when(is_json_object(t), F.lit(None).cast("string"))
-            .when(F.json_array_length(t).isNotNull() | t.rlike(JSON_SCALAR_PREFIX), F.lit("not_object"))
+            .when(F.json_array_length(t).isNotNull() | t.rlike(JSON_SCALAR), F.lit("not_object"))
             .otherwise(F.lit("malformed")))
 
 

@@ -283,13 +283,18 @@ def reland_event_day(spark: SparkSession, data_dir: str, app: str = "lander_a",
     """Rebuild one event day of the app's landed table from the log.
 
     Only the ``date=day`` partition is replaced; other days' files are not
-    touched.  Returns the day's rows read back.
+    touched.  Messages that the app has not landed yet are left to its next
+    landing.  Returns the day's rows read back.
     """
     route = load_route(spark, data_dir, app)
     target = target or route.target_dir
     if not S.path_exists(spark, f"{target}/{S.RECORDS}"):
         land_topic_batch(spark, data_dir, app, target)
-    rows = (classify_messages(app_messages(spark, data_dir, route))
+    landed = S.stable(OF.resume_offsets(S.read_own_ledger(spark, target).where(F.col("app_name") == app))
+                      .select("topic", "partition", "resume_offset"))
+    reached = (join_small(app_messages(spark, data_dir, route), landed, ["topic", "partition"])
+               .where(F.col("offset") < F.col("resume_offset")))
+    rows = (classify_messages(reached)
             .where(F.col("reason").isNull() & (F.col("date") == day))
             .withColumn("batch_key", F.lit(f"reland-{new_run_id()}")))
     S.replace_day(rows, target, day)

@@ -10,7 +10,6 @@ data with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,7 +53,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="streamland-")
         spark.sparkContext.setCheckpointDir(root)
@@ -65,9 +64,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the shared root."""
     return f"{checkpoint_root(spark)}/streamland/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder when ``path`` is a plain file path (no scheme)."""
-    if "://" not in path and not path.startswith("file:"):
-        os.makedirs(path, exist_ok=True)

@@ -13,6 +13,7 @@ consumed, stops it, and returns the maintained table read back.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 
 from pyspark import StorageLevel
@@ -24,6 +25,8 @@ from streamland.functions.columns import day_key, hour_start, utf8_text
 from streamland.functions.payload import is_json_object, parse_wire, typed_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
+from streamland.operators.broadcast import join_small
+from streamland.operators.offsets import resume_offsets
 from streamland.plans.landing import FATAL_FOR_STREAM, land_batch, load_route
 from streamland.plans.tables import (BATCH_METRICS_SCHEMA, JOB_METRICS_SCHEMA, read_stored,
                                      store_by_application)
@@ -85,15 +88,29 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
     """Land an app's topics continuously, one landing batch per micro-batch.
 
     Each micro-batch writes ledger begin rows, records and rejects, and
-    completion rows, under the batch key ``stream-<batch id>``; batch ids are
-    kept in the stream's checkpoint beside the table, so a replayed batch
-    overwrites its own partitions.  Records of any lateness land under their
+    completion rows, under a batch key made of the query's id and the batch id.
+    Both are kept in the stream's checkpoint beside the table, so a replayed
+    batch overwrites its own partitions, and a stream that starts over without
+    that checkpoint overwrites nobody's.  Such a stream leaves out what the
+    table's ledger records as landed.  Ledger ranges follow each other without
+    gaps and list idle partitions.  Records of any lateness land under their
     own day; nothing is dropped.
 
     ``log_stream`` replaces the Parquet log with another stream of the same
     columns, such as ``sources.kafka.kafka_log_stream``; a Kafka source never
     repeats a position, so no de-duplication state is kept for it.
     """
+    query = start_landing_stream(spark, data_dir, app, target, max_files_per_trigger, trigger, log_stream)
+    run_to_end(query)
+    if on_stop:
+        on_stop(query)
+    return S.read_landed(spark, target)
+
+
+def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: str,
+                         max_files_per_trigger: int | None = None, trigger: str | None = None,
+                         log_stream: DataFrame | None = None):
+    """Start :func:`land_topic_stream`'s query and return it running; it ends when it is stopped."""
     route = load_route(spark, data_dir, app, FATAL_FOR_STREAM)
     topics = list(dict.fromkeys(route.topics))
     if log_stream is None:
@@ -102,33 +119,47 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
     else:
         messages = log_stream.where(F.col("topic").isin(topics))
 
-    # The next ledger seq: read from the ledger once per query start, then
-    # advanced in memory (two rows per batch), so micro-batches never rescan it.
-    next_seq = {}
+    ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
+    checkpoint = f"{target}/_checkpoints/landing"
+    # Where this stream began, kept with its checkpoint: earlier messages were landed by others.
+    begun = f"{checkpoint}/landed_before"
+    if not S.path_exists(spark, begun):
+        resume_offsets(ledger).select("topic", "partition", "resume_offset").write.parquet(begun)
+    landed_before = spark.read.parquet(begun)
+
+    # The next ledger seq and each partition's end: read once per query start,
+    # then advanced in memory, so micro-batches never rescan the ledger.
+    next_seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
+    ends = {(r.topic, r.partition): r.resume_offset for r in resume_offsets(ledger).collect()}
+    started, running = threading.Event(), {}
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        nonlocal next_seq
+        started.wait()
+        new = (join_small(batch, landed_before, ["topic", "partition"], "left")
+               .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
+               .drop("resume_offset"))
+        new.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            ranges = batch.groupBy("topic", "partition").agg(
-                F.min("offset").alias("start_offset"), (F.max("offset") + 1).alias("end_offset"))
-            if ranges.limit(1).count() == 0:
+            seen = {(r.topic, r.partition): (r.first, r.end) for r in new.groupBy("topic", "partition").agg(
+                F.min("offset").alias("first"), (F.max("offset") + 1).alias("end")).collect()}  # a row a partition
+            if not seen:
                 return
-            if "seq" not in next_seq:
-                ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
-                next_seq["seq"] = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
-            land_batch(spark, batch, ranges, app, target, f"stream-{batch_id}", next_seq["seq"], in_range=True)
-            next_seq["seq"] += 2
+            begins = {place: ends.get(place, seen.get(place, (0, 0))[0]) for place in {*ends, *seen}}
+            ends.update({place: max(begin, seen.get(place, (0, 0))[1]) for place, begin in begins.items()})
+            ranges = spark.createDataFrame(
+                [(*place, begin, ends[place]) for place, begin in begins.items()],
+                "topic string, partition int, start_offset long, end_offset long")
+            key = f"stream-{running['query'].id}-{batch_id}"
+            land_batch(spark, new, ranges, app, target, key, next_seq, in_range=True)
+            next_seq += 2
         finally:
-            batch.unpersist()
+            new.unpersist()
 
-    query = (messages.writeStream.foreachBatch(land)
-             .option("checkpointLocation", f"{target}/_checkpoints/landing")
-             .trigger(processingTime=trigger or trigger_interval(route))
-             .start())
-    run_to_end(query)
-    if on_stop:
-        on_stop(query)
-    return S.read_landed(spark, target)
+    running["query"] = (messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+                        .trigger(processingTime=trigger or trigger_interval(route)).start())
+    started.set()
+    return running["query"]
 
 
 # ------------------------------------------------------------ window counts

@@ -30,9 +30,11 @@ def parse(text: str | None):
     if text is None or text.strip(JSON_WS) == "":
         return "empty", None
     try:
-        obj, _ = _DECODER.raw_decode(text.lstrip(JSON_WS))
+        obj, end = _DECODER.raw_decode(text.lstrip(JSON_WS))
     except ValueError:
         return "malformed", None
+    if not isinstance(obj, (dict, list)) and text.lstrip(JSON_WS)[end:].strip(JSON_WS):
+        return "malformed", None
     return ("object", obj) if isinstance(obj, dict) else ("not_object", None)
 
 

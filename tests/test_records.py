@@ -25,6 +25,16 @@ CASES = [
     (b'{"time":1} x', (None, 1, None, None)),
     (b'  \n{"int":12.5,"bool":"yes"}', (None, None, None, None)),
     (b'{"string":"ab\xc3(cd","time":5}', ("ab�(cd", 5, None, None)),
+    (b'{"string":12.50}', ("12.50", None, None, None)),
+    (b'{"string":1e3,"time":2}', ("1e3", 2, None, None)),
+    (b'{"string":"1e3"}', ("1e3", None, None, None)),
+    (b'{"string":true}', (None, None, None, None)),
+    (b'{"string":"true"}', ("true", None, None, None)),
+    (b'{"string":{"a":1}}', (None, None, None, None)),
+    (b'{"string":[1,2]}', (None, None, None, None)),
+    (b'{"string":"{not an object"}', ("{not an object", None, None, None)),
+    (b'{"string":"it\'s"}', ("it's", None, None, None)),
+    (b"{'time':1}", None),
     (b'{"string":"x","time":1', None),
     (b'not json', None),
     (b'[{"time":1}]', None),
@@ -54,9 +64,9 @@ def test_decode_cases(spark):
 
 
 def test_reject_reasons(spark):
-    log = _rows(spark, [v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail'])
+    log = _rows(spark, [v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR'])
     got = {r.offset: r.reason for r in R.rejected_messages(log).collect()}
-    for i, v in enumerate([v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail']):
+    for i, v in enumerate([v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR']):
         kind, _ = parse(text_of(v))
         assert got.get(i) == (None if kind == "object" else kind), v
 

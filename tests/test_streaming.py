@@ -115,3 +115,19 @@ def test_event_log_job_events_are_parsed(spark, scratch):
     rows = J.job_events_from_log_files(spark, path, "app-1", "lander", "local").collect()
     got = sorted((r.jobID, r.kind, r.stageNames) for r in rows)
     assert got == [(0, "JobEnd", None), (0, "JobStart", ["save at X.scala:1", "map"]), (1, "JobStart", [])]
+
+
+def test_growing_log_lands_once_by_batch_reland_and_new_stream(spark, sf001, scratch):
+    want = landed(L.land_topic_batch(spark, sf001, "lander_a", f"{scratch}/clean"))
+    half, target = f"{scratch}/half", f"{scratch}/grown"
+    os.makedirs(half)
+    log = spark.read.parquet(f"{sf001}/message_log.parquet")
+    middle = log.agg(F.median(F.unix_micros("timestamp"))).first()[0]
+    log.where(F.unix_micros("timestamp") < middle).write.parquet(f"{half}/message_log.parquet")
+    for name in ["app_routes", "partition_bounds", "offset_ledger"]:
+        shutil.copy(f"{sf001}/{name}.parquet", f"{half}/{name}.parquet")
+    first = landed(L.land_topic_batch(spark, half, "lander_a", target))
+    day = first.most_common(1)[0][0][4]
+    L.reland_event_day(spark, sf001, "lander_a", day, target)
+    assert landed(J.S.read_landed(spark, target)) == first
+    assert landed(J.land_topic_stream(spark, sf001, "lander_a", target, trigger="1 second")) == want
