@@ -139,7 +139,7 @@ def pack_small(runs: list[Run], counts: np.ndarray, capacity: int, smallest: int
     return [run for level in by_free for run in level]
 
 
-def packing_plan(counts: np.ndarray, capacity: int, groups: int = 128, smallest: int | None = None) -> np.ndarray:
+def packing_plan(counts: np.ndarray, capacity: int, groups: int = 512, smallest: int | None = None) -> np.ndarray:
     """Plan entries for ``counts[length]`` pieces of each length up to ``capacity``.
 
     Columns: length, first rank, first sequence, offset in the sequence; in the
