@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamland.functions.columns import day_key, millis_between
-from streamland.operators.batch_metrics import STARTED, clean_events
+from streamland.operators.batch_metrics import BATCH_METRICS_SQL, STARTED, clean_events, fold_batches
 from streamland.operators.windows import fill_forward, top_k_per_group
 
 JOB_START, JOB_END = "JobStart", "JobEnd"
@@ -169,6 +169,21 @@ def orphan_job_ends(job_events: DataFrame) -> DataFrame:
             .select(*JOB_KEY, F.col("job_end_time").alias("end_time")))
 
 
+def failed_jobs(results: DataFrame, metrics: DataFrame, batch_events: DataFrame) -> DataFrame:
+    """Jobs reported as failed, with their error, their job metrics and the status of their batch.
+
+    A failed job without a start event is kept, with nulls for what is unknown.
+    """
+    failed = (snake_case_columns(results).where(F.col("result") == "JobFailed")
+              .select(*JOB_KEY, "error").distinct())
+    known = metrics.select(*JOB_KEY, "app_name", "batch_time", "job_info", "job_end_time", "prcsg_time")
+    batches = fold_batches(clean_events(batch_events)).select(
+        "application_id", "batch_time", F.col("status").alias("batch_status"))
+    return (failed.join(known, JOB_KEY, "left").join(batches, ["application_id", "batch_time"], "left")
+            .select("application_id", F.col("job_id").cast("long").alias("job_id"), "app_name", "batch_time",
+                    "batch_status", "job_info", "job_end_time", "prcsg_time", "error"))
+
+
 def running_jobs(metrics: DataFrame, job_events: DataFrame) -> DataFrame:
     """Jobs that started but never ended, with the application's last sign of life."""
     last_seen = (snake_case_columns(job_events).groupBy("application_id")
@@ -271,6 +286,15 @@ FROM j e WHERE kind = 'JobEnd'
 GROUP BY 1, 2
 """
 
+FAILED_JOBS_SQL = f"""
+SELECT f.application_id, f.job_id, m.app_name, m.batch_time, b.status AS batch_status, m.job_info,
+       m.job_end_time, m.prcsg_time, f.error
+FROM (SELECT DISTINCT "applicationId" AS application_id, "jobID" AS job_id, error
+      FROM job_results WHERE result = 'JobFailed') f
+LEFT JOIN ({JOB_METRICS_SQL}) m USING (application_id, job_id)
+LEFT JOIN ({BATCH_METRICS_SQL}) b ON b.application_id = m.application_id AND b.batch_time = m.batch_time
+"""
+
 RUNNING_JOBS_SQL = f"""
 SELECT m.application_id, m.job_id, m.app_name, m.job_start_time, m.job_info, m.batch_time,
        (SELECT max(eventTime) FROM job_events e WHERE e.applicationId = m.application_id) AS last_seen

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamland.functions.columns import (MICROS_PER_DAY, day_key, millis_between,
+from streamland.functions.columns import (MICROS_PER_DAY, day_key, hour_start, millis_between,
                                           next_utc_midnight, utf8_text)
 from streamland.functions.payload import (RECORD_FIELDS, is_json_object, parse_wire, reject_reason,
                                           typed_fields)
@@ -21,6 +21,9 @@ from streamland.sources.tables import MESSAGE_ID, distinct_messages
 RECORD_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
 
 
+REJECT_REASONS = ["empty", "not_object", "malformed"]
+
+
 def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per distinct message whose value is kept: id, extra ``keep`` columns, fields."""
     keep = [c for c in (keep or []) if c not in MESSAGE_ID]
@@ -64,6 +67,20 @@ def summarize_rejects(rejects: DataFrame) -> DataFrame:
                  F.max("offset").alias("last_offset")))
 
 
+def quarantine_trend(log: DataFrame) -> DataFrame:
+    """Rejects per topic, log hour and reason, against all messages of that topic and hour."""
+    messages = distinct_messages(log.select(*MESSAGE_ID, hour_start("timestamp").alias("hour"),
+                                            reject_reason(utf8_text("value")).alias("reason")))
+    counts = messages.groupBy("topic", "hour").agg(
+        F.count("*").alias("messages"),
+        *[F.count_if(F.col("reason") == reason).alias(reason) for reason in REJECT_REASONS])
+    per_reason = F.explode(F.array(*[F.struct(F.lit(reason).alias("reason"), F.col(reason).alias("rejects"))
+                                     for reason in REJECT_REASONS])).alias("_r")
+    return (counts.select("topic", "hour", "messages", per_reason)
+            .select("topic", "hour", "_r.reason", "messages", "_r.rejects",
+                    (F.col("_r.rejects") / F.col("messages")).alias("share")))
+
+
 def daily_record_counts(records: DataFrame) -> DataFrame:
     """Records per topic and UTC event day (null day for records without time)."""
     return records.groupBy("topic", day_key("time").alias("date")).agg(F.count(F.lit(1)).alias("records"))

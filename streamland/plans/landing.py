@@ -243,7 +243,9 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     batch stays bounded however far behind the app is.  The log is scanned
     once: the messages of the catch-up window are staged, tagged with their
     round, into a table partitioned by round under ``target``, and each round
-    reads only its own partition.  Returns one row per partition and round
+    reads only its own partition.  An unfinished batch before the window stays
+    unfinished, so nothing it wrote counts; the rounds land its messages anew
+    under keys of their own.  Returns one row per partition and round
     with the distinct messages the round covers.
     """
     route = load_route(spark, data_dir, app)
@@ -268,11 +270,10 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     counted = S.stable(rounds.join(found, ["topic", "partition", "round"], "left")
                        .withColumn("messages", F.coalesce("messages", F.lit(0)).cast("long")))
     last_round = rounds.agg(F.max("round")).first()[0] or 0
-    seq, replay_key = _next_seq_and_replay_key(ledger, app)
+    seq, _ = _next_seq_and_replay_key(ledger, app)
     for r in range(1, last_round + 1):
         batch = rounds.where(F.col("round") == r).select("topic", "partition", "start_offset", "end_offset")
-        key = replay_key if (r == 1 and replay_key) else f"{run_id}-{r}"
-        land_batch(spark, stored.where(F.col("round") == r).drop("round"), batch, app, target, key, seq, clock,
+        land_batch(spark, stored.where(F.col("round") == r).drop("round"), batch, app, target, f"{run_id}-{r}", seq, clock,
                    in_range=True)
         seq += 2
     return counted.select("app_name", "topic", "partition", "round", "start_offset", "end_offset", "messages")

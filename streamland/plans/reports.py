@@ -120,6 +120,10 @@ def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.field_null_profile(decode_records(spark, data_dir))
 
 
+def quarantine_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return RC.quarantine_trend(T.read_log(spark, data_dir))
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.schema_drift(T.read_log(spark, data_dir))
 
@@ -253,6 +257,11 @@ def orphan_job_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     return JM.orphan_job_ends(T.read_job_events(spark, data_dir))
 
 
+def failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JM.failed_jobs(T.read_table(spark, data_dir, "job_results"), job_metrics(spark, data_dir),
+                          T.read_batch_events(spark, data_dir))
+
+
 def running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return JM.running_jobs(job_metrics(spark, data_dir), T.read_job_events(spark, data_dir))
 

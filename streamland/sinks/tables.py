@@ -77,12 +77,27 @@ def append_ledger(rows: DataFrame, target: str) -> None:
     append_partitioned(rows, f"{target}/{LEDGER}", ["app_name"])
 
 
+def of_finished_batches(table: DataFrame, target: str) -> DataFrame:
+    """``table`` without the rows of batches that were begun and never completed.
+
+    Only the keys of unfinished batches reach Spark's driver, one per crash;
+    the filter prunes their partitions.
+    """
+    batches = read_own_ledger(table.sparkSession, target).groupBy("batch_key").agg(
+        F.count("completion_time").alias("completions"))
+    unfinished = [row.batch_key for row in batches.where("completions = 0").collect()]
+    return table.where(~F.col("batch_key").isin(unfinished)) if unfinished else table
+
+
 def read_records(spark: SparkSession, target: str) -> DataFrame:
-    """The landed table with its stored columns; empty when nothing has landed."""
+    """The landed table with its stored columns; empty when nothing has landed.
+
+    What an unfinished batch wrote does not count until the batch completes.
+    """
     path = f"{target}/{RECORDS}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], STORED_RECORD_SCHEMA)
-    return spark.read.schema(STORED_RECORD_SCHEMA).parquet(path)
+    return of_finished_batches(spark.read.schema(STORED_RECORD_SCHEMA).parquet(path), target)
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
@@ -94,7 +109,7 @@ def read_rejects(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target}/{REJECTS}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return of_finished_batches(spark.read.schema(QUARANTINE_SCHEMA).parquet(path), target)
 
 
 def read_own_ledger(spark: SparkSession, target: str) -> DataFrame:
@@ -133,7 +148,3 @@ def stable(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-def partition_values(df: DataFrame, col: str) -> DataFrame:
-    return df.select(F.col(col)).distinct()

@@ -10,7 +10,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["message_log", "partition_bounds", "offset_ledger", "batch_events", "job_events",
+TABLES = ["message_log", "partition_bounds", "offset_ledger", "batch_events", "job_events", "job_results",
           "app_routes", "table_catalog"]
 
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)

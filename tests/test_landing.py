@@ -113,6 +113,15 @@ def test_catch_up_rounds_are_contiguous_and_land_once(spark, sf01, scratch):
         S.read_rejects(spark, target).count()
 
 
+def test_catch_up_in_smaller_rounds_after_a_crash_lands_each_message_once(spark, sf01, scratch):
+    clean, crashed = os.path.join(scratch, "clean"), os.path.join(scratch, "crashed")
+    want = landed(L.restart_landing(spark, sf01, "lander_c", True, clean))
+    L.restart_landing(spark, sf01, "lander_c", True, crashed, stop_after=L.STOP_AFTER_DATA)
+    L.catch_up_replay(spark, sf01, "lander_c", 300, crashed)
+    assert landed(S.read_landed(spark, crashed)) == want
+    assert S.read_rejects(spark, crashed).count() == S.read_rejects(spark, clean).count()
+
+
 def test_reland_replaces_one_day_only(spark, sf001, scratch):
     target = os.path.join(scratch, "reland")
     before = landed(L.land_topic_batch(spark, sf001, "lander_a", target))

@@ -265,3 +265,23 @@ def test_key_partition_moves(spark, data):
     got = {(r.topic, r.key): (r.partition_count, list(r.partitions), r.messages)
            for r in R.key_partition_moves(spark, path).collect()}
     assert got == want
+
+
+def test_quarantine_trend(spark, data):
+    path, _, msgs = data
+    hours, rejected = Counter(), Counter()
+    for (topic, _, _), (ts, _, value) in msgs.items():
+        hour = ts.astimezone(UTC).replace(minute=0, second=0, microsecond=0)
+        hours[topic, hour] += 1
+        rejected[topic, hour] += decode(value) is None
+    rows = R.quarantine_trend(spark, path).collect()
+    assert len(rows) == len({(r.topic, r.hour, r.reason) for r in rows}) == 3 * len(hours)
+    got, per_reason = Counter(), Counter()
+    for r in rows:
+        hour = r.hour.astimezone(UTC)
+        assert r.messages == hours[r.topic, hour] and r.share == r.rejects / r.messages
+        got[r.topic, hour] += r.rejects
+        per_reason[r.topic, r.reason] += r.rejects
+    assert +got == +rejected
+    rejects = R.RC.rejected_messages(R.T.read_log(spark, path)).groupBy("topic", "reason").count().collect()
+    assert +per_reason == Counter({(r.topic, r.reason): r["count"] for r in rejects})
