@@ -1,12 +1,11 @@
 """Remove runs of lines that stood earlier in the same or another document.
 
 A line ends at a line break or after a full stop and a blank, so passages are
-also found inside long paragraphs.  Consecutive pairs of lines are hashed, and
-of each window of neighbouring pairs the smallest hash is a fingerprint.  Any
-run that is repeated over a whole window has its fingerprint in both places, so
-only fingerprints are compared.  Where one is repeated, the match is extended
-both ways: the stretches of a full window around it are looked up, and each
-that stood earlier is removed.
+also found inside long paragraphs.  A run counts by its length in characters,
+whether it is one long line or many short ones.  For each line the shortest
+long enough runs that begin and that end with it are hashed.  Where a run of
+any length is repeated, so are all the shortest runs inside it, and together
+they cover it; so only their hashes are compared.
 """
 
 from __future__ import annotations
@@ -17,80 +16,76 @@ from pyspark.sql import functions as F
 from streamland.llm.working import WorkingTables, boxed, unboxed
 from streamland.sources.tables import read_table
 
-LINE_END = r"(?<=\n)|(?<=\. )"
-MARK = "\x01"  # put at line ends to cut there, which is faster than LINE_END; not in texts that hold it
-PAIR = 2  # lines hashed together
-WINDOW = 2  # neighbouring pairs of which one is a fingerprint
-RUN = PAIR + WINDOW - 1  # repeated lines in a row that are certain to be found
-RUN_CHARS = 60
+LINE_END = r"(?:\. |\n)(?:\s*\n)?"  # with the blank lines that follow
+LINE = rf"(?s).*?(?:{LINE_END}|\z)"
+MARK = "\x01"  # put at line ends to cut there, which is faster than LINE; not in texts that hold it
+SPACE = " \t\n\x0b\f\r"
+RUN_CHARS = 60  # of a repeated run, without white space around its lines
 
 
 def lines_of(text: Column) -> Column:
     """The text cut after each line's end; put together again they are the text."""
-    marked = F.replace(F.replace(text, F.lit("\n"), F.lit("\n" + MARK)), F.lit(". "), F.lit(". " + MARK))
-    return F.when(text.contains(MARK), F.split(text, LINE_END, -1)).otherwise(F.split(marked, MARK, -1))
+    return F.when(text.contains(MARK), F.regexp_extract_all(text, F.lit(LINE), F.lit(0))).otherwise(
+        F.split(F.regexp_replace(text, LINE_END, "$0" + MARK), MARK, -1))
 
 
-def window_fingerprints(pairs: str) -> Column:
-    """Places of the smallest pair hash of every window (the first, if several)."""
-    windows = F.transform(F.sequence(F.lit(1), F.size(pairs) - WINDOW + 1), lambda i: F.slice(pairs, i, WINDOW))
-    smallest = F.array_distinct(F.transform(windows, lambda window, i: i + F.array_position(
-        window, F.array_min(window)).cast("int") - 1))
-    return F.when(F.size(pairs) >= WINDOW, smallest)
+def shortest_run(at: Column, step: int) -> Column:
+    """The run of ``RUN_CHARS`` from the filled line at a place on, forwards or backwards; its hash is null if too short."""
+    # Filled lines have a character at least, so the run has no more lines than characters.
+    last = F.least(at + RUN_CHARS - 1, F.size("filled") - 1) if step > 0 else F.greatest(at - RUN_CHARS + 1, F.lit(0))
+    begin = F.struct(F.lit(0).alias("chars"), F.lit(step).cast("long").alias("run"), F.lit(0).alias("end"))
 
+    def add(so_far: Column, place: Column) -> Column:
+        line = F.col("filled")[place]
+        return F.when(so_far["chars"] >= RUN_CHARS, so_far).otherwise(F.struct(
+            (so_far["chars"] + line["chars"]).alias("chars"), F.xxhash64(so_far["run"], line["hash"]).alias("run"),
+            line["line"].alias("end")))
 
-def fingerprints(documents: DataFrame) -> DataFrame:
-    """``key, hash, start, near, lengths`` for each fingerprint.
+    def ends(done: Column) -> Column:
+        here = F.col("filled")[at]["line"]
+        return F.struct(F.when(done["chars"] >= RUN_CHARS, done["run"]).alias("run"),
+                        F.least(here, done["end"]).alias("start"), F.greatest(here, done["end"]).alias("end"))
 
-    ``near`` has the hashes of the lines around it, from line ``start`` on, as
-    far as runs of full length that hold it reach.
-    """
-    # Columns built step by step are computed once; inside a lambda they would be computed for each element.
-    lines = documents.select("key", lines_of(F.col("text")).alias("lines"))
-    hashed = lines.select("key", F.transform("lines", lambda line: F.xxhash64(F.trim(F.rtrim(line, F.lit("\n")))))
-                          .alias("hashes"), F.transform("lines", F.length).alias("lengths"))
-    pairs = F.when(F.size("hashes") >= PAIR, F.transform(F.sequence(F.lit(1), F.size("hashes") - PAIR + 1),
-                                                         lambda i: F.xxhash64(F.slice("hashes", i, PAIR))))
-    reach = RUN + WINDOW - 1
+    return F.aggregate(F.sequence(at, last, F.lit(step)), begin, add, ends)
 
-    def print_at(at: Column) -> Column:
-        start = F.greatest(at - WINDOW + 1, F.lit(0))
-        return F.struct(F.col("pairs")[at].alias("hash"), start.alias("start"),
-                        F.slice("hashes", start + 1, reach).alias("near"),
-                        F.slice("lengths", start + 1, reach).alias("lengths"))
 
-    found = F.transform(window_fingerprints("pairs"), print_at)
-    return hashed.withColumn("pairs", pairs).select("key", F.explode(found).alias("found")).select("key", "found.*")
+def shortest_runs(documents: DataFrame) -> DataFrame:
+    """``key, run, start, end``: the hash and the first and last line of every shortest run."""
+    # Columns built step by step are computed once; inside a lambda they would be computed for each element.
+    lines = documents.select("key", F.transform(lines_of(F.col("text")), lambda line: F.trim(line, F.lit(SPACE))).alias("lines"))
+    filled = F.filter(F.transform("lines", lambda line, i: F.struct(
+        F.length(line).alias("chars"), F.xxhash64(line).alias("hash"), i.alias("line"))), lambda line: line["chars"] > 0)
+    alone = F.transform(F.filter("filled", lambda line: line["chars"] >= RUN_CHARS), lambda line: F.struct(
+        line["hash"].alias("run"), line["line"].alias("start"), line["line"].alias("end")))
+    short = F.filter(F.transform("filled", lambda line, i: F.when(line["chars"] < RUN_CHARS, i)), F.isnotnull)
+    runs = F.concat("alone", F.transform("short", lambda at: shortest_run(at, 1)),
+                    F.transform("short", lambda at: shortest_run(at, -1)))
+    return (lines.select("key", filled.alias("filled")).select("key", "filled", alone.alias("alone"), short.alias("short"))
+            .select("key", F.explode(runs).alias("found")).select("key", "found.*").where("run IS NOT NULL"))
 
 
 def repeated_runs(documents: DataFrame, work: WorkingTables) -> DataFrame:
-    """``key, start`` of every run of lines in ``documents(key, text)`` that stood earlier."""
-    prints = work.save(fingerprints(documents))
-    # Saved on their own, the counted tables leave the joins free to split a frequent passage over tasks.
-    repeated = work.save(prints.groupBy("hash").count().where("count > 1").select("hash"))
-    runs = F.transform(F.sequence(F.lit(1), F.size("near") - RUN + 1), lambda i: F.struct(
-        (F.col("start") + i - 1).alias("start"), F.xxhash64(F.slice("near", i, RUN)).alias("run"),
-        F.aggregate(F.slice("lengths", i, RUN), F.lit(0), lambda total, length: total + length).alias("chars")))
-    runs = work.save(prints.join(repeated, "hash").select("key", F.explode(runs).alias("found"))
-                     .select("key", "found.*").where(F.col("chars") >= RUN_CHARS).drop("chars").distinct())
+    """``key, start, end`` of every shortest run of lines in ``documents(key, text)`` that stood earlier."""
+    runs = work.save(shortest_runs(documents))
+    # Saved on their own, the first places leave the join free to split a frequent line over tasks.
     first = work.save(runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"),
                                               F.count("*").alias("times"))
                       .where("times > 1").select("run", "first"))
-    return runs.join(first, "run").where(F.struct("key", "start") > F.col("first")).select("key", "start")
+    return runs.join(first, "run").where(F.struct("key", "start") > F.col("first")).select("key", "start", "end")
 
 
 def drop_repeated_lines(documents: DataFrame, work: WorkingTables) -> DataFrame:
     """``documents(doc_id, text, ...)`` without the lines of repeated runs, and ``removed_lines``.
 
-    A run is at least three lines and 60 characters long.  The first of equal
-    runs stays, by ``doc_id`` and then by place; so every removed line is still
+    A run is at least 60 characters long.  The first of equal runs stays, by ``doc_id`` and then by place; so every removed line is still
     found somewhere, and a full copy of an earlier document ends up empty or
-    nearly so.  White space around lines does not count.  Null texts stay null.
+    nearly so.  White space around lines does not count,
+    and blank lines go with the line before them.  Null texts stay null.
     ``doc_id`` must not be null or repeated.
     """
     texts = documents.select(F.col("doc_id").alias("key"), "text")
     removed = (repeated_runs(texts, work)
-               .select("key", F.explode(F.sequence("start", F.col("start") + RUN - 1)).alias("line"))
+               .select("key", F.explode(F.sequence("start", "end")).alias("line"))
                .groupBy("key").agg(F.collect_set("line").alias("removed")))
     rows = (boxed(documents, key="doc_id").join(removed, "key", "left")
             .withColumn("lines", F.when(F.col("removed").isNotNull(), lines_of(F.col("row")["text"]))))

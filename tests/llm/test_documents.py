@@ -73,29 +73,44 @@ def test_close_fingerprints_connect_every_pair(spark, work, spread):
     assert all(label[a] == label[b] for a in cloud for b in cloud if (a ^ b).bit_count() <= 2)
 
 
+def without_repeated_runs(texts):
+    """Every run of 60 characters that stood earlier goes, tried for all pairs of first and last lines."""
+    seen, out = set(), []
+    for text in texts:
+        lines = re.findall(r"(?s).*?(?:(?:\. |\n)(?:\s*\n)?|\Z)", text or "")
+        filled, gone = [(i, y) for i, x in enumerate(lines) if (y := x.strip())], set()
+        for a in range(len(filled)):
+            for b in range(a, len(filled)):
+                run = tuple(x for _, x in filled[a:b + 1])
+                if sum(map(len, run)) >= 60:
+                    gone |= set(range(filled[a][0], filled[b][0] + 1)) if run in seen else set()
+                    seen.add(run)
+        out.append(None if text is None else "".join(x for i, x in enumerate(lines) if i not in gone))
+    return out
+
+
 def test_repeated_runs_go_and_first_ones_stay(documents, work):
     passage = "Herons wait here for fish all day. The mill is old and grey by now. Three boats went past it. "
     texts = [None, "", "A start. " + passage + "Then more.", "Quite another text.\n" + passage + "An end.",
              "x\x01y. " + passage, "\n\n\n\n", (passage * 3)]
 
-    def cut(texts):
-        seen, out = set(), []
-        for text in texts:
-            lines = re.split(r"(?<=\n)|(?<=\. )", text or "")
-            gone = set()
-            for i in range(len(lines) - 2):
-                run = tuple(x.rstrip("\n").strip(" ") for x in lines[i:i + 3])
-                if sum(map(len, lines[i:i + 3])) >= 60:
-                    gone |= {i, i + 1, i + 2} if run in seen else set()
-                    seen.add(run)
-            out.append(None if text is None else "".join(x for i, x in enumerate(lines) if i not in gone))
-        return out
-
     got = repeated_lines.drop_repeated_lines(documents(texts), work).orderBy("doc_id").collect()
-    assert [r.text for r in got] == cut(texts)
+    assert [r.text for r in got] == without_repeated_runs(texts)
     assert got[3].text == "Quite another text.\nAn end." and got[3].part == 3
 
 
+def test_runs_count_by_characters_whatever_their_lines(documents, work):
+    line = "One line that is long enough to count on its own, without a stop!!"
+    verse = "\n".join(f"word {i}" for i in range(40)) + "\n"
+    draw = random.Random(7)
+    mixed = ["".join(draw.choice(["a\n", "bc\n", "\n", "def. ", line + "\n", "x" * 25 + "\n"]) for _ in range(30))
+             for _ in range(12)]
+    texts = [line, line, "Before.\n" + line + "\nAfter.", verse, "Top\n" + verse + "end", *mixed]
+    got = [r.text for r in repeated_lines.drop_repeated_lines(documents(texts), work).orderBy("doc_id").collect()]
+    assert got == without_repeated_runs(texts)
+    assert got[:5] == [line, "", "Before.\nAfter.", verse, "Top\nend"]
+
+
 def test_scores_match_counts_of_other_documents(documents, monkeypatch):
     monkeypatch.setattr(corpus_scores, "CHUNK_BYTES", 2000)
     got = {r.doc_id: r for r in corpus_scores.backoff_scores(documents(TEXTS)).collect()}
