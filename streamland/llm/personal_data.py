@@ -94,17 +94,18 @@ def scan(documents: DataFrame) -> DataFrame:
         "seen", lambda span: span.withField("context", context_of(F.col("text"), span["start"]))).alias("seen"))
 
 
-def contextual_spans(scanned: DataFrame, work: WorkingTables, rounds: int = 3, confidence: float = 0.9,
+def contextual_spans(scanned: DataFrame, work: WorkingTables, confidence: float = 0.9,
                      support: int = 5) -> DataFrame:
     """``key`` and ``span`` of identifiers that trusted patterns introduce.
 
     A pattern is trusted if at least ``support`` different known values follow
-    it and make up ``confidence`` of all different values that do.
+    it and make up ``confidence`` of all different values that do.  Rounds go on
+    until one learns nothing.
     """
     seen = work.save(scanned.select("key", F.explode("seen").alias("span"))
                      .select("key", "span.*").where("trim(context) <> ''"))
     graph = work.save(seen.groupBy("context", "value").agg(F.max(F.col("kind") != FOUND_KIND).alias("known")))
-    for _ in range(rounds):
+    while True:
         trusted = (graph.groupBy("context").agg(F.sum(F.col("known").cast("long")).alias("good"),
                                                 F.count("*").alias("all"))
                    .where((F.col("good") >= support) & (F.col("good") >= confidence * F.col("all"))
@@ -113,8 +114,9 @@ def contextual_spans(scanned: DataFrame, work: WorkingTables, rounds: int = 3, c
                             .select("value", F.lit(True).alias("learned")).distinct())
         if learned.isEmpty():
             break
-        graph = work.save(graph.join(learned, "value", "left")
-                          .select("context", "value", F.coalesce("learned", "known").alias("known")))
+        earlier, graph = graph, work.save(graph.join(learned, "value", "left").select(
+            "context", "value", F.coalesce("learned", "known").alias("known")))
+        work.drop(earlier)  # so that many rounds take no more disk than one
     found = graph.where("known").select("value").distinct()
     return (seen.where(F.col("kind") == FOUND_KIND).join(found, "value", "left_semi")
             .select("key", F.struct("kind", "start", "end", "value").alias("span")))

@@ -136,6 +136,20 @@ def test_personal_data_by_format_and_by_context(documents, work):
     assert clean == [*(f"please note my badge no <{kind}> thanks" for kind in kinds), "order 778899 of <ID>", *texts[11:]]
 
 
+def test_personal_data_is_learned_along_a_long_chain_of_contexts(documents, work):
+    """Each context has nine values that the one before it gave away, and one more; all are made up for the test."""
+    badge = lambda step, i: f"ZX-{step}00{i}-B"
+    texts = [f"see first note {x}" for i in range(81) for x in [f"user{i}@example.org"]]
+    texts += [f"see first note {badge(0, i)}" for i in range(9)]
+    for step in range(1, 6):
+        texts += [f"see chain{step} note {badge(step - 1, i)}" for i in range(9)]
+        texts += [f"see chain{step} note {badge(step, 0)}"]
+        texts += [f"see more{step} note user{i}@example.org" for i in range(81)]
+        texts += [f"see more{step} note {badge(step, i)}" for i in range(1, 9)]
+    clean = [r.text for r in personal_data.redact(documents(texts), work).collect()]
+    assert not [text for text in clean if "ZX-" in text]
+
+
 def test_tokens_equal_the_tokenizers_own(documents):
     draw = random.Random(5)
     texts = ["".join(draw.choice(PIECES) for _ in range(draw.randint(0, 30))) for _ in range(800)] + [x or "" for x in TEXTS]
