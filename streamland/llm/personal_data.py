@@ -102,9 +102,10 @@ def contextual_spans(scanned: DataFrame, work: WorkingTables, confidence: float
     it and make up ``confidence`` of all different values that do.  Rounds go on
     until one learns nothing.
     """
-    seen = work.save(scanned.select("key", F.explode("seen").alias("span"))
-                     .select("key", "span.*").where("trim(context) <> ''"))
-    graph = work.save(seen.groupBy("context", "value").agg(F.max(F.col("kind") != FOUND_KIND).alias("known")))
+    seen = work.save(scanned.select("key", F.explode("seen").alias("span")).select("key", "span.*"))
+    # What starts a document has no context to learn from, but may be known from elsewhere.
+    graph = work.save(seen.where("trim(context) <> ''").groupBy("context", "value")
+                      .agg(F.max(F.col("kind") != FOUND_KIND).alias("known")))
     while True:
         trusted = (graph.groupBy("context").agg(F.sum(F.col("known").cast("long")).alias("good"),
                                                 F.count("*").alias("all"))

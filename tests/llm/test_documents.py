@@ -130,10 +130,11 @@ def test_personal_data_by_format_and_by_context(documents, work):
     known = ["a@b.cd", "+1 555 123 4567", "10.0.0.1", "e.f@g.hi", "4111 1111 1111 1111", "q@r.st", "t@u.vw",
              "v@w.xy", "10.0.0.2"]  # nine of ten are known, which is the confidence asked for
     texts = [*(f"please note my badge no {x} thanks" for x in [*known, "ZX-99812-B"]), "order 778899 of ZX-99812-B",
-             None, "", "256.1.1.1 and 4111111111111112", "9" * 50000]
+             "ZX-99812-B starts this", None, "", "256.1.1.1 and 4111111111111112", "9" * 50000]
     clean = [r.text for r in personal_data.redact(documents(texts), work).orderBy("doc_id").collect()]
     kinds = ["EMAIL", "PHONE", "IP", "EMAIL", "CARD", "EMAIL", "EMAIL", "EMAIL", "IP", "ID"]
-    assert clean == [*(f"please note my badge no <{kind}> thanks" for kind in kinds), "order 778899 of <ID>", *texts[11:]]
+    assert clean == [*(f"please note my badge no <{kind}> thanks" for kind in kinds), "order 778899 of <ID>",
+                     "<ID> starts this", *texts[12:]]
 
 
 def test_personal_data_is_learned_along_a_long_chain_of_contexts(documents, work):
