@@ -102,8 +102,10 @@ def close_fingerprints(fingerprints: DataFrame, work: WorkingTables, max_bits: i
     crowded = shared.where(F.col("count") > SMALL_KEY).select("fingerprint").distinct()
     meeting = (crowded.withColumn("flip", F.explode(flips))
                .groupBy(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("word"))
-               .agg(F.collect_set("fingerprint").alias("met")).where(F.size("met") > 1)
-               .select(F.array_min("met").alias("a"), F.explode("met").alias("b")))
+               .agg(F.collect_set("fingerprint").alias("met")).where(F.size("met") > 1))
+    # One bit apart are only those that meet at a fingerprint and that fingerprint itself.
+    centre = F.array_min("met") if max_bits == 2 else F.when(F.array_contains("met", F.col("word")), F.col("word"))
+    meeting = meeting.select(centre.alias("a"), F.explode("met").alias("b"))
     linked = apart <= max_bits
     return pairs.unionByName(meeting.where((F.col("a") < F.col("b")) & linked))
 

@@ -73,6 +73,14 @@ def test_close_fingerprints_connect_every_pair(spark, work, spread):
     assert all(label[a] == label[b] for a in cloud for b in cloud if (a ^ b).bit_count() <= 2)
 
 
+def test_crowded_fingerprints_one_bit_apart_connect(spark, work):
+    cloud = random.Random(2).sample(range(256), 90)
+    table = spark.createDataFrame([(x,) for x in cloud], "fingerprint long")
+    links = simhash.close_fingerprints(table, work, max_bits=1).collect()
+    assert {tuple(sorted(link)) for link in links} == {
+        (a, b) for a in cloud for b in cloud if a < b and (a ^ b).bit_count() == 1}
+
+
 def without_repeated_runs(texts):
     """Every run of 60 characters that stood earlier goes, tried for all pairs of first and last lines."""
     seen, out = set(), []
