@@ -33,6 +33,10 @@ class WorkingTables:
                 path = jvm.org.apache.hadoop.fs.Path(folder)
                 path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    def release_shuffles(self) -> None:
+        """Free the disk that shuffles of finished steps take, which Spark does once their plans are collected."""
+        self.spark.sparkContext._jvm.System.gc()
+
 
 def running_offsets(totals: DataFrame, order: list[str], measures: dict[str, str],
                     within: list[str] | None = None) -> DataFrame:

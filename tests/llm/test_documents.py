@@ -119,6 +119,26 @@ def test_runs_count_by_characters_whatever_their_lines(documents, work):
     assert got[:5] == [line, "", "Before.\nAfter.", verse, "Top\nend"]
 
 
+def test_passages_go_wherever_they_begin_and_end(documents, work):
+    draw = random.Random(11)
+    one_line = lambda count: [f"w{draw.randrange(10 ** 6)}" for _ in range(count)]
+    shared, signs = one_line(300), "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(90))
+    split = [shared, one_line(9) + shared[20:70] + one_line(5), one_line(9) + shared[20:69] + one_line(5),
+             one_line(3) + shared[100:180] + one_line(60) + shared[5:90], ["ha"] * 200, one_line(70) * 2]
+    seen, want = set(), []
+    for words in split:
+        gone = set()
+        for i in range(len(words) - 49):
+            passage = tuple(words[i:i + 50])
+            gone |= set(range(i, i + 50)) if passage in seen else set()
+            seen.add(passage)
+        want.append([word for i, word in enumerate(words) if i not in gone])
+    texts = [*map(" ".join, split), "A" + signs + "B", "C" + signs[10:80] + "D"]
+    got = [r.text for r in repeated_lines.drop_repeated_lines(documents(texts), work).orderBy("doc_id").collect()]
+    assert [text.split() for text in got[:-2]] == want and got[-2:] == [texts[-2], "CD"]
+    assert [len(words) for words in want[:4]] == [300, 14, 63, 63]
+
+
 def test_scores_match_counts_of_other_documents(documents, monkeypatch):
     monkeypatch.setattr(corpus_scores, "CHUNK_BYTES", 2000)
     got = {r.doc_id: r for r in corpus_scores.backoff_scores(documents(TEXTS)).collect()}
