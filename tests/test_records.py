@@ -1,10 +1,12 @@
 import datetime as dt
+import os
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from brute import decode, parse, text_of
+from data_folders import data_root
 from streamland.operators import records as R
 from streamland.sources.tables import read_log
 
@@ -73,8 +75,6 @@ def test_reject_reasons(spark):
 
 @pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "odd"])
 def test_decode_matches_brute_force(spark, which):
-    import os
-    from conftest import data_root
     path = os.path.join(data_root(), which)
     raw = duckdb.sql(f"select topic, partition, \"offset\", value from '{path}/message_log.parquet'").fetchall()
     want = {}

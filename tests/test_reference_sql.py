@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from conftest import data_root
+from data_folders import data_root
+from reference_sql import REFERENCE_SQL, STORED_TABLE_SQL
 from sqlcheck import diff, duck, rows_of_spark, rows_of_sql
 from streamland.plans import reports as R
 from streamland.plans import tables as TB
-from streamland.reference_sql import REFERENCE_SQL, STORED_TABLE_SQL
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from brute import decode, parse, text_of
-from conftest import data_root
+from data_folders import data_root
 from streamland.plans import reports as R
 from streamland.plans import tables as TB
 
