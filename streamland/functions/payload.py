@@ -1,15 +1,18 @@
-"""Decoding of message values into the typed payload record.
-
-A value is kept when its UTF-8 text, after leading white space, starts with a
-complete JSON object; whatever follows the object is ignored.  Fields are
-matched by exact, case-sensitive name, missing fields are null, extra fields
-are ignored, and a field of the wrong type is null while the rest of the
-record is kept:
-
-* ``string`` -- the JSON string's text; a JSON number gives its text;
-* ``time``   -- an integer of epoch milliseconds, null outside 0001-9999;
-* ``int``    -- an integer that fits 32 bits;
-* ``bool``   -- JSON ``true`` or ``false``.
+"""Decoding of message values into typed records.
+
+A record type is a ``StructType`` passed as a value: the top-level fields that
+producers send and the types they land as.  A value is kept when its UTF-8
+text, after leading white space, starts with a complete JSON object; whatever
+follows the object is ignored.  Fields are matched by exact, case-sensitive
+name, missing fields are null, extra fields are ignored, and a field of the
+wrong type is null while the rest of the record is kept:
+
+* strings take a JSON string's text, or a JSON number's literal text;
+* strict strings (see :func:`text_only`) take JSON strings only, and named
+  values (see :func:`named`) only those that are one of the names;
+* timestamps take an integer of epoch milliseconds within the years 0001-9999;
+* integers take a JSON integer that fits the type; doubles any JSON number;
+* booleans take ``true`` or ``false``.
 
 Everything runs as built-in expressions (``json_object_keys`` for the
 validity test, ``from_json`` for the fields), so decoding stays on the JVM and
@@ -20,31 +23,40 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType, TimestampType)
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, IntegerType, LongType, MapType,
+                               StringType, StructField, StructType, TimestampType)
 
 from streamland.functions.columns import col_, day_key, epoch_ms_to_timestamp, utf8_text
 
-# The declared record type: field names exactly as producers send them.
-RECORD_FIELDS = ["string", "time", "int", "bool"]
 
-# How the fields arrive on the wire; time is epoch milliseconds.
-WIRE_SCHEMA = StructType([
+def text_only(field: str) -> StructField:
+    """A text field that takes JSON strings but no numbers."""
+    return StructField(field, StringType(), metadata={"numbers": False})
+
+
+def named(field: str, *names: str) -> StructField:
+    """A text field that only takes one of the names."""
+    return StructField(field, StringType(), metadata={"numbers": False, "names": list(names)})
+
+
+# The readings and controls that the landing apps take in.
+RECORD = StructType([
     StructField("string", StringType()),
-    StructField("time", LongType()),
+    StructField("time", TimestampType()),
     StructField("int", IntegerType()),
     StructField("bool", BooleanType()),
 ])
+RECORD_FIELDS = RECORD.names
 
-# The landed record, with its partition key.
-LANDED_SCHEMA = StructType([
-    StructField("string", StringType()),
+# What devices report about themselves.
+DEVICE_STATUS = StructType([
+    StructField("device", StringType()),
     StructField("time", TimestampType()),
-    StructField("int", IntegerType()),
-    StructField("bool", BooleanType()),
-    StructField("date", StringType()),
+    named("state", "ONLINE", "SLEEPING", "OFFLINE", "FAULT"),
+    StructField("battery", IntegerType()),
+    StructField("volts", DoubleType()),
+    StructField("charging", BooleanType()),
 ])
-LANDED_COLUMNS = [f.name for f in LANDED_SCHEMA.fields]
 
 # JSON parsing options: strict quoting, no NaN/Infinity literals.
 JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
@@ -59,52 +71,37 @@ JSON_SCALAR = (r'^[ \t\n\r]*('
 # White space a JSON text may carry around its value.
 JSON_BLANK = r'^[ \t\n\r]*$'
 
+# What the quick functions (json_object_keys, json_array_length) take in a JSON text although it is not allowed
+# there: single quotes, and control characters inside strings.
+NEEDS_STRICT_PARSE = r"['\x00-\x1f]"
 
-def is_json_object(text: str | Column) -> Column:
-    """True when the text starts (after white space) with a complete JSON object."""
-    t = col_(text)
-    # The key listing also takes single quotes, so texts that have some are parsed strictly.
-    strict = ~t.contains("'") | F.from_json(t, "map<string,string>", JSON_OPTIONS).isNotNull()
-    return F.coalesce(F.json_object_keys(t).isNotNull() & strict, F.lit(False))
-
-
-def parse_wire(text: str | Column) -> Column:
-    """The wire struct (string, time as epoch ms, int, bool) of a JSON object text."""
-    t = col_(text)
-    wire = F.from_json(t, WIRE_SCHEMA, JSON_OPTIONS)
-    return wire.withField("string", exact_string(t, wire["string"]))
+# Skips strings and punctuation up to the next number, true or false outside of strings.
+NEXT_LITERAL = (r'(\G(?:[^"0-9a-z-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|null)*+)'
+                r'(-?[0-9][0-9.eE+-]*+|true|false)')
+LITERAL_MARK = "\x01"
 
 
-def exact_string(text: Column, parsed: Column) -> Column:
-    """The ``string`` field as its contract has it, from what the parser made of it.
+def of_fields(record: StructType, *names: str) -> StructType:
+    """The record type with only some of its fields, for jobs that need no others."""
+    return StructType([record[name] for name in names])
 
-    The parser also turns booleans, objects and arrays into text, and rewrites
-    numbers.  Only values that look like one of these are parsed again by type.
-    """
-    as_type = lambda kind: F.from_json(text, f"string {kind}", JSON_OPTIONS)["string"]
-    literal = F.regexp_extract(text, r'"string"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return (F.when(parsed.isin("true", "false") & as_type("boolean").isNotNull(), F.lit(None))
-            .when(parsed.startswith("{") & as_type("map<string,string>").isNotNull(), F.lit(None))
-            .when(parsed.startswith("[") & as_type("array<string>").isNotNull(), F.lit(None))
-            .when(parsed.rlike(r"^-?[0-9]+[.eE]") & (literal.try_cast("double") == as_type("double")), literal)
-            .otherwise(parsed))
 
+def event_day(record: StructType) -> Column:
+    """The UTC day 'yyyyMMdd' of the record's first timestamp field; null if it has none."""
+    times = [f.name for f in record.fields if isinstance(f.dataType, TimestampType)]
+    return day_key(F.col(f"`{times[0]}`")) if times else F.lit(None).cast("string")
 
-def typed_fields(wire: str | Column) -> list[Column]:
-    """The four record columns from a parsed wire struct; time becomes a TIMESTAMP."""
-    w = col_(wire)
-    return [w["string"].alias("string"), epoch_ms_to_timestamp(w["time"]).alias("time"),
-            w["int"].alias("int"), w["bool"].alias("bool")]
 
+def _valid(text: Column, quick: Column, as_type: str) -> Column:
+    """Whether ``quick`` took the text, and a strict parse too where the two could differ."""
+    strict = ~text.rlike(NEEDS_STRICT_PARSE) | F.from_json(text, as_type, JSON_OPTIONS).isNotNull()
+    return F.coalesce(quick.isNotNull() & strict, F.lit(False))
 
-def decode_fields(text: str | Column) -> Column:
-    """Struct of the four typed record fields from a JSON object text.
 
-    Convenient inside a larger expression; in a projection prefer
-    ``parse_wire`` in one ``select`` and ``typed_fields`` in the next, which
-    parses each text once.
-    """
-    return F.struct(*typed_fields(parse_wire(text)))
+def is_json_object(text: str | Column) -> Column:
+    """True when the text starts (after white space) with a complete JSON object."""
+    t = col_(text)
+    return _valid(t, F.json_object_keys(t), "map<string,string>")
 
 
 def reject_reason(text: str | Column) -> Column:
@@ -116,28 +113,60 @@ def reject_reason(text: str | Column) -> Column:
     t = col_(text)
     return (F.when(t.isNull() | t.rlike(JSON_BLANK), F.lit("empty"))
             .when(is_json_object(t), F.lit(None).cast("string"))
-            .when(F.json_array_length(t).isNotNull() | t.rlike(JSON_SCALAR), F.lit("not_object"))
+            .when(_valid(t, F.json_array_length(t), "array<string>") | t.rlike(JSON_SCALAR), F.lit("not_object"))
             .otherwise(F.lit("malformed")))
 
 
-def with_message_text(log: DataFrame) -> DataFrame:
-    """Adds ``message``: the value bytes as UTF-8 text."""
-    return log.withColumn("message", utf8_text("value"))
+def _wire_type(landed: DataType) -> DataType:
+    return LongType() if isinstance(landed, TimestampType) else landed
 
 
-def decode_messages(messages: DataFrame, text_col: str = "message",
-                    keep: list[str] | None = None) -> DataFrame:
-    """Kept messages as typed records: ``keep`` columns, then the four fields.
+def parse_wire(text: str | Column, record: StructType = RECORD) -> Column:
+    """The parser's first reading of a JSON object text: a struct with timestamps as epoch milliseconds."""
+    wire = StructType([StructField(f.name, _wire_type(f.dataType)) for f in record.fields])
+    return F.from_json(col_(text), wire, JSON_OPTIONS)
 
-    Rows whose text is not a JSON object are dropped here; ``reject_reason``
-    gives the complement.
-    """
-    keep = keep or []
-    return (messages.where(is_json_object(text_col))
-            .select(*keep, parse_wire(text_col).alias("_wire"))
-            .select(*keep, *typed_fields("_wire")))
 
+def _exact_text(text: Column, parsed: Column, field: StructField) -> Column:
+    """A text field as declared, from what the parser made of it.
 
-def with_date(records: DataFrame, time_col: str = "time") -> DataFrame:
-    """Adds the partition key ``date``: UTC 'yyyyMMdd' of the event time."""
-    return records.withColumn("date", day_key(time_col))
+    The parser turns every JSON value into text and rewrites numbers on the
+    way.  Only values that look like one of these are looked at again.
+    """
+    names, numbers = field.metadata.get("names"), field.metadata.get("numbers", True)
+    as_type = lambda kind: F.from_json(text, StructType([StructField(field.name, kind)]), JSON_OPTIONS)[field.name]
+    as_map, as_array = as_type(MapType(StringType(), StringType())), as_type(ArrayType(StringType()))
+    # With all literals turned into marked strings, the parser leaves their text alone.
+    marked = F.from_json(F.regexp_replace(text, F.lit(NEXT_LITERAL), F.lit(rf'$1"\\u{ord(LITERAL_MARK):04x}$2"')),
+                         StructType([StructField(field.name, StringType())]), JSON_OPTIONS)[field.name]
+    is_literal = marked.startswith(LITERAL_MARK) & ~parsed.startswith(LITERAL_MARK)
+    literal = F.substring(marked, 2, 2**31 - 1)
+    number = F.when(~literal.isin("true", "false"), literal)
+    other_value = r'^(?:[{\["0-9-]|true$|false$)' if not numbers else r'^(?:[{\["]|true$|false$|-?[0-9]+[.eE]|0$)'
+    exact = (F.when(~parsed.rlike(other_value), parsed)
+             .when(parsed.startswith("{"), F.when(as_map.isNull(), parsed))
+             .when(parsed.startswith("["), F.when(as_array.isNull(), parsed))
+             .when(is_literal, number if numbers else F.lit(None))
+             .otherwise(parsed))
+    return F.when(parsed.isin(names), exact) if names else exact
+
+
+def typed_fields(wire: str | Column, text: str | Column, record: StructType = RECORD) -> list[Column]:
+    """The record's columns from the parser's reading of ``text``."""
+    w, fields = col_(wire), []
+    for field in record.fields:
+        value = w[field.name]
+        if isinstance(field.dataType, TimestampType):
+            value = epoch_ms_to_timestamp(value)
+        elif isinstance(field.dataType, StringType):
+            value = _exact_text(col_(text), value, field)
+        fields.append(value.alias(field.name))
+    return fields
+
+
+def decode_values(messages: DataFrame, record: StructType, keep: list[str]) -> DataFrame:
+    """``messages`` whose ``value`` is a JSON object: the ``keep`` columns, then the record's fields."""
+    return (messages.select(*keep, utf8_text("value").alias("_text"))
+            .where(is_json_object("_text"))
+            .select(*keep, "_text", parse_wire("_text", record).alias("_wire"))
+            .select(*keep, *typed_fields("_wire", "_text", record)))

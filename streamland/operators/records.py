@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from streamland.functions.columns import (MICROS_PER_DAY, day_key, hour_start, millis_between,
                                           next_utc_midnight, utf8_text)
-from streamland.functions.payload import (RECORD_FIELDS, is_json_object, parse_wire, reject_reason,
+from streamland.functions.payload import (RECORD, RECORD_FIELDS, decode_values, parse_wire, reject_reason,
                                           typed_fields)
 from streamland.sources.tables import MESSAGE_ID, distinct_messages
 
@@ -24,15 +25,20 @@ RECORD_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
 REJECT_REASONS = ["empty", "not_object", "malformed"]
 
 
-def decode_records(log: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per distinct message whose value is kept: id, extra ``keep`` columns, fields."""
+def decode_records(log: DataFrame, keep: list[str] | None = None, record: StructType = RECORD) -> DataFrame:
+    """One row per distinct message whose value is kept: id, extra ``keep`` columns, the record's fields."""
     keep = [c for c in (keep or []) if c not in MESSAGE_ID]
-    text = utf8_text("value")
-    decoded = (log.select(*MESSAGE_ID, *keep, text.alias("_text"))
-               .where(is_json_object(F.col("_text")))
-               .select(*MESSAGE_ID, *keep, parse_wire("_text").alias("_wire"))
-               .select(*MESSAGE_ID, *keep, *typed_fields("_wire")))
-    return distinct_messages(decoded)
+    return distinct_messages(decode_values(log, record, [*MESSAGE_ID, *keep]))
+
+
+def classify_messages(messages: DataFrame, record: StructType = RECORD) -> DataFrame:
+    """Every row's message id, reject reason (null when kept), text of rejects only, and the record's fields."""
+    kept = F.col("reason").isNull()
+    return (messages.select(*MESSAGE_ID, utf8_text("value").alias("_text"))
+            .withColumn("reason", reject_reason("_text"))
+            .withColumn("_wire", F.when(kept, parse_wire("_text", record)))
+            .select(*MESSAGE_ID, "reason", F.when(~kept, F.col("_text")).alias("message"),
+                    *typed_fields("_wire", "_text", record)))
 
 
 def rejected_messages(log: DataFrame) -> DataFrame:
@@ -44,22 +50,6 @@ def rejected_messages(log: DataFrame) -> DataFrame:
             .distinct())
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
-    """Distinct messages with text, reject reason (null when kept), typed fields and day.
-
-    One pass serves both outputs of a landing batch: kept rows become
-    records, the others go to quarantine.
-    """
-    text = utf8_text("value")
-    kept = F.col("reason").isNull()
-    return (messages.select(*MESSAGE_ID, text.alias("message"))
-            .withColumn("reason", reject_reason(F.col("message")))
-            .withColumn("_wire", F.when(kept, parse_wire("message")))
-            .select(*MESSAGE_ID, "message", "reason", *typed_fields("_wire"))
-            .withColumn("date", day_key("time"))
-            .distinct())
-
-
 def summarize_rejects(rejects: DataFrame) -> DataFrame:
     """Reject counts and offset span per topic, partition and reason."""
     return (rejects.groupBy("topic", "partition", "reason")

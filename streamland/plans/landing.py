@@ -3,15 +3,13 @@
 A landing batch
 
 1. appends a *begin* row per partition to the app's offset ledger,
-2. reads the messages of its offset ranges, decodes them once, and writes
-   kept records (partitioned by event day and batch key) and rejects
-   (quarantine, with the reason), and
+2. reads the messages of its offset ranges and writes kept records (partitioned
+   by event day) and rejects (quarantine, with the reason), and
 3. appends a *completion* row per partition.
 
-A batch that is begun but not completed -- a crash between 1 and 3 -- is
-replayed on restart under the same batch key.  The replay's records
-overwrite exactly the partitions of that batch key (dynamic partition
-overwrite), so its partial output is replaced and each message lands once.
+A batch that is begun but not completed -- a crash between 1 and 3 -- never
+counts: readers leave out what it wrote.  A restart reads its messages again
+under a new batch key, so each message lands once wherever the restart begins.
 Where a batch starts comes from the ledger, reconciled with the broker's
 bounds (``operators.offsets.startup_offsets``).
 """
@@ -21,23 +19,27 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from streamland.functions.payload import DEVICE_STATUS, RECORD, event_day
 from streamland.operators import offsets as OF
 from streamland.operators.broadcast import join_small
-from streamland.operators.records import classify_messages
+from streamland.operators.records import decode_records, rejected_messages
 from streamland.operators.routes import route_validation
 from streamland.session import run_folder
+from streamland.sinks import days
 from streamland.sinks import tables as S
+from streamland.sinks.files import path_exists, remove_own
 from streamland.sources import tables as T
 
 # Route problems that stop a job before it writes anything.  An app with no
 # topics is not an error: it simply has nothing to land.
 FATAL_FOR_BATCH = {"unknown_record_type"}
 FATAL_FOR_STREAM = FATAL_FOR_BATCH | {"bad_interval_unit", "bad_interval"}
+# Only where the route's own folder is written to.
+FATAL_FOR_FOLDER = {"bad_target"}
 
 # What a landing does with messages that cannot become records.
 ON_ERROR_QUARANTINE = "quarantine"
@@ -67,6 +69,13 @@ def load_route(spark: SparkSession, data_dir: str, app: str, fatal: set[str] = F
     return rows[0]
 
 
+def route_and_folder(spark: SparkSession, data_dir: str, app: str, target: str | None,
+                     fatal: set[str] = FATAL_FOR_BATCH):
+    """The app's checked route and the folder to land under: ``target``, or else the route's own."""
+    route = load_route(spark, data_dir, app, fatal if target else fatal | FATAL_FOR_FOLDER)
+    return route, target or route.target_dir
+
+
 def app_messages(spark: SparkSession, data_dir: str, route) -> DataFrame:
     """The log rows of the route's topics (exact names); the filter reaches the scan."""
     return T.read_log(spark, data_dir).where(F.col("topic").isin(list(dict.fromkeys(route.topics))))
@@ -80,19 +89,39 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def land_batch(spark: SparkSession, messages: DataFrame, ranges: DataFrame, app: str, target: str,
-               batch_key: str, seq: int, clock=_now, stop_after: str | None = None,
-               in_range: bool = False) -> None:
-    """Land one batch: begin rows, records and rejects, completion rows.
-
-    ``ranges`` holds topic, partition, start_offset and end_offset for every
-    partition of the batch (idle ones included); it has one row per
-    partition, so it is joined by broadcast when small.  ``in_range`` says
-    the messages are already exactly the batch's, and skips that join.
+def commit_batch(records: DataFrame, rejects: DataFrame, ranges: DataFrame, app: str, target: str, batch_key: str,
+                 seq: int, record: StructType = RECORD, clock=_now, stop_after: str | None = None) -> None:
+    """Write one batch between its begin and completion rows.
+
+    ``records`` has the message id and the record's fields, ``rejects`` the
+    message id, text and reason, and ``ranges`` topic, partition, start_offset
+    and end_offset for every partition of the batch, idle ones included.
     """
+    spark, key = records.sparkSession, F.lit(batch_key).alias("batch_key")
     S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq, clock(), completed=False), target)
     if stop_after == STOP_AFTER_BEGIN:
         return
+    days.finish_replacements(spark, f"{target}/{S.RECORDS}", S.stored_schema(record))
+    S.write_records(records.select("*", key, event_day(record).alias("date")), target, record)
+    S.write_rejects(rejects.select("*", key), target)
+    if stop_after == STOP_AFTER_DATA:
+        return
+    S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq + 1, clock(), completed=True), target)
+
+
+def land_batch(spark: SparkSession, messages: DataFrame, ranges: DataFrame, app: str, target: str,
+               batch_key: str, seq: int, clock=_now, stop_after: str | None = None, in_range: bool = False,
+               record: StructType = RECORD, on_error: str = ON_ERROR_QUARANTINE) -> None:
+    """Decode the messages of a batch's ranges and land them.
+
+    ``ranges`` has one row per partition, so it is joined by broadcast when
+    small.  ``in_range`` says the messages are already exactly the batch's, and
+    skips that join.
+
+    ``on_error`` decides what happens to messages that cannot become records:
+    'quarantine' keeps them apart with their reason, 'drop' discards them and
+    'fail' stops the batch before anything is written.
+    """
     if in_range:
         scoped = messages
     else:
@@ -100,26 +129,18 @@ def land_batch(spark: SparkSession, messages: DataFrame, ranges: DataFrame, app:
             .select("topic", "partition", F.col("start_offset").alias("_s"), F.col("end_offset").alias("_e"))
         scoped = (join_small(messages, live, ["topic", "partition"])
                   .where((F.col("offset") >= F.col("_s")) & (F.col("offset") < F.col("_e"))))
-    classified = classify_messages(scoped).withColumn("batch_key", F.lit(batch_key))
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        S.write_records(classified.where(F.col("reason").isNull()), target)
-        S.write_rejects(classified.where(F.col("reason").isNotNull()), target)
-    finally:
-        classified.unpersist()
-    if stop_after == STOP_AFTER_DATA:
-        return
-    S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq + 1, clock(), completed=True), target)
+    # Rejects are found in a pass of their own, so the text of kept messages is neither shuffled nor stored.
+    rejects = rejected_messages(scoped)
+    if on_error == ON_ERROR_FAIL and not rejects.isEmpty():
+        raise LandingError(f"app {app!r}: batch {batch_key} holds messages that are not records")
+    if on_error == ON_ERROR_DROP:
+        rejects = rejects.limit(0)
+    commit_batch(decode_records(scoped, record=record), rejects, ranges, app, target, batch_key, seq, record, clock,
+                 stop_after)
 
 
-def _next_seq_and_replay_key(ledger: DataFrame, app: str) -> tuple[int, str | None]:
-    """The app's next ledger seq, and the batch key to replay if its last batch is unfinished."""
-    mine = ledger.where(F.col("app_name") == app)
-    last = mine.agg(F.max_by(F.struct("seq", "batch_key", F.col("completion_time").isNull().alias("open")),
-                             "seq").alias("r")).first()["r"]
-    if last is None:
-        return 1, None
-    return last["seq"] + 1, (last["batch_key"] if last["open"] else None)
+def _next_seq(ledger: DataFrame, app: str) -> int:
+    return (ledger.where(F.col("app_name") == app).agg(F.max("seq")).first()[0] or 0) + 1
 
 
 def resume_and_land(spark: SparkSession, messages: DataFrame, ledger: DataFrame, bounds: DataFrame,
@@ -136,56 +157,34 @@ def resume_and_land(spark: SparkSession, messages: DataFrame, ledger: DataFrame,
     ranges = plan.select("topic", "partition", "start_offset", F.col("latest").alias("end_offset"))
     if ranges.where(F.col("start_offset") < F.col("end_offset")).limit(1).count() == 0:
         return plan
-    seq, replay_key = _next_seq_and_replay_key(ledger, app)
-    batch_key = replay_key or f"{new_run_id()}-{seq}"
-    land_batch(spark, messages, ranges, app, target, batch_key, seq, clock, stop_after)
+    seq = _next_seq(ledger, app)
+    land_batch(spark, messages, ranges, app, target, f"{new_run_id()}-{seq}", seq, clock, stop_after,
+               record=S.record_type(spark, target))
     return plan
 
 
-def land_new_messages(spark: SparkSession, messages: DataFrame, resume: DataFrame, app: str, target: str,
-                      batch_key: str, seq: int, clock=_now, stop_after: str | None = None,
-                      on_error: str = ON_ERROR_QUARANTINE) -> bool:
-    """Land every message at or after each partition's resume offset, as one batch.
-
-    ``resume`` (topic, partition, resume_offset) lists partitions read before;
-    a partition it does not list is read from its first message.  The batch's
-    ranges come from the batch itself -- [resume offset or first offset,
-    last offset + 1) -- so the log is read once: decoded rows are persisted,
-    the ranges are taken from them and written as begin rows, then the rows
-    are written.  Partitions with nothing new get an empty range.  Returns
-    False, writing nothing, when no partition has anything new.
+def land_new_messages(spark: SparkSession, messages: DataFrame, app: str, target: str, record: StructType = RECORD,
+                      clock=_now, stop_after: str | None = None, on_error: str = ON_ERROR_QUARANTINE) -> bool:
+    """Land every message that the app's ledger under ``target`` does not cover yet, as one batch.
 
-    ``on_error`` decides what happens to messages that cannot become records:
-    'quarantine' keeps them apart with their reason, 'drop' discards them and
-    'fail' stops the batch before anything is written.
+    A partition resumes after its last completed batch, at the start of an
+    unfinished one, or at its first message if it was never read.  Partitions
+    with nothing new get an empty range.  The ranges come from a scan of the
+    offsets alone.  Returns False, writing nothing, when nothing is new.
     """
-    scoped = (join_small(messages, resume, ["topic", "partition"], "left")
-              .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))))
-    classified = classify_messages(scoped).withColumn("batch_key", F.lit(batch_key))
-    classified.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        seen = classified.groupBy("topic", "partition").agg(
-            F.min("offset").alias("_first"), (F.max("offset") + 1).alias("end_offset"))
-        ranges = (seen.join(resume, ["topic", "partition"], "full")
-                  .select("topic", "partition",
-                          F.coalesce("resume_offset", "_first").alias("start_offset"),
-                          F.coalesce("end_offset", "resume_offset").alias("end_offset")))
-        ranges = S.stable(ranges)
-        if ranges.where(F.col("start_offset") < F.col("end_offset")).limit(1).count() == 0:
-            return False
-        if on_error == ON_ERROR_FAIL and classified.where(F.col("reason").isNotNull()).limit(1).count():
-            raise LandingError(f"app {app!r}: batch {batch_key} holds messages that are not records")
-        S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq, clock(), completed=False), target)
-        if stop_after == STOP_AFTER_BEGIN:
-            return True
-        S.write_records(classified.where(F.col("reason").isNull()), target)
-        if on_error == ON_ERROR_QUARANTINE:
-            S.write_rejects(classified.where(F.col("reason").isNotNull()), target)
-    finally:
-        classified.unpersist()
-    if stop_after == STOP_AFTER_DATA:
-        return True
-    S.append_ledger(OF.ledger_rows(ranges, app, batch_key, seq + 1, clock(), completed=True), target)
+    ledger = S.read_own_ledger(spark, target)
+    resume = (OF.resume_offsets(ledger.where(F.col("app_name") == app))
+              .select("topic", "partition", "resume_offset"))
+    seen = messages.groupBy("topic", "partition").agg(
+        F.min("offset").alias("_first"), (F.max("offset") + 1).alias("_end"))
+    start = F.coalesce("resume_offset", "_first")
+    ranges = S.stable(seen.join(resume, ["topic", "partition"], "full").select(
+        "topic", "partition", start.alias("start_offset"), F.greatest("_end", start).alias("end_offset")))
+    if ranges.where(F.col("start_offset") < F.col("end_offset")).isEmpty():
+        return False
+    seq = _next_seq(ledger, app)
+    land_batch(spark, messages, ranges, app, target, f"{new_run_id()}-{seq}", seq, clock, stop_after,
+               record=S.record_type(spark, target, record), on_error=on_error)
     return True
 
 
@@ -193,23 +192,26 @@ def land_topic_batch(spark: SparkSession, data_dir: str, app: str = "lander_a",
                      clock=_now, stop_after: str | None = None, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
     """Land every message of one app's topics and return the landed table.
 
-    Positions come from the app's own ledger under ``target``: a partition
-    resumes after its last completed batch, or replays an unfinished one
-    under the same batch key.  A second run over the same log therefore finds
-    nothing new and adds no rows.
+    Positions come from the app's own ledger under ``target``, so a second run
+    over the same log finds nothing new and adds no rows.
     """
-    route = load_route(spark, data_dir, app)
-    target = target or route.target_dir
-    ledger = S.read_own_ledger(spark, target)
-    resume = S.stable(OF.resume_offsets(ledger.where(F.col("app_name") == app))
-                      .select("topic", "partition", "resume_offset"))
-    seq, replay_key = _next_seq_and_replay_key(ledger, app)
-    batch_key = replay_key or f"{new_run_id()}-{seq}"
-    land_new_messages(spark, app_messages(spark, data_dir, route), resume, app, target, batch_key, seq,
-                      clock, stop_after, on_error)
+    route, target = route_and_folder(spark, data_dir, app, target)
+    land_new_messages(spark, app_messages(spark, data_dir, route), app, target, RECORD, clock, stop_after, on_error)
     return S.read_landed(spark, target)
 
 
+def land_record_type(spark: SparkSession, log: DataFrame, topic: str, record: StructType, target: str,
+                     clock=_now, stop_after: str | None = None, on_error: str = ON_ERROR_QUARANTINE) -> DataFrame:
+    """Land one topic's messages as records of any declared type, and return the landed table.
+
+    ``target`` is the record type's own folder: its table, quarantine and
+    ledger lie apart from those of other types.  The record's first timestamp
+    field gives the event day.  Running it again adds only new messages.
+    """
+    land_new_messages(spark, log.where(F.col("topic") == topic), topic, target, record, clock, stop_after, on_error)
+    return S.read_landed(spark, target, record)
+
+
 def restart_landing(spark: SparkSession, data_dir: str, app: str = "lander_c", allow_loss: bool = True,
                     target: str | None = None, clock=_now, stop_after: str | None = None) -> DataFrame:
     """Resume an app from its ledger, reconciled with broker bounds, and return what landed.
@@ -217,8 +219,7 @@ def restart_landing(spark: SparkSession, data_dir: str, app: str = "lander_c", a
     The ledger is the stored one plus the rows this job appended under
     ``target``; new rows continue the app's seq.
     """
-    route = load_route(spark, data_dir, app)
-    target = target or route.target_dir
+    route, target = route_and_folder(spark, data_dir, app, target)
     ledger = T.read_ledger(spark, data_dir).unionByName(S.read_own_ledger(spark, target))
     resume_and_land(spark, app_messages(spark, data_dir, route), ledger, T.read_bounds(spark, data_dir),
                     T.read_routes(spark, data_dir), app, target, allow_loss, clock, stop_after)
@@ -248,8 +249,7 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     under keys of their own.  Returns one row per partition and round
     with the distinct messages the round covers.
     """
-    route = load_route(spark, data_dir, app)
-    target = target or route.target_dir
+    route, target = route_and_folder(spark, data_dir, app, target)
     ledger = T.read_ledger(spark, data_dir).unionByName(S.read_own_ledger(spark, target))
     routes = T.read_routes(spark, data_dir).where(F.col("app_name") == app)
     plan = OF.startup_offsets(ledger, T.read_bounds(spark, data_dir), routes)
@@ -270,12 +270,13 @@ def catch_up_replay(spark: SparkSession, data_dir: str, app: str = "lander_c", s
     counted = S.stable(rounds.join(found, ["topic", "partition", "round"], "left")
                        .withColumn("messages", F.coalesce("messages", F.lit(0)).cast("long")))
     last_round = rounds.agg(F.max("round")).first()[0] or 0
-    seq, _ = _next_seq_and_replay_key(ledger, app)
+    seq = _next_seq(ledger, app)
     for r in range(1, last_round + 1):
         batch = rounds.where(F.col("round") == r).select("topic", "partition", "start_offset", "end_offset")
-        land_batch(spark, stored.where(F.col("round") == r).drop("round"), batch, app, target, f"{run_id}-{r}", seq, clock,
-                   in_range=True)
+        land_batch(spark, stored.where(F.col("round") == r).drop("round"), batch, app, target, f"{run_id}-{r}", seq,
+                   clock, in_range=True)
         seq += 2
+    remove_own(spark, staging)
     return counted.select("app_name", "topic", "partition", "round", "start_offset", "end_offset", "messages")
 
 
@@ -287,27 +288,25 @@ def reland_event_day(spark: SparkSession, data_dir: str, app: str = "lander_a",
     touched.  Messages that the app has not landed yet are left to its next
     landing.  Returns the day's rows read back.
     """
-    route = load_route(spark, data_dir, app)
-    target = target or route.target_dir
-    if not S.path_exists(spark, f"{target}/{S.RECORDS}"):
+    route, target = route_and_folder(spark, data_dir, app, target)
+    if not path_exists(spark, f"{target}/{S.RECORDS}"):
         land_topic_batch(spark, data_dir, app, target)
     landed = S.stable(OF.resume_offsets(S.read_own_ledger(spark, target).where(F.col("app_name") == app))
                       .select("topic", "partition", "resume_offset"))
     reached = (join_small(app_messages(spark, data_dir, route), landed, ["topic", "partition"])
                .where(F.col("offset") < F.col("resume_offset")))
-    rows = (classify_messages(reached)
-            .where(F.col("reason").isNull() & (F.col("date") == day))
+    record = S.record_type(spark, target)
+    rows = (decode_records(reached, record=record).withColumn("date", event_day(record)).where(F.col("date") == day)
             .withColumn("batch_key", F.lit(f"reland-{new_run_id()}")))
-    S.replace_day(rows, target, day)
+    days.replace_days(rows, f"{target}/{S.RECORDS}", S.stored_schema(record), [day])
     return S.read_landed(spark, target).where(F.col("date") == day)
 
 
 def landed_day_range(spark: SparkSession, data_dir: str, start_day: str = "20260305", end_day: str = "20260307",
                      app: str = "lander_a", target: str | None = None) -> DataFrame:
     """Landed records of event days start_day..end_day (inclusive), reading only those partitions."""
-    route = load_route(spark, data_dir, app)
-    target = target or route.target_dir
-    if not S.path_exists(spark, f"{target}/{S.RECORDS}"):
+    route, target = route_and_folder(spark, data_dir, app, target)
+    if not path_exists(spark, f"{target}/{S.RECORDS}"):
         land_topic_batch(spark, data_dir, app, target)
     return S.read_landed(spark, target).where(F.col("date").between(start_day, end_day))
 
@@ -320,6 +319,12 @@ def land_topic_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_topic_batch(spark, data_dir, "lander_a", run_folder(spark, "land_topic_batch"))
 
 
+def land_record_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device status messages landed as a record type of their own."""
+    return land_record_type(spark, T.read_status_log(spark, data_dir), "device_status", DEVICE_STATUS,
+                            run_folder(spark, "land_record_type"))
+
+
 def restart_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return restart_landing(spark, data_dir, "lander_c", True, run_folder(spark, "restart_landing"))
 

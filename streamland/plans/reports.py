@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamland.functions.payload import RECORD, of_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
 from streamland.operators import log_profile as LP
@@ -92,28 +93,29 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.decode_records(T.read_log(spark, data_dir))
 
 
-def _records_with_log_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.decode_records(T.read_log(spark, data_dir), keep=["timestamp"])
+def _times(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
+    """Records with their event time alone: the other fields are never parsed."""
+    return RC.decode_records(T.read_log(spark, data_dir), keep, of_fields(RECORD, "time"))
 
 
 def daily_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.daily_record_counts(decode_records(spark, data_dir))
+    return RC.daily_record_counts(_times(spark, data_dir, []))
 
 
 def day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.day_completeness(_records_with_log_time(spark, data_dir))
+    return RC.day_completeness(_times(spark, data_dir, ["timestamp"]))
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.late_records(_records_with_log_time(spark, data_dir))
+    return RC.late_records(_times(spark, data_dir, ["timestamp"]))
 
 
 def lateness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.lateness_histogram(_records_with_log_time(spark, data_dir))
+    return RC.lateness_histogram(_times(spark, data_dir, ["timestamp"]))
 
 
 def payload_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RC.payload_value_stats(decode_records(spark, data_dir))
+    return RC.payload_value_stats(RC.decode_records(T.read_log(spark, data_dir), record=of_fields(RECORD, "time", "int", "bool")))
 
 
 def field_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.functions.columns import day_key
+from streamland.functions.columns import day_key, utf8_text
+from streamland.functions.payload import RECORD, is_json_object, of_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
 from streamland.operators import offsets as OF
@@ -30,13 +31,13 @@ def payload_project(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_undecodable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes of the distinct messages whose body can become a record; the rest are rejects."""
-    classified = RC.classify_messages(T.read_log(spark, data_dir))
-    return classified.where(F.col("reason").isNull()).select(*T.MESSAGE_ID, "message")
+    envelopes = T.read_log(spark, data_dir).select(*T.MESSAGE_ID, utf8_text("value").alias("message"))
+    return T.distinct_messages(envelopes.where(is_json_object("message")))
 
 
 def date_partition_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each decoded record's event time and its UTC day key 'yyyyMMdd' (null without a time)."""
-    records = RC.decode_records(T.read_log(spark, data_dir))
+    records = RC.decode_records(T.read_log(spark, data_dir), record=of_fields(RECORD, "time"))
     return records.select(*T.MESSAGE_ID, "time", day_key("time").alias("date"))
 
 
@@ -82,9 +83,9 @@ def checkpoint_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_ingest(spark: SparkSession, data_dir: str, app: str = "lander_c") -> DataFrame:
     """Restart after a crash between the data write and the completion row.
 
-    The first run stops after writing its data; the restart replays that
-    unfinished batch under its own key, replacing its partial output, and
-    continues.  Every message lands once.
+    The first run stops after writing its data.  What it wrote does not count;
+    the restart reads the unfinished batch's messages again and continues.
+    Every message lands once.
     """
     target = run_folder(spark, "resume_ingest")
     L.restart_landing(spark, data_dir, app, True, target, stop_after=L.STOP_AFTER_DATA)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.functions.columns import day_key
+from streamland.functions.columns import day_key, utf8_text
+from streamland.functions.payload import is_json_object
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
 from streamland.operators import records as RC
@@ -18,6 +19,7 @@ from streamland.operators.routes import route_records as _route_records
 from streamland.operators.sparse import as_sparse, merge_sparse
 from streamland.session import run_folder
 from streamland.sinks import tables as S
+from streamland.sinks.files import path_exists
 from streamland.sources import tables as T
 
 
@@ -44,7 +46,7 @@ def table_scan(spark: SparkSession, data_dir: str, logical_name: str = "checkpoi
         raise CatalogError(f"no catalog entry named {logical_name!r}")
     table, fields = entry[0]["table_name"], [f.strip() for f in entry[0]["fields"].split(",")]
     path = T.table_path(data_dir, table)
-    if not S.path_exists(spark, path):
+    if not path_exists(spark, path):
         raise CatalogError(f"catalog entry {logical_name!r} names missing table {table!r}")
     df = spark.read.parquet(path)
     missing = [f for f in fields if f not in df.columns]
@@ -115,7 +117,7 @@ def merge_into_store(spark: SparkSession, writes: DataFrame, store: str) -> None
     stamp = F.struct("event_time", "seq", "application_id")
     new = as_sparse(BM.clean_events(writes), SPARSE_KEY, SPARSE_VALUES, stamp)
     rows = new
-    if S.path_exists(spark, store):
+    if path_exists(spark, store):
         touched = new.select("app_name", day_key("batch_time").alias("batch_date")).distinct()
         old = spark.read.parquet(store).join(touched, SPARSE_PARTITIONS, "left_semi").drop("batch_date")
         rows = old.unionByName(new)
@@ -169,9 +171,8 @@ def reject_report(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
 
 def topic_counts(log: DataFrame) -> DataFrame:
     """Per topic: distinct messages and those whose value decodes to a record."""
-    classified = RC.classify_messages(log)
-    return classified.groupBy("topic").agg(F.count(F.lit(1)).alias("messages"),
-                                           F.count_if(F.col("reason").isNull()).alias("landed"))
+    messages = T.distinct_messages(log.select(*T.MESSAGE_ID, is_json_object(utf8_text("value")).alias("kept")))
+    return messages.groupBy("topic").agg(F.count("*").alias("messages"), F.count_if("kept").alias("landed"))
 
 
 def route_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Writers for the tables this library keeps.
-
-* the landed record table: Parquet partitioned by event day and batch key;
-  a batch written again (a replay after a crash) replaces its own
-  partitions through dynamic partition overwrite, so it lands once;
+"""Writers and readers for the tables this library keeps.
+
+* the landed table: Parquet partitioned by event day.  Beside the record's
+  fields each row holds its message's topic, partition and offset and the key
+  of the batch that wrote it, so the table can be compared with the log,
+  repaired and widened.  Batches only ever append to it; what a batch wrote
+  counts once the batch is completed in the ledger;
+* whole days of it are replaced through ``sinks.days``;
 * the offset ledger: append-only Parquet partitioned by app;
 * keyed state tables rewritten one partition at a time.
 
@@ -13,37 +16,37 @@ files never depend on the ones being replaced.
 
 from __future__ import annotations
 
+import json
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from streamland.functions.payload import LANDED_COLUMNS, LANDED_SCHEMA
+from streamland.functions.payload import RECORD
 from streamland.session import checkpoint_root
-from streamland.sources.tables import LEDGER_SCHEMA
+from streamland.sinks import days
+from streamland.sinks.files import path_exists
+from streamland.sources.tables import LEDGER_SCHEMA, LOG_SCHEMA, MESSAGE_ID
 
 RECORDS = "records"
 REJECTS = "rejects"
 LEDGER = "ledger"
+RECORD_TYPE = "record_type"
 
-# The landed table on disk: the record, its day and the batch that wrote it.
-STORED_RECORD_SCHEMA = StructType(LANDED_SCHEMA.fields + [StructField("batch_key", StringType())])
 QUARANTINE_SCHEMA = ("topic string, partition int, offset bigint, message string, reason string, "
                      "batch_key string")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def stored_schema(record: StructType) -> StructType:
+    """The landed table on disk: the message, the batch that wrote it, the record and its day."""
+    return StructType([LOG_SCHEMA[name] for name in MESSAGE_ID] + [StructField("batch_key", StringType())]
+                      + record.fields + [StructField("date", StringType())])
 
 
-def is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+def landed_columns(record: StructType) -> list[str]:
+    """The landed table as users see it."""
+    return [*record.names, "date"]
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -56,21 +59,38 @@ def append_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> N
     df.write.mode("append").partitionBy(*partition_cols).parquet(path)
 
 
-def write_records(records: DataFrame, target: str) -> None:
-    """Land typed records (the five landed columns plus ``batch_key``).
+def record_type(spark: SparkSession, target: str, default: StructType = RECORD) -> StructType:
+    """The record type of a landed table: as last widened, or else the one its landing job brings."""
+    path = f"{target}/{RECORD_TYPE}"
+    if not path_exists(spark, path):
+        return default
+    versions = spark.read.schema("version int, fields string").parquet(path)
+    return StructType.fromJson(json.loads(versions.agg(F.max_by("fields", "version")).first()[0]))
+
+
+def keep_record_type(spark: SparkSession, target: str, record: StructType) -> None:
+    """Record that a table's rows have these fields from now on, for readers and later landings."""
+    path = f"{target}/{RECORD_TYPE}"
+    version = spark.read.parquet(path).count() + 1 if path_exists(spark, path) else 1
+    spark.createDataFrame([(version, record.json())], "version int, fields string").coalesce(1) \
+        .write.mode("append").parquet(path)
+
+
+def write_records(records: DataFrame, target: str, record: StructType = RECORD) -> None:
+    """Land typed records with their message and batch key.
 
     A rebalance on the day key lets AQE size the write tasks: rows of a day
     gather into few files, and a day holding most of the data is split over
     several tasks instead of one.
     """
-    rows = records.select(*LANDED_COLUMNS, "batch_key").hint("rebalance", "date")
-    overwrite_partitions(rows, f"{target}/{RECORDS}", ["date", "batch_key"])
+    rows = records.select(*stored_schema(record).names).hint("rebalance", "date")
+    append_partitioned(rows, f"{target}/{RECORDS}", ["date"])
 
 
 def write_rejects(rejects: DataFrame, target: str) -> None:
     """Quarantine messages that cannot become records, with their reason."""
-    overwrite_partitions(rejects.select("topic", "partition", "offset", "message", "reason", "batch_key"),
-                         f"{target}/{REJECTS}", ["batch_key"])
+    append_partitioned(rejects.select("topic", "partition", "offset", "message", "reason", "batch_key"),
+                       f"{target}/{REJECTS}", ["batch_key"])
 
 
 def append_ledger(rows: DataFrame, target: str) -> None:
@@ -80,8 +100,7 @@ def append_ledger(rows: DataFrame, target: str) -> None:
 def of_finished_batches(table: DataFrame, target: str) -> DataFrame:
     """``table`` without the rows of batches that were begun and never completed.
 
-    Only the keys of unfinished batches reach Spark's driver, one per crash;
-    the filter prunes their partitions.
+    Only the keys of unfinished batches reach Spark's driver, one per crash.
     """
     batches = read_own_ledger(table.sparkSession, target).groupBy("batch_key").agg(
         F.count("completion_time").alias("completions"))
@@ -89,20 +108,20 @@ def of_finished_batches(table: DataFrame, target: str) -> DataFrame:
     return table.where(~F.col("batch_key").isin(unfinished)) if unfinished else table
 
 
-def read_records(spark: SparkSession, target: str) -> DataFrame:
+def read_records(spark: SparkSession, target: str, record: StructType = RECORD) -> DataFrame:
     """The landed table with its stored columns; empty when nothing has landed.
 
     What an unfinished batch wrote does not count until the batch completes.
     """
-    path = f"{target}/{RECORDS}"
+    path, schema = f"{target}/{RECORDS}", stored_schema(record_type(spark, target, record))
     if not path_exists(spark, path):
-        return spark.createDataFrame([], STORED_RECORD_SCHEMA)
-    return of_finished_batches(spark.read.schema(STORED_RECORD_SCHEMA).parquet(path), target)
+        return spark.createDataFrame([], schema)
+    return of_finished_batches(days.read_days(spark, path, schema), target)
 
 
-def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    """The landed table as users see it: string, time, int, bool, date."""
-    return read_records(spark, target).select(*LANDED_COLUMNS)
+def read_landed(spark: SparkSession, target: str, record: StructType = RECORD) -> DataFrame:
+    """The landed table as users see it: the record's fields and ``date``."""
+    return read_records(spark, target, record).select(*landed_columns(record_type(spark, target, record)))
 
 
 def read_rejects(spark: SparkSession, target: str) -> DataFrame:
@@ -120,13 +139,6 @@ def read_own_ledger(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
 
-def replace_day(records: DataFrame, target: str, day: str) -> None:
-    """Replace one event day of the landed table; every other day's files stay as they are."""
-    (records.select(*[c for c in LANDED_COLUMNS if c != "date"], "batch_key")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("batch_key").parquet(f"{target}/{RECORDS}/date={day}"))
-
-
 def replace_app_rows(state: DataFrame, path: str) -> None:
     """Replace the rows of the apps present in ``state`` in a table partitioned by app.
 

@@ -8,6 +8,7 @@ list down into it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
@@ -82,6 +83,12 @@ def read_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(spark.read.schema(LOG_SCHEMA).parquet(table_path(data_dir, "message_log")))
 
 
+def read_status_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of device status messages, with the columns and types of the topic log."""
+    log = read_table(spark, data_dir, "status_log")
+    return log.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
+
+
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(LEDGER_SCHEMA).parquet(table_path(data_dir, "offset_ledger"))
 

@@ -12,26 +12,24 @@ consumed, stops it, and returns the maintained table read back.
 
 from __future__ import annotations
 
-import datetime as dt
 import threading
-import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQueryListener
 
 from streamland.functions.columns import day_key, hour_start, utf8_text
-from streamland.functions.payload import is_json_object, parse_wire, typed_fields
+from streamland.functions.payload import RECORD, decode_values, of_fields
 from streamland.operators import batch_metrics as BM
 from streamland.operators import job_metrics as JM
 from streamland.operators.broadcast import join_small
 from streamland.operators.offsets import resume_offsets
-from streamland.plans.landing import FATAL_FOR_STREAM, land_batch, load_route
-from streamland.plans.tables import (BATCH_METRICS_SCHEMA, JOB_METRICS_SCHEMA, read_stored,
-                                     store_by_application)
+from streamland.operators.records import classify_messages
+from streamland.plans.landing import FATAL_FOR_STREAM, commit_batch, load_route
+from streamland.plans.tables import BATCH_METRICS_SCHEMA, JOB_METRICS_SCHEMA, read_stored
 from streamland.session import run_folder
 from streamland.sinks import tables as S
+from streamland.sinks.files import is_dir, path_exists
 from streamland.sources import tables as T
 
 # Trigger units a route may name, as Spark interval words.
@@ -56,7 +54,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = T.table_path(data_dir, name)
-    if S.is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
@@ -84,15 +82,15 @@ def distinct_stream_messages(log: DataFrame) -> DataFrame:
 
 def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
                       max_files_per_trigger: int | None = None, trigger: str | None = None,
-                      on_stop=None, log_stream: DataFrame | None = None) -> DataFrame:
+                      log_stream: DataFrame | None = None) -> DataFrame:
     """Land an app's topics continuously, one landing batch per micro-batch.
 
     Each micro-batch writes ledger begin rows, records and rejects, and
-    completion rows, under a batch key made of the query's id and the batch id.
-    Both are kept in the stream's checkpoint beside the table, so a replayed
-    batch overwrites its own partitions, and a stream that starts over without
-    that checkpoint overwrites nobody's.  Such a stream leaves out what the
-    table's ledger records as landed.  Ledger ranges follow each other without
+    completion rows, under a batch key made of the query's id, the batch id and
+    the run.  A batch replayed after a crash is left alone if its completion
+    stands in the ledger; otherwise what its first run wrote does not count.  A
+    stream that starts over without its checkpoint leaves out what the table's
+    ledger records as landed.  Ledger ranges follow each other without
     gaps and list idle partitions.  Records of any lateness land under their
     own day; nothing is dropped.
 
@@ -102,40 +100,49 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
     """
     query = start_landing_stream(spark, data_dir, app, target, max_files_per_trigger, trigger, log_stream)
     run_to_end(query)
-    if on_stop:
-        on_stop(query)
     return S.read_landed(spark, target)
 
 
 def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: str,
                          max_files_per_trigger: int | None = None, trigger: str | None = None,
-                         log_stream: DataFrame | None = None):
-    """Start :func:`land_topic_stream`'s query and return it running; it ends when it is stopped."""
+                         log_stream: DataFrame | None = None, checkpoint: str | None = None):
+    """Start :func:`land_topic_stream`'s query and return it running; it ends when it is stopped.
+
+    While nothing arrives it waits.  ``checkpoint`` names the folder of the
+    stream's progress, by default one beside the table.  With a new one, the
+    stream starts each partition where the table's ledger ends.
+    """
     route = load_route(spark, data_dir, app, FATAL_FOR_STREAM)
     topics = list(dict.fromkeys(route.topics))
+    record = S.record_type(spark, target)
     if log_stream is None:
         log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-        messages = distinct_stream_messages(log.where(F.col("topic").isin(topics)))
+        messages = distinct_stream_messages(classify_messages(log.where(F.col("topic").isin(topics)), record))
     else:
-        messages = log_stream.where(F.col("topic").isin(topics))
+        messages = classify_messages(log_stream.where(F.col("topic").isin(topics)), record)
 
     ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
-    checkpoint = f"{target}/_checkpoints/landing"
+    checkpoint = checkpoint or f"{target}/_checkpoints/landing"
     # Where this stream began, kept with its checkpoint: earlier messages were landed by others.
     begun = f"{checkpoint}/landed_before"
-    if not S.path_exists(spark, begun):
+    if not path_exists(spark, begun):
         resume_offsets(ledger).select("topic", "partition", "resume_offset").write.parquet(begun)
     landed_before = spark.read.parquet(begun)
 
-    # The next ledger seq and each partition's end: read once per query start,
+    # The next ledger seq, each partition's end and the batches completed: read once per query start,
     # then advanced in memory, so micro-batches never rescan the ledger.
     next_seq = (ledger.agg(F.max("seq")).first()[0] or 0) + 1
     ends = {(r.topic, r.partition): r.resume_offset for r in resume_offsets(ledger).collect()}
+    finished = {r.batch_key.rsplit("-run-", 1)[0] for r in ledger.where("completion_time IS NOT NULL").groupBy(
+        "app_name").agg(F.max_by("batch_key", "seq").alias("batch_key")).collect()}
     started, running = threading.Event(), {}
 
     def land(batch: DataFrame, batch_id: int) -> None:
         nonlocal next_seq
         started.wait()
+        key = f"stream-{running['query'].id}-{batch_id}"
+        if key in finished:  # completed just before a crash, which kept the stream from noting it
+            return
         new = (join_small(batch, landed_before, ["topic", "partition"], "left")
                .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
                .drop("resume_offset"))
@@ -150,8 +157,10 @@ def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: s
             ranges = spark.createDataFrame(
                 [(*place, begin, ends[place]) for place, begin in begins.items()],
                 "topic string, partition int, start_offset long, end_offset long")
-            key = f"stream-{running['query'].id}-{batch_id}"
-            land_batch(spark, new, ranges, app, target, key, next_seq, in_range=True)
+            rejected = F.col("reason").isNotNull()
+            commit_batch(new.where(~rejected).select(*T.MESSAGE_ID, *record.names),
+                         new.where(rejected).select(*T.MESSAGE_ID, "message", "reason"), ranges, app, target,
+                         f"{key}-run-{running['query'].runId}", next_seq, record)
             next_seq += 2
         finally:
             new.unpersist()
@@ -171,13 +180,8 @@ def window_counts_stream(log: DataFrame) -> DataFrame:
     With no watermark no record is ever too late: a late record updates its
     own (old) window.  State holds one row per topic and window.
     """
-    text = utf8_text("value")
-    records = (distinct_stream_messages(log)
-               .select("topic", text.alias("_text"))
-               .where(is_json_object(F.col("_text")))
-               .select("topic", parse_wire("_text").alias("_wire"))
-               .select("topic", *typed_fields("_wire"))
-               .where(F.col("time").isNotNull()))
+    times = decode_values(log, of_fields(RECORD, "time"), T.MESSAGE_ID).where(F.col("time").isNotNull())
+    records = distinct_stream_messages(times)
     return records.groupBy("topic", F.window("time", WINDOW).alias("w")).agg(F.count(F.lit(1)).alias("records"))
 
 
@@ -264,7 +268,7 @@ def upsert_metric_rows(spark: SparkSession, changed: DataFrame, table: str) -> N
     rows carried over.  The rows are checkpointed first, so the rewrite never
     reads the files it replaces.  The first write needs no merge.
     """
-    if S.path_exists(spark, table):
+    if path_exists(spark, table):
         changed = S.stable(changed)
         parts = changed.select(*METRIC_PARTITIONS).distinct()
         kept = (spark.read.schema(BATCH_METRICS_SCHEMA).parquet(table)
@@ -296,7 +300,7 @@ def stream_batch_metrics(spark: SparkSession, data_dir: str, target: str,
             touched = batch.select("application_id").distinct()
             stored = spark.read.schema(T.BATCH_EVENT_SCHEMA).parquet(events_path) \
                 .join(touched, "application_id", "left_semi")
-            if S.path_exists(spark, table):
+            if path_exists(spark, table):
                 changed = BM.refresh_batch_metrics(stored, batch)
             else:
                 changed = BM.build_batch_metrics(stored)
@@ -326,7 +330,7 @@ def upsert_job_rows(spark: SparkSession, changed: DataFrame, table: str) -> None
     carried over after a checkpoint.  The first write needs no merge.
     """
     changed = changed.withColumn("start_day", day_key("job_start_time"))
-    if S.path_exists(spark, table):
+    if path_exists(spark, table):
         changed = S.stable(changed)
         parts = changed.select(*JOB_METRIC_PARTITIONS).distinct()
         kept = (spark.read.schema(JOB_METRICS_SCHEMA + ", start_day string").parquet(table)
@@ -367,7 +371,7 @@ def stream_job_metrics(spark: SparkSession, data_dir: str, target: str,
                 .join(touched, "application_id", "left_semi").select(*job_cols)
             stored_batches = _read_store(spark, batches_path, T.BATCH_EVENT_SCHEMA) \
                 .join(touched, "application_id", "left_semi")
-            if S.path_exists(spark, table):
+            if path_exists(spark, table):
                 changed = JM.refresh_job_metrics(stored_jobs, stored_batches, new_jobs.select(*job_cols),
                                                  new_batches)
             else:
@@ -383,52 +387,12 @@ def stream_job_metrics(spark: SparkSession, data_dir: str, target: str,
 
 
 def _read_store(spark: SparkSession, path: str, schema) -> DataFrame:
-    if not S.path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-# ------------------------------------------------------- listener capture
-
-
-class BatchEventCapture(StreamingQueryListener):
-    """Turns each finished micro-batch of a query into lifecycle events.
-
-    Structured Streaming reports one progress per finished batch; from it come
-    SUBMITTED (with the record count), STARTED (with the scheduling delay,
-    here the trigger overhead outside the batch's own work) and COMPLETED
-    (with the processing delay, the batch's ``addBatch`` time) events.
-    """
-
-    def __init__(self, app_name: str, application_id: str, master: str):
-        self.app_name, self.application_id, self.master = app_name, application_id, master
-        self.rows: list[tuple] = []
-        self._seq = 0
-
-    def onQueryStarted(self, event):
-        pass
-
-    def onQueryIdle(self, event):
-        pass
-
-    def onQueryTerminated(self, event):
-        pass
-
-    def onQueryProgress(self, event):
-        p = event.progress
-        durations = p.durationMs or {}
-        prcsg = int(durations.get("addBatch", 0))
-        sched = max(int(durations.get("triggerExecution", 0)) - prcsg, 0)
-        batch_time = dt.datetime.fromisoformat(p.timestamp.replace("Z", "+00:00"))
-        done_time = batch_time + dt.timedelta(milliseconds=int(durations.get("triggerExecution", 0)))
-        steps = [("SUBMITTED", batch_time, int(p.numInputRows), None, None),
-                 ("STARTED", batch_time + dt.timedelta(milliseconds=sched), int(p.numInputRows), sched, None),
-                 ("COMPLETED", done_time, int(p.numInputRows), sched, prcsg)]
-        for status, at, records, s, d in steps:
-            self._seq += 1
-            self.rows.append((self.app_name, self.application_id, self.master, self._seq, at, batch_time,
-                              status, records, s, d))
-
+# ------------------------------------------------------- job events of an engine
 
 JOB_EVENT_LOG_SCHEMA = ("Event string, `Job ID` int, `Submission Time` bigint, `Completion Time` bigint, "
                         "`Stage Infos` array<struct<`Stage Name`: string>>")
@@ -466,40 +430,6 @@ def job_events_from_log_files(spark: SparkSession, path: str, application_id: st
     return starts.unionByName(ends)
 
 
-def listener_metric_capture(spark: SparkSession, data_dir: str, target: str, app: str = "lander_a",
-                            max_files_per_trigger: int | None = None, wait_seconds: float = 30.0) -> DataFrame:
-    """Run the landing stream with a progress listener and store the lifecycle events it saw.
-
-    Batch events land in ``batch_events`` with the batch-event table's
-    columns, so every batch-metric job runs on them unchanged; job events,
-    when the session keeps an event log, land in ``job_events``.  Returns the
-    stored batch events.
-    """
-    application_id = spark.sparkContext.applicationId
-    capture = BatchEventCapture(app, application_id, spark.sparkContext.master)
-    batches = {"n": 0}
-
-    def count_batches(query) -> None:
-        batches["n"] = len([p for p in query.recentProgress if p.numInputRows is not None])
-
-    spark.streams.addListener(capture)
-    try:
-        land_topic_stream(spark, data_dir, app, f"{target}/landing", max_files_per_trigger, trigger="1 second",
-                          on_stop=count_batches)
-        # Progress reaches listeners asynchronously; wait until every batch is seen.
-        deadline = time.time() + wait_seconds
-        while len(capture.rows) < 3 * batches["n"] and time.time() < deadline:
-            time.sleep(0.2)
-    finally:
-        spark.streams.removeListener(capture)
-    events = spark.createDataFrame(list(capture.rows), T.BATCH_EVENT_SCHEMA)
-    events.write.mode("append").partitionBy("application_id").parquet(f"{target}/batch_events")
-    jobs = job_events_from_event_log(spark, application_id, app)
-    if jobs is not None:
-        jobs.write.mode("append").parquet(f"{target}/job_events")
-    return spark.read.schema(T.BATCH_EVENT_SCHEMA).parquet(f"{target}/batch_events").select(*T.BATCH_EVENT_COLUMNS)
-
-
 # ---------------------------------------------------- entry points with their own folder
 
 
@@ -521,7 +451,3 @@ def stream_job_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hot_key_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_hot_key_alerts(spark, data_dir, run_folder(spark, "stream_hot_key_alerts"))
-
-
-def listener_metric_capture_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listener_metric_capture(spark, data_dir, run_folder(spark, "listener_metric_capture"))

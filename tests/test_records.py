@@ -36,6 +36,22 @@ CASES = [
     (b'{"string":[1,2]}', (None, None, None, None)),
     (b'{"string":"{not an object"}', ("{not an object", None, None, None)),
     (b'{"string":"it\'s"}', ("it's", None, None, None)),
+    (b'{"a":{"string":5},"string":12.50}', ("12.50", None, None, None)),
+    (b'{"a":{"string":12.5},"string":"x"}', ("x", None, None, None)),
+    (b'{"string":-0,"time":3}', ("-0", 3, None, None)),
+    (b'{"string":0}', ("0", None, None, None)),
+    (b'{"string":"0","int":-0}', ("0", None, 0, None)),
+    (b'{"string":1e400}', ("1e400", None, None, None)),
+    (b'{"string":-1.0E-7, "bool":false}', ("-1.0E-7", None, None, False)),
+    (b'{"string":123456789012345678901234567890.10}', ("123456789012345678901234567890.10", None, None, None)),
+    (b'{"string":"\\u000112.5"}', ("\x0112.5", None, None, None)),
+    (b'{"string":"\\"quoted\\" 12.50"}', ('"quoted" 12.50', None, None, None)),
+    (b'{"note":"say \\"1.50\\"","string":1.50}', ("1.50", None, None, None)),
+    (b'{"string":"1.50"}', ("1.50", None, None, None)),
+    (b'{"string":null,"bool":null}', (None, None, None, None)),
+    (b'{\n\t"string" : "a",\r\n "int" : 4 }', ("a", None, 4, None)),
+    (b'{"string":"a\tb"}', None),
+    (b'{"x":"a\nb","int":1}', None),
     (b"{'time':1}", None),
     (b'{"string":"x","time":1', None),
     (b'not json', None),
@@ -66,9 +82,9 @@ def test_decode_cases(spark):
 
 
 def test_reject_reasons(spark):
-    log = _rows(spark, [v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR'])
+    log = _rows(spark, [v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR', b"['a']", b'["a\tb"]'])
     got = {r.offset: r.reason for r in R.rejected_messages(log).collect()}
-    for i, v in enumerate([v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR']):
+    for i, v in enumerate([v for v, _ in CASES] + [b'"text"', b'true', b'[1,', b'  [1] tail', b'12 apples', b'true story', b'2026-03-09 ERROR', b"['a']", b'["a\tb"]']):
         kind, _ = parse(text_of(v))
         assert got.get(i) == (None if kind == "object" else kind), v
 
