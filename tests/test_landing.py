@@ -158,3 +158,29 @@ def test_on_error_choices(spark, sf001, scratch):
 
 def test_app_without_topics_lands_nothing(spark, sf001, scratch):
     assert L.land_topic_batch(spark, sf001, "lander_z", os.path.join(scratch, "z")).count() == 0
+
+
+def test_replay_after_retention_moved_leaves_nothing_of_the_unfinished_batch(spark, scratch):
+    # Messages made up for the test: one day each, so the replay writes other days than the batch that stopped.
+    day_ms = 86_400_000
+    log = spark.range(6).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(None).cast("binary").alias("key"),
+        F.encode(F.concat(F.lit('{"time":'), (F.col("id") * day_ms).cast("string"), F.lit("}")), "UTF-8").alias("value"))
+    routes = spark.createDataFrame([("a", ["t"], "EARLIEST")], "app_name string, topics array<string>, offset_override string")
+    bounds = lambda earliest: spark.createDataFrame([("t", 0, earliest, 6)],
+                                                    "topic string, partition int, earliest long, latest long")
+    target = os.path.join(scratch, "moved")
+    for earliest, stop in [(0, L.STOP_AFTER_DATA), (4, None)]:
+        L.resume_and_land(spark, log, S.read_own_ledger(spark, target), bounds(earliest), routes, "a", target, stop_after=stop)
+    assert sorted(r.date for r in S.read_landed(spark, target).collect()) == ["19700105", "19700106"]
+
+
+def test_route_without_a_folder_fails_unless_one_is_given(spark, sf001, scratch):
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(f"{sf001}/app_routes.parquet").withColumn("target_dir", F.lit(None).cast("string")) \
+        .write.parquet(f"{folder}/app_routes.parquet")
+    spark.read.parquet(f"{sf001}/message_log.parquet").write.parquet(f"{folder}/message_log.parquet")
+    with pytest.raises(L.LandingError, match="bad_target"):
+        L.land_topic_batch(spark, folder, "lander_a")
+    assert L.land_topic_batch(spark, folder, "lander_a", os.path.join(scratch, "given")).count() > 0
