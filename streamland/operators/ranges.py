@@ -1,4 +1,4 @@
-"""Counting log messages inside offset ranges: a range join by block decomposition.
+"""Range joins between log messages and offset ranges, by block decomposition.
 
 Ledger ranges, lag windows and replay rounds all ask "how many distinct
 offsets of this partition lie in [start, end)?".  Spark has no range join
@@ -60,6 +60,18 @@ def _decompose(s: Column, e: Column, base: int, levels: int) -> tuple[Column, Co
     return keep_runs, keep_edges
 
 
+def _block_of(offset: str, size: int) -> Column:
+    return F.call_function("div", F.col(offset), F.lit(size))
+
+
+def _at_every_level(fine: DataFrame, base: int, levels: int) -> DataFrame:
+    """Rows of finest blocks ``_fine``, once for each ``_level`` with the ``_block`` that holds them there."""
+    every = F.array(*[F.struct(F.lit(k).alias("level"), _block_of("_fine", base ** (k - 1)).alias("block"))
+                      for k in range(1, levels + 1)])
+    return fine.withColumn("_at", F.explode(every)).withColumns(
+        {"_level": F.col("_at.level"), "_block": F.col("_at.block")}).drop("_at")
+
+
 def count_in_ranges(offsets: DataFrame, ranges: DataFrame, part_cols: list[str], range_id: list[str],
                     start_col: str = "start_offset", end_col: str = "end_offset",
                     out_col: str = "messages", base: int = BLOCK_BASE, levels: int = BLOCK_LEVELS) -> DataFrame:
@@ -70,14 +82,10 @@ def count_in_ranges(offsets: DataFrame, ranges: DataFrame, part_cols: list[str],
     ``part_cols``).  Empty or inverted ranges count 0.
     """
     pts = offsets.select(*part_cols, "offset")
-    # Counts of every level in one aggregate: each offset contributes one row
-    # per level, combined map-side before the single shuffle.
-    per_level = F.array(*[F.struct(F.lit(k).alias("level"),
-                                   F.call_function("div", F.col("offset"), F.lit(base ** k)).alias("block"))
-                          for k in range(1, levels + 1)])
-    block_counts = (pts.select(*part_cols, F.explode(per_level).alias("_lb"))
-                    .groupBy(*part_cols, F.col("_lb.level").alias("_level"), F.col("_lb.block").alias("_block"))
-                    .agg(F.count(F.lit(1)).alias("_n")))
+    # The finest blocks are counted first; the coarser ones only add these up.
+    fine_counts = pts.groupBy(*part_cols, _block_of("offset", base).alias("_fine")).agg(F.count(F.lit(1)).alias("_n"))
+    block_counts = (_at_every_level(fine_counts, base, levels)
+                    .groupBy(*part_cols, "_level", "_block").agg(F.sum("_n").alias("_n")))
 
     # Clip each range to its partition's offset span: nothing lies outside it,
     # and the clipped width bounds the number of top-level blocks.
@@ -108,3 +116,33 @@ def count_in_ranges(offsets: DataFrame, ranges: DataFrame, part_cols: list[str],
                        .cast("long").alias(out_col)))
     return (ranges.join(counted, range_id, "left")
             .withColumn(out_col, F.coalesce(F.col(out_col), F.lit(0)).cast("long")))
+
+
+def least_covering(points: DataFrame, ranges: DataFrame, part_cols: list[str], value: str, start_col: str = "start_offset",
+                   end_col: str = "end_offset", base: int = BLOCK_BASE, levels: int = BLOCK_LEVELS) -> DataFrame:
+    """``points`` with the smallest ``value`` of all ranges that hold their ``offset``; null where none does.
+
+    A range counts for its whole blocks at once and for the offsets of its two
+    edge pieces one by one, so a point meets one row for its block and one for
+    itself, however many ranges overlap there.
+    """
+    span = points.groupBy(*part_cols).agg(F.min("offset").alias("_pmin"), (F.max("offset") + 1).alias("_pend"))
+    clipped = (ranges.join(span, part_cols)
+               .select(*part_cols, value, F.greatest(start_col, "_pmin").alias("_s"), F.least(end_col, "_pend").alias("_e"))
+               .where(F.col("_e") > F.col("_s"))
+               .groupBy(*part_cols, "_s", "_e").agg(F.min(value).alias(value)))
+    runs, edges = _decompose(F.col("_s"), F.col("_e"), base, levels)
+    parts = clipped.select(*part_cols, value, runs.alias("_runs"), edges.alias("_edges"))
+    blocks = (parts.select(*part_cols, value, F.explode("_runs").alias("_run"))
+              .select(*part_cols, value, F.col("_run.level").alias("_level"),
+                      F.explode(F.sequence(F.col("_run.first"), F.col("_run.stop") - 1)).alias("_block"))
+              .groupBy(*part_cols, "_level", "_block").agg(F.min(value).alias("_in_block")))
+    singles = (parts.select(*part_cols, value, F.explode("_edges").alias("_p"))
+               .select(*part_cols, value, F.explode(F.sequence(F.col("_p.lo"), F.col("_p.hi") - 1)).alias("offset"))
+               .groupBy(*part_cols, "offset").agg(F.min(value).alias("_alone")))
+    fine = points.select(*part_cols, _block_of("offset", base).alias("_fine")).distinct()
+    covered = (_at_every_level(fine, base, levels).join(blocks, [*part_cols, "_level", "_block"])
+               .groupBy(*part_cols, "_fine").agg(F.min("_in_block").alias("_in_block")))
+    return (points.withColumn("_fine", _block_of("offset", base)).join(covered, [*part_cols, "_fine"], "left")
+            .join(singles, [*part_cols, "offset"], "left")
+            .select(*points.columns, F.least("_in_block", "_alone").alias(value)))

@@ -31,13 +31,14 @@ def decode_records(log: DataFrame, keep: list[str] | None = None, record: Struct
     return distinct_messages(decode_values(log, record, [*MESSAGE_ID, *keep]))
 
 
-def classify_messages(messages: DataFrame, record: StructType = RECORD) -> DataFrame:
-    """Every row's message id, reject reason (null when kept), text of rejects only, and the record's fields."""
-    kept = F.col("reason").isNull()
-    return (messages.select(*MESSAGE_ID, utf8_text("value").alias("_text"))
+def classify_messages(messages: DataFrame, record: StructType = RECORD, keep: list[str] | None = None) -> DataFrame:
+    """Every row's message id, ``keep`` columns, reject reason (null when kept), text of rejects only, and the
+    record's fields."""
+    kept, ident = F.col("reason").isNull(), [*MESSAGE_ID, *(keep or [])]
+    return (messages.select(*ident, utf8_text("value").alias("_text"))
             .withColumn("reason", reject_reason("_text"))
             .withColumn("_wire", F.when(kept, parse_wire("_text", record)))
-            .select(*MESSAGE_ID, "reason", F.when(~kept, F.col("_text")).alias("message"),
+            .select(*ident, "reason", F.when(~kept, F.col("_text")).alias("message"),
                     *typed_fields("_wire", "_text", record)))
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import decode
-from sqlcheck import diff, duck, rows_of_spark, rows_of_sql
+from sqlcheck import diff, duck, norm, rows_of_spark, rows_of_sql
 from streamland.operators.batch_metrics import BATCH_METRICS_SQL
 from streamland.operators.job_metrics import JOB_METRICS_SQL
 from streamland.plans import landing as L
 from streamland.streaming import jobs as J
+from streamland.streaming.topic_state import stream_topic_state
 
 
 def split_copy(spark, src, dst, table, parts, order_col, reverse=False):
@@ -131,3 +132,23 @@ def test_growing_log_lands_once_by_batch_reland_and_new_stream(spark, sf001, scr
     L.reland_event_day(spark, sf001, "lander_a", day, target)
     assert landed(J.S.read_landed(spark, target)) == first
     assert landed(J.land_topic_stream(spark, sf001, "lander_a", target, trigger="1 second")) == want
+
+
+@pytest.mark.parametrize("which", ["whole", "split", "reversed"])
+def test_topic_state_is_the_last_message_of_each_key(spark, odd, scratch, which):
+    rows = duckdb.sql(f"SET TimeZone = 'UTC'; select topic, \"partition\", \"offset\", \"timestamp\", key, value "
+                      f"from '{odd}/message_log.parquet' where key is not null").fetchall()
+    last = {}
+    for topic, partition, offset, stamp, key, value in sorted(rows, key=lambda r: (r[3], r[1], r[2])):
+        record = decode(value)
+        if value is None or record is not None:
+            last[topic, bytes(key).decode("utf-8", "replace")] = (partition, offset, stamp, record)
+    want = Counter((*key, partition, offset, norm(stamp), *map(norm, record))
+                   for key, (partition, offset, stamp, record) in last.items() if record)
+    assert len(want) < len(last)
+    folder = odd
+    if which != "whole":
+        folder = f"{scratch}/tables"
+        split_copy(spark, odd, folder, "message_log", 5, "offset", reverse=which == "reversed")
+    state = stream_topic_state(spark, folder, scratch, 1, layers=2)
+    assert Counter(tuple(map(norm, row)) for row in state.collect()) == want
