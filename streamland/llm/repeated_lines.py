@@ -16,6 +16,7 @@ after it, are hashed and compared.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ RUN_CHARS = 60  # of a repeated run, without white space around its lines
 ALONE = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}"
 WORD = rf"[!-~]++[^\s{ALONE}]*+|[^\s{ALONE}]++|[{ALONE}]"  # ASCII first, for speed; scripts that put no blanks between words count by character
 PASSAGE = 50  # words
+SLICES = 4  # of all hashes, compared one after another
 SPREAD = 32  # words at a passage's start of which one is the anchor; a power of two
 
 
@@ -76,9 +78,9 @@ def shortest_runs(documents: DataFrame) -> DataFrame:
 
 
 def with_words(documents: DataFrame) -> DataFrame:
-    """``documents`` with the ``hashes`` of its words instead of ``text``, where it has a passage's length."""
+    """``documents`` with the ``hashes`` of its words instead of ``text``."""
     words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
-    return documents.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).drop("text").where(F.size("hashes") >= PASSAGE)
+    return documents.withColumn("hashes", F.transform(words, lambda word: F.xxhash64(word))).drop("text")
 
 
 def over_next(table: DataFrame, name: str, count: int, both: Callable[[Column, Column], Column]) -> DataFrame:
@@ -93,7 +95,8 @@ def anchors(documents: DataFrame) -> DataFrame:
     # A hash's upper half above its place: of equal words the first is the smallest.
     placed = F.transform("hashes", lambda x, i: x.bitwiseAND(F.lit(-1 << 32)).bitwiseOR(i.cast("long")))
     table = over_next(with_words(documents).withColumn("least", placed), "least", SPREAD, F.least)
-    places = F.array_distinct(F.transform(F.slice("least", 1, F.size("least") - PASSAGE + 1),
+    # A filter on the length would find all words a second time; short documents have no places.
+    places = F.array_distinct(F.transform(F.slice("least", 1, F.greatest(F.size("least") - PASSAGE + 1, F.lit(0))),
                                           lambda x: x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
     prints = F.transform("places", lambda place: F.struct(place.alias("place"), F.xxhash64(
         *[F.get(F.col("hashes"), place + i) for i in range(PASSAGE - SPREAD + 1)]).alias("print")))
@@ -128,18 +131,25 @@ def passages(documents: DataFrame, work: WorkingTables) -> DataFrame:
 
 
 def stood_earlier(runs: DataFrame, work: WorkingTables) -> DataFrame:
-    """``key, start, end`` of all ``runs`` but the first of each hash."""
-    runs = work.save(runs)
-    work.release_shuffles()
-    # Saved on their own, the first places leave the join free to split a frequent line over tasks.
-    first = work.save(runs.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first")))
-    work.release_shuffles()
-    later = work.save(runs.join(first, "run").where(F.struct("key", "start") > F.col("first"))
-                      .select("key", "start", "end"))
-    for done in (runs, first):
-        work.drop(done)
-    work.release_shuffles()
-    return later
+    """``key, start, end`` of all ``runs`` but the first of each hash.
+
+    The hashes are taken in slices, one after another, so that only one
+    slice's shuffle files take up disk at a time.
+    """
+    runs, later = work.save(runs), []
+    for number in range(SLICES):
+        some = runs.where(F.pmod("run", F.lit(SLICES)) == number)
+        # Saved on their own, the first places leave the join free to split a frequent line over tasks.
+        # Most runs stand alone, so the table holds only repeated ones.
+        first = work.save(some.groupBy("run").agg(F.min(F.struct("key", "start")).alias("first"), F.count("*").alias("count"))
+                          .where("count > 1").drop("count"))
+        work.release_shuffles()
+        later.append(work.save(some.join(first, "run").where(F.struct("key", "start") > F.col("first"))
+                               .select("key", "start", "end")))
+        work.drop(first)
+        work.release_shuffles()
+    work.drop(runs)
+    return reduce(DataFrame.unionByName, later)
 
 
 def stretches(starts: str, length: int) -> Column:
@@ -169,7 +179,7 @@ def drop_repeated_lines(documents: DataFrame, work: WorkingTables) -> DataFrame:
     word.  Null texts stay null.  ``doc_id`` must not be null or repeated.
     """
     texts = documents.select(F.col("doc_id").alias("key"), "text")
-    lines = stood_earlier(only_repeated(shortest_runs(texts), "run", work), work).select(
+    lines = stood_earlier(shortest_runs(texts), work).select(
         "key", F.explode(F.sequence("start", "end")).alias("line"), F.lit(None).cast("int").alias("passage"))
     words = stood_earlier(passages(texts, work), work).select(
         "key", F.lit(None).cast("int").alias("line"), F.col("start").alias("passage"))
