@@ -27,7 +27,7 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IDENTIFIER = r"(?<![A-Za-z0-9_-])[A-Za-z_-]*+[0-9][A-Za-z0-9_-]{4,}+"
-CONTEXT_CHARS = 40
+CONTEXT_CHARS = (40, 1000)  # looked at before a place, then all, until two whole words are seen
 SPAN = "struct<kind: string, start: int, end: int, value: string>"
 
 
@@ -78,9 +78,17 @@ def formatted_spans(text: Column) -> Column:
 
 
 def context_of(text: Column, start: Column) -> Column:
-    """The two words, or the word and its marks, right before a place."""
-    before = F.substring(text, F.greatest(start - CONTEXT_CHARS + 1, F.lit(1)), F.least(start, F.lit(CONTEXT_CHARS)))
-    return F.lower(F.regexp_extract(before, r"(?:\S++\s++)?\S*\s*$", 0))
+    """The two words, or the word and its marks, right before a place, however long they are."""
+    def words_before(chars: Column) -> tuple[Column, Column]:
+        before = F.substring(text, start - chars + 1, chars)
+        words = F.regexp_extract(before, r"(?:\S++\s++)?\S*\s*$", 0)
+        return words, F.length(words) < F.length(before)
+
+    context = words_before(start)[0]
+    for most in reversed(CONTEXT_CHARS):
+        words, complete = words_before(F.least(start, F.lit(most)))
+        context = F.when(complete | (start <= most), words).otherwise(context)
+    return F.lower(context)
 
 
 def scan(documents: DataFrame) -> DataFrame:

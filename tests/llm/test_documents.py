@@ -251,3 +251,13 @@ def test_digest_of_no_personal_data_is_that_of_an_empty_text(documents, work):
     found = personal_data.find_personal_data(documents([None, "nothing here"]), work)
     assert {r[0] for r in found.select(personal_data.F.sha2(personal_data.spelled(found.spans), 256)).collect()} == {
         hashlib.sha256(b"").hexdigest()}
+
+
+def test_contexts_are_whole_words_of_any_length(spark):
+    # Made-up texts with the place of a number in them, and the words before it.
+    long = "x" * 50
+    cases = [(f"the {long} badge 12345", f"{long} badge "), (f"a b{' ' * 90}12345", f"a b{' ' * 90}"), ("12345", ""),
+             ("Badge 12345", "badge "), (f"{long}{long}12345", f"{long}{long}"), (f"u {'y' * 2000} no: 12345", f"{'y' * 2000} no: ")]
+    table = spark.createDataFrame([(i, text, text.index("12345")) for i, (text, _) in enumerate(cases)], "i int, text string, at int")
+    got = table.select("i", personal_data.context_of(table.text, table.at)).collect()
+    assert {row[0]: row[1] for row in got} == {i: context for i, (_, context) in enumerate(cases)}
