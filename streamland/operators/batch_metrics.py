@@ -264,7 +264,7 @@ def delay_anomaly_flags(metrics: DataFrame, sigmas: float = 3.0) -> DataFrame:
     rows = training_rows(metrics)
     model = processing_delay_model(metrics).select("app_name", "intercept", "slope")
     predicted = F.col("intercept") + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("record_count")
-    scored = (join_small(rows, model, "app_name")
+    scored = (rows.join(model, "app_name")
               .withColumn("predicted", predicted.cast("double"))
               .withColumn("residual", (F.col("prcsg_delay") - F.col("predicted")).cast("double")))
     sigma = scored.groupBy("app_name").agg(F.stddev_pop("residual").alias("_sigma"))

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamland.operators.broadcast import join_small
-
 # The one record type this library lands.
 RECORD_TYPE = "OBJ1"
 # Interval units a trigger understands, exactly as spelled.
@@ -53,7 +51,7 @@ def route_records(routes: DataFrame, topic_counts: DataFrame) -> DataFrame:
     a message belongs to every app that lists its topic.
     """
     app_topics = routes.select("app_name", F.explode_outer(F.array_distinct("topics")).alias("topic"))
-    per_app = (join_small(app_topics, topic_counts, "topic", "left")
+    per_app = (app_topics.join(topic_counts, "topic", "left")
                .groupBy("app_name")
                .agg(F.coalesce(F.sum("messages"), F.lit(0)).cast("long").alias("messages"),
                     F.coalesce(F.sum("landed"), F.lit(0)).cast("long").alias("landed")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from streamland.functions.columns import day_key, utf8_text
 from streamland.functions.payload import is_json_object
@@ -106,6 +107,13 @@ SPARSE_VALUES = ["application_id", "master", "status", "record_count", "sched_de
 SPARSE_PARTITIONS = ["app_name", "batch_date"]
 
 
+def read_with_text_keys(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """A partitioned table whose partition values stay text, also where they look like numbers ('007')."""
+    stored = spark.read.parquet(path).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name in keys else f for f in stored.fields])
+    return spark.read.schema(schema).parquet(path)
+
+
 def merge_into_store(spark: SparkSession, writes: DataFrame, store: str) -> None:
     """Apply partial batch-event writes to the stored table, keyed by (app_name, batch_time).
 
@@ -119,14 +127,14 @@ def merge_into_store(spark: SparkSession, writes: DataFrame, store: str) -> None
     rows = new
     if path_exists(spark, store):
         touched = new.select("app_name", day_key("batch_time").alias("batch_date")).distinct()
-        old = spark.read.parquet(store).join(touched, SPARSE_PARTITIONS, "left_semi").drop("batch_date")
+        old = read_with_text_keys(spark, store, SPARSE_PARTITIONS).join(touched, SPARSE_PARTITIONS, "left_semi").drop("batch_date")
         rows = old.unionByName(new)
     merged = merge_sparse(rows, SPARSE_KEY, SPARSE_VALUES).withColumn("batch_date", day_key("batch_time"))
     S.overwrite_partitions(S.stable(merged), store, SPARSE_PARTITIONS)
 
 
 def read_sparse_store(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*SPARSE_KEY, *SPARSE_VALUES)
+    return read_with_text_keys(spark, store, SPARSE_PARTITIONS).select(*SPARSE_KEY, *SPARSE_VALUES)
 
 
 def sparse_upsert(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -196,7 +204,7 @@ def dedup_landed(spark: SparkSession, path: str) -> DataFrame:
                 .select(F.col("date").alias("_day")).distinct())
     fixed = (table.join(dup_days, table["date"].eqNullSafe(dup_days["_day"]), "left_semi")
              .dropDuplicates(ident))
-    S.overwrite_partitions(S.stable(fixed), path, ["date"])
+    S.overwrite_partitions(S.stable(fixed).hint("rebalance", "date"), path, ["date"])
     return spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path)
 
 
