@@ -5,21 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.functions.columns import hour_start, millis_between, utf8_text
+from streamland.functions.columns import MICROS_PER_DAY, MICROS_PER_HOUR, hour_start, millis_between, utf8_text
 from streamland.functions.payload import DEVICE_STATUS, RECORD, is_json_object, of_fields
 from streamland.operators.broadcast import join_small
 from streamland.operators.ranges import least_covering
 from streamland.operators.records import decode_records
-from streamland.operators.windows import fill_forward, running_sum
+from streamland.operators.windows import fill_forward, running_sum, with_previous
 from streamland.sinks.tables import stable
 from streamland.sources.tables import (MESSAGE_ID, distinct_messages, read_ledger, read_log, read_status_log)
 
-HOUR_MICROS = 3_600_000_000
-
 # ------------------------------------------------------------- status as of
 
 
-def status_as_of(readings: DataFrame, statuses: DataFrame, bucket_micros: int = HOUR_MICROS) -> DataFrame:
+def status_as_of(readings: DataFrame, statuses: DataFrame, bucket_micros: int = MICROS_PER_HOUR) -> DataFrame:
     """``readings`` with the ``status_time``, ``state`` and ``battery`` their device had at that moment.
 
     Both have the message id, ``key`` and ``time``.  The latest status that is
@@ -50,6 +48,37 @@ def readings_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_as_of(readings, statuses.where(F.col("state").isNotNull()))
 
 
+# ------------------------------------------------------------ status history
+
+
+def periods(statuses: DataFrame, bucket_micros: int = MICROS_PER_DAY) -> DataFrame:
+    """``device, state, valid_from, valid_to, reports`` from one row ``device, time, state`` per device and time.
+
+    Neighbouring equal states form one period, which lasts until the device's
+    next one.  Rows are numbered and compared with the one before within a day
+    at a time and stitched across days, so no task sorts all rows of a device.
+    """
+    timed = stable(statuses.select("device", "state", F.unix_micros("time").alias("_at")))
+    numbered = running_sum(with_previous(timed, ["device"], "_at", ["state"], bucket_size=bucket_micros),
+                           ["device"], "_at", {"_number": F.lit(1)}, bucket_size=bucket_micros)
+    begins = numbered.where(~F.col("state").eqNullSafe(F.col("prev_state"))).withColumn("_back", -F.col("_at"))
+    followed = with_previous(begins, ["device"], "_back", ["_at", "_number"], "next", bucket_size=bucket_micros)
+    totals = timed.groupBy("device").agg(F.count("*").alias("_rows"))
+    return followed.join(totals, "device").select(
+        "device", "state", F.timestamp_micros("_at").alias("valid_from"), F.timestamp_micros("next_at").alias("valid_to"),
+        (F.coalesce("next_number", F.col("_rows") + 1) - F.col("_number")).cast("long").alias("reports"))
+
+
+def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods that each device spent in each state."""
+    statuses = decode_records(read_status_log(spark, data_dir).where("topic = 'device_status'"), ["key"],
+                              of_fields(DEVICE_STATUS, "time", "state"))
+    counted = (statuses.where("key IS NOT NULL AND time IS NOT NULL AND state IS NOT NULL")
+               .groupBy(utf8_text("key").alias("device"), "time")
+               .agg(F.max_by("state", F.struct("partition", "offset")).alias("state")))
+    return periods(counted)
+
+
 # ---------------------------------------------------------------- freshness
 
 

@@ -12,7 +12,9 @@ import brute
 from data_folders import data_root
 from sqlcheck import norm
 from streamland.operators.ranges import least_covering
+from streamland.plans import curated as C
 from streamland.plans import devices as D
+from streamland.sources.tables import read_log
 
 STATES = {"ONLINE", "SLEEPING", "OFFLINE", "FAULT"}
 
@@ -87,3 +89,40 @@ def test_least_covering_value_for_any_overlap(spark):
                          ["part"], "value", base=4, levels=3)
     assert {r.offset: r.value for r in got.collect()} == {
         at: min((value for lo, hi, value in ranges if lo <= at < hi), default=None) for _, at in points}
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_status_history_matches_plain_grouping(spark, which):
+    folder, latest, want = os.path.join(data_root(), which), defaultdict(dict), Counter()
+    for key, rows in statuses(folder).items():
+        for (time, partition, offset), state, _ in rows:
+            at = latest[bytes(key).decode("utf-8", "replace")]
+            at[time] = max(at.get(time, ((-1, -1), None)), ((partition, offset), state))
+    for device, at in latest.items():
+        found = []
+        for time in sorted(at):
+            state = at[time][1]
+            if found and found[-1][0] == state:
+                found[-1][2] += 1
+            else:
+                found.append([state, time, 1])
+        for (state, begin, reports), after in zip(found, [*found[1:], (None, None)]):
+            want[tuple(map(norm, (device, state, begin, after[1], reports)))] += 1
+    assert Counter(tuple(map(norm, row)) for row in D.status_history(spark, folder).collect()) == want
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_curated_readings_are_the_last_sent_however_split(spark, scratch, which):
+    folder, last = os.path.join(data_root(), which), {}
+    for topic, partition, offset, stamp, key, value in log_rows(folder, "message_log"):
+        record = brute.decode(value)
+        if topic in ("readings_a", "readings_b") and record and key is not None and record[1] is not None:
+            place = topic, bytes(key).decode("utf-8", "replace"), record[1]
+            last[place] = max(last.get(place, ((stamp, -1, -1), None)), ((stamp, partition, offset), record), key=lambda x: x[0])
+    want = Counter(tuple(map(norm, (*place, sent[1], sent[2], record[0], record[2], record[3], brute.day(record[1]))))
+                   for place, (sent, record) in last.items())
+    table, log = f"{scratch}/readings", read_log(spark, folder).where("topic LIKE 'readings\\__'")
+    for part in (1, 0):
+        C.merge_readings(spark, log.where(f"offset % 2 = {part}"), table)
+    assert C.merge_readings(spark, log, table) == []
+    assert Counter(tuple(map(norm, row)) for row in C.curated_readings(spark, folder, table).collect()) == want
