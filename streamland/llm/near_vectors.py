@@ -9,6 +9,7 @@ share of cases.  Whatever meets in a cell is compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,14 +25,21 @@ from streamland.llm.working import WorkingTables
 from streamland.sources.tables import read_table
 
 SAMPLE = 4096  # vectors that the codebooks are fitted on, at most
-CENTRES = 16  # of each half
+CENTRES = (16, 256)  # of each half, at least and at most
+PER_CELL = 256  # vectors, on average over all cells; more vectors get more centres
 BLOCK = 256
+ROWS_AT_ONCE = 256  # whose distances to all cells are held together
 
 
-def nearest_centres(points: np.ndarray, rounds: int = 15) -> np.ndarray:
+def centres_for(vectors: int) -> int:
+    """How many centres each half needs for cells that stay small."""
+    return min(max(math.isqrt(vectors // PER_CELL), CENTRES[0]), CENTRES[1])
+
+
+def nearest_centres(points: np.ndarray, count: int, rounds: int = 15) -> np.ndarray:
     """Centres of the points by Lloyd's method."""
     draw = np.random.default_rng(0)
-    centres = points[draw.choice(len(points), min(CENTRES, len(points)), replace=False)]
+    centres = points[draw.choice(len(points), min(count, len(points)), replace=False)]
     for _ in range(rounds):
         owner = ((centres * centres).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
         centres = np.array([points[owner == i].mean(axis=0) if (owner == i).any() else centres[i]
@@ -47,23 +55,37 @@ class MultiIndex:
     second: np.ndarray
     visits: int = 1
 
-    def cells(self, vectors: np.ndarray) -> np.ndarray:
-        """All cells for each vector, nearest first."""
+    def distances(self, vectors: np.ndarray) -> np.ndarray:
+        """From each vector to all cells."""
         middle = vectors.shape[1] // 2
         near, far = ((book * book).sum(axis=1) - 2 * half @ book.T for half, book in
                      ((vectors[:, :middle], self.first), (vectors[:, middle:], self.second)))
-        return np.argsort((near[:, :, None] + far[:, None, :]).reshape(len(vectors), -1), axis=1, kind="stable")
+        return (near[:, :, None] + far[:, None, :]).reshape(len(vectors), -1)
 
-
-def fit_multi_index(sample: np.ndarray, threshold: float, recall: float = 0.98) -> MultiIndex:
-    """Fit on unit vectors, and find the visits that ``recall`` takes at similarity ``threshold``."""
-    middle = sample.shape[1] // 2
-    index = MultiIndex(nearest_centres(sample[:, :middle]), nearest_centres(sample[:, middle:]))
+    def cells(self, vectors: np.ndarray) -> np.ndarray:
+        """The cells that each vector visits, nearest first."""
+        return np.concatenate([np.argsort(self.distances(vectors[at:at + ROWS_AT_ONCE]), axis=1, kind="stable")[:, :self.visits]
+                               for at in range(0, len(vectors), ROWS_AT_ONCE)])
+
+    def turn(self, vectors: np.ndarray, homes: np.ndarray) -> np.ndarray:
+        """How many cells each vector visits until it comes to its given one."""
+        turns = []
+        for at in range(0, len(vectors), ROWS_AT_ONCE):
+            far = self.distances(vectors[at:at + ROWS_AT_ONCE])
+            home = np.take_along_axis(far, homes[at:at + ROWS_AT_ONCE, None], 1)
+            turns.append((far < home).sum(axis=1) + 1)
+        return np.concatenate(turns)
+
+
+def fit_multi_index(sample: np.ndarray, threshold: float, vectors: int, recall: float = 0.98) -> MultiIndex:
+    """Fit on a sample of unit ``vectors``, and find the visits that ``recall`` takes at similarity ``threshold``."""
+    middle, centres = sample.shape[1] // 2, centres_for(vectors)
+    index = MultiIndex(nearest_centres(sample[:, :middle], centres), nearest_centres(sample[:, middle:], centres))
     aside = np.random.default_rng(1).normal(size=sample.shape)
     aside -= (aside * sample).sum(axis=1, keepdims=True) * sample
     aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
-    here, there = index.cells(sample), index.cells(threshold * sample + np.sqrt(1 - threshold**2) * aside)
-    needed = np.minimum((here == there[:, :1]).argmax(axis=1), (there == here[:, :1]).argmax(axis=1)) + 1
+    moved = threshold * sample + np.sqrt(1 - threshold**2) * aside
+    needed = np.minimum(index.turn(sample, index.cells(moved)[:, 0]), index.turn(moved, index.cells(sample)[:, 0]))
     index.visits = int(np.sort(needed)[min(len(needed) - 1, int(np.ceil(recall * len(needed))))])
     return index
 
@@ -122,11 +144,11 @@ def linked_vectors(vectors: DataFrame, work: WorkingTables, threshold: float = 0
     sample = classes.select("unit").orderBy(F.xxhash64("id")).limit(SAMPLE).toPandas()
     if sample.empty:
         return vectors.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    index = fit_multi_index(np.array(sample["unit"].tolist()), threshold)
+    index = fit_multi_index(np.array(sample["unit"].tolist()), threshold, classes.count())
 
     @F.pandas_udf("array<int>")
     def visited_cells(units: pd.Series) -> pd.Series:
-        return pd.Series(list(index.cells(np.array(units.tolist()))[:, :index.visits].astype(np.int32)))
+        return pd.Series(list(index.cells(np.array(units.tolist())).astype(np.int32)))
 
     placed = work.save(classes.withColumn("visited", visited_cells("unit")).select(
         "id", "label", "copies", F.element_at("visited", 1).alias("home"), "visited", F.col("unit").alias("vector")))

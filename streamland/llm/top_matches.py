@@ -51,17 +51,20 @@ def best_of(scores: np.ndarray, ids: np.ndarray, count: int) -> np.ndarray:
 def top_matches(queries: DataFrame, candidates: DataFrame, count: int = 5) -> DataFrame:
     """``query_id, rank, id, score``: the ``count`` candidates with the highest inner product.
 
-    Both tables have ``id`` and ``vector`` (whole numbers, equal lengths, no
-    nulls); a candidate with the query's own id is passed over.  Ties go to the
-    smaller id.  Scores must fit 64 bits.  A query with fewer candidates gets
-    them all; one with none is not returned.
+    Both tables have ``id`` and ``vector`` (whole numbers, no nulls); a candidate
+    with the query's own id is passed over.  Vectors of another length than most
+    candidates take no part.  Ties go to the smaller id, which must not repeat
+    within a table.  Scores must fit 64 bits.  A query with fewer candidates
+    gets them all; one with none is not returned.
     """
+    lengths = candidates.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    usual, size = (lengths["length"], lengths["count"]) if lengths else (0, 0)
+    queries, candidates = (table.where(F.size("vector") == usual) for table in (queries, candidates))
     asked = in_blocks(queries.select("id", "vector", F.lit(0).alias("part")), ["part"], QUERIES_PER_BLOCK, "query")
-    blocks = F.ceil(F.count("*") / ROWS_PER_BLOCK).cast("int")
-    number = candidates.agg(blocks.alias("n")).first()["n"]
-    parted = candidates.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(max(number, 1))).cast("int").alias("part"))
+    number = max(-(-size // ROWS_PER_BLOCK), 1)
+    parted = candidates.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(number)).cast("int").alias("part"))
     offered = in_blocks(parted, ["part"], 2 * ROWS_PER_BLOCK, "row")
-    every = F.explode(F.sequence(F.lit(0), F.lit(max(number, 1) - 1)))
+    every = F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
     met = asked.drop("part").withColumn("part", every).join(offered, "part")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,11 +19,17 @@ def test_top_matches_equal_brute_force(spark):
         best = [j for j in np.lexsort((np.arange(400), -scores)) if j != i][:5]
         want += [(i, rank, int(j), int(scores[j])) for rank, j in enumerate(best, 1)]
     assert got == want
+    # A made-up longer and a shorter vector take no part.
+    odd = table.union(spark.createDataFrame([(1000, [9] * 9), (1001, [9] * 3)], table.schema))
+    assert sorted(map(tuple, top_matches.top_matches(odd.where("id % 50 = 0"), odd).collect())) == got
     assert top_matches.top_matches(table.limit(0), table).count() == 0
     assert top_matches.top_matches(table, table.limit(0)).count() == 0
 
 
-def test_links_reach_recall_and_hold_no_false_ones(spark, work):
+@pytest.mark.parametrize("per_cell", [near_vectors.PER_CELL, 1])
+def test_links_reach_recall_and_hold_no_false_ones(spark, work, per_cell, monkeypatch):
+    # Smaller cells give as many centres as a table of millions has.
+    monkeypatch.setattr(near_vectors, "PER_CELL", per_cell)
     draw = np.random.default_rng(1)
     centres = draw.normal(size=(60, 8))
     rows = np.repeat(centres, 10, axis=0) + 0.25 * draw.normal(size=(600, 8))
@@ -40,6 +46,11 @@ def test_links_reach_recall_and_hold_no_false_ones(spark, work):
     assert all(got[i].n_links == 0 and got[i].component_id == i for i in [*range(600, 606), 700])
 
 
+@pytest.mark.parametrize("vectors, centres", [(10, 16), (51_282, 16), (1_000_000, 62), (10**9, 256)])
+def test_centres_grow_with_the_table(vectors, centres):
+    assert near_vectors.centres_for(vectors) == centres
+
+
 @pytest.mark.parametrize("rows", [[], [(1, 0, None)]])
 def test_no_usable_vector(spark, work, rows):
     table = spark.createDataFrame(rows, "id long, label int, vector array<double>")
