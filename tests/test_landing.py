@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from brute import day, decode
-from data_folders import data_root
 from streamland.plans import landing as L
 from streamland.sinks import tables as S
 

@@ -3,7 +3,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from brute import decode, parse, text_of
 from data_folders import data_root
