@@ -79,6 +79,7 @@ NEEDS_STRICT_PARSE = r"['\x00-\x1f]"
 NEXT_LITERAL = (r'(\G(?:[^"0-9a-z-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|null)*+)'
                 r'(-?[0-9][0-9.eE+-]*+|true|false)')
 LITERAL_MARK = "\x01"
+ESCAPED_MARK = rf"\u{ord(LITERAL_MARK):04x}"
 
 
 def of_fields(record: StructType, *names: str) -> StructType:
@@ -127,6 +128,11 @@ def parse_wire(text: str | Column, record: StructType = RECORD) -> Column:
     return F.from_json(col_(text), wire, JSON_OPTIONS)
 
 
+def mark_literals(text: Column) -> Column:
+    """A JSON text with each number, true and false turned into a string that begins with a mark."""
+    return F.regexp_replace(text, F.lit(NEXT_LITERAL), F.lit(rf'$1"\{ESCAPED_MARK}$2"'))
+
+
 def _exact_text(text: Column, parsed: Column, field: StructField) -> Column:
     """A text field as declared, from what the parser made of it.
 
@@ -137,8 +143,8 @@ def _exact_text(text: Column, parsed: Column, field: StructField) -> Column:
     as_type = lambda kind: F.from_json(text, StructType([StructField(field.name, kind)]), JSON_OPTIONS)[field.name]
     as_map, as_array = as_type(MapType(StringType(), StringType())), as_type(ArrayType(StringType()))
     # With all literals turned into marked strings, the parser leaves their text alone.
-    marked = F.from_json(F.regexp_replace(text, F.lit(NEXT_LITERAL), F.lit(rf'$1"\\u{ord(LITERAL_MARK):04x}$2"')),
-                         StructType([StructField(field.name, StringType())]), JSON_OPTIONS)[field.name]
+    marked = F.from_json(mark_literals(text), StructType([StructField(field.name, StringType())]),
+                         JSON_OPTIONS)[field.name]
     is_literal = marked.startswith(LITERAL_MARK) & ~parsed.startswith(LITERAL_MARK)
     literal = F.substring(marked, 2, 2**31 - 1)
     number = F.when(~literal.isin("true", "false"), literal)
@@ -170,3 +176,47 @@ def decode_values(messages: DataFrame, record: StructType, keep: list[str]) -> D
             .where(is_json_object("_text"))
             .select(*keep, "_text", parse_wire("_text", record).alias("_wire"))
             .select(*keep, *typed_fields("_wire", "_text", record)))
+
+
+def holds_records(text: str | Column) -> Column:
+    """True when the text starts (after white space) with a complete JSON array of one or more objects only."""
+    t = col_(text)
+    objects = F.from_json(t, "array<map<string,string>>", JSON_OPTIONS)
+    return F.coalesce(t.rlike(r"^[ \t\n\r]*\[") & _valid(t, F.json_array_length(t), "array<string>")
+                      & (F.size(objects) > 0) & F.forall(objects, lambda item: item.isNotNull()), F.lit(False))
+
+
+def record_texts(text: str | Column) -> Column:
+    """The JSON texts of an array's objects, with numbers as they were written.
+
+    The parser rewrites numbers on the way, so they travel as marked strings.
+    Marks that the text has itself are doubled meanwhile.
+    """
+    doubled = F.replace(col_(text), F.lit(ESCAPED_MARK), F.lit(ESCAPED_MARK * 2))
+    unmarked = rf'"\{ESCAPED_MARK}(-?[0-9][0-9.eE+-]*|true|false)"'
+    return F.transform(F.from_json(mark_literals(doubled), "array<string>", JSON_OPTIONS), lambda item: F.replace(
+        F.regexp_replace(item, unmarked, "$1"), F.lit(ESCAPED_MARK * 2), F.lit(ESCAPED_MARK)))
+
+
+def field_kinds(text: str | Column) -> Column:
+    """``field, kind`` of a JSON object's top-level fields, where the last value of a repeated name counts.
+
+    ``kind`` is 'boolean', 'integer' (a number without fraction or exponent
+    that fits 64 bits), 'number', 'other', or null for a JSON null.
+    """
+    t = col_(text)
+    fields = F.map_entries(F.from_json(mark_literals(t), "map<string,string>", JSON_OPTIONS))
+    # Strings that begin with the mark themselves are told from literals by the unmarked text.
+    own = F.when(t.contains(ESCAPED_MARK), F.map_values(F.from_json(t, "map<string,string>", JSON_OPTIONS)))
+
+    def kind(entry: Column, at: Column) -> Column:
+        value, literal = entry["value"], F.substring(entry["value"], 2, 2**31 - 1)
+        marked = value.startswith(LITERAL_MARK) & ~F.coalesce(F.get(own, at).startswith(LITERAL_MARK), F.lit(False))
+        return (F.when(value.isNull(), F.lit(None).cast("string")).when(~marked, "other")
+                .when(literal.isin("true", "false"), "boolean")
+                .when(literal.rlike("^-?[0-9]+$") & literal.try_cast("bigint").isNotNull(), "integer").otherwise("number"))
+
+    kinds = F.transform(fields, lambda entry, at: F.struct(entry["key"].alias("field"), kind(entry, at).alias("kind")))
+    names = F.transform(fields, lambda entry: entry["key"])
+    last = F.filter(kinds, lambda entry, at: F.array_position(F.reverse(names), entry["field"]) == F.size(names) - at)
+    return F.when(F.size(F.array_distinct(names)) == F.size(names), kinds).otherwise(last)

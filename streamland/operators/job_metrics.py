@@ -184,6 +184,19 @@ def failed_jobs(results: DataFrame, metrics: DataFrame, batch_events: DataFrame)
                     "batch_status", "job_info", "job_end_time", "prcsg_time", "error"))
 
 
+def failure_causes(failed: DataFrame) -> DataFrame:
+    """Failed jobs grouped by the first line of their error, in which every number reads '#'.
+
+    An outage so shows as a few causes.  Jobs without an error have the null
+    cause, and those of an unknown application the null name.
+    """
+    first_line = F.regexp_extract("error", r"^[^\n\r]*", 0)
+    return (failed.withColumn("cause", F.regexp_replace(first_line, "[0-9]+", "#")).groupBy("app_name", "cause")
+            .agg(F.count("*").alias("jobs"), F.count_distinct("application_id").alias("applications"),
+                 F.count_distinct("application_id", "batch_time").alias("batches"),
+                 F.min("job_end_time").alias("first_failure"), F.max("job_end_time").alias("last_failure")))
+
+
 def running_jobs(metrics: DataFrame, job_events: DataFrame) -> DataFrame:
     """Jobs that started but never ended, with the application's last sign of life."""
     last_seen = (snake_case_columns(job_events).groupBy("application_id")
@@ -295,6 +308,14 @@ LEFT JOIN ({JOB_METRICS_SQL}) m USING (application_id, job_id)
 LEFT JOIN ({BATCH_METRICS_SQL}) b ON b.application_id = m.application_id AND b.batch_time = m.batch_time
 """
 
+FAILURE_CAUSES_SQL = f"""
+SELECT app_name, regexp_replace(regexp_extract(error, '^[^\\n\\r]*'), '[0-9]+', '#', 'g') AS cause, count(*) AS jobs,
+       count(DISTINCT application_id) AS applications,
+       count(DISTINCT (application_id, batch_time)) FILTER (batch_time IS NOT NULL) AS batches,
+       min(job_end_time) AS first_failure, max(job_end_time) AS last_failure
+FROM ({FAILED_JOBS_SQL}) GROUP BY ALL
+"""
+
 RUNNING_JOBS_SQL = f"""
 SELECT m.application_id, m.job_id, m.app_name, m.job_start_time, m.job_info, m.batch_time,
        (SELECT max(eventTime) FROM job_events e WHERE e.applicationId = m.application_id) AS last_seen

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from streamland.functions.columns import (MICROS_PER_DAY, day_key, hour_start, millis_between,
                                           next_utc_midnight, utf8_text)
-from streamland.functions.payload import (RECORD, RECORD_FIELDS, decode_values, parse_wire, reject_reason,
-                                          typed_fields)
+from streamland.functions.payload import (RECORD, RECORD_FIELDS, decode_values, field_kinds, is_json_object, parse_wire,
+                                          reject_reason, typed_fields)
 from streamland.sources.tables import MESSAGE_ID, distinct_messages
 
 RECORD_COLUMNS = [*MESSAGE_ID, *RECORD_FIELDS]
@@ -156,3 +156,28 @@ def schema_drift(log: DataFrame, declared: list[str] = RECORD_FIELDS) -> DataFra
               .distinct())
     return (fields.groupBy("topic", "field")
             .agg(F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen")))
+
+
+# Types that a field can have, simplest first, with the kinds of JSON values that fit each.
+FIELD_TYPES = {"BOOLEAN": ["boolean"], "BIGINT": ["integer"], "DOUBLE": ["integer", "number"],
+               "STRING": ["boolean", "integer", "number", "other"]}
+MISFIT_SHARE = 20  # one value in so many may fail to fit
+
+
+def propose_record_schema(log: DataFrame) -> DataFrame:
+    """Per topic and top-level field name: the simplest type that fits nearly all values, and how many it doesn't.
+
+    Values are counted by kind within each message first, so only field names
+    and kinds are shuffled.  A field that is always null has no type.
+    """
+    text = F.col("_text")
+    messages = distinct_messages(log.select(*MESSAGE_ID, utf8_text("value").alias("_text")).where(is_json_object(text))
+                                 .select(*MESSAGE_ID, field_kinds(text).alias("_fields")))
+    counts = messages.select("topic", F.inline("_fields")).groupBy("topic", "field").agg(
+        F.count("kind").alias("present"),
+        *[F.count_if(F.col("kind").isNotNull() & ~F.col("kind").isin(kinds)).alias(name) for name, kinds in FIELD_TYPES.items()])
+    fits = [F.when(F.col(name) * MISFIT_SHARE <= F.col("present"),
+                   F.struct(F.lit(name).alias("type"), F.col(name).alias("misfits"))) for name in FIELD_TYPES]
+    chosen = F.when(F.col("present") > 0, F.coalesce(*fits))
+    return counts.select("topic", "field", chosen["type"].alias("type"), "present",
+                         F.coalesce(chosen["misfits"], F.lit(0)).alias("misfits"))

@@ -298,7 +298,9 @@ def reland_event_day(spark: SparkSession, data_dir: str, app: str = "lander_a",
     record = S.record_type(spark, target)
     rows = (decode_records(reached, record=record).withColumn("date", event_day(record)).where(F.col("date") == day)
             .withColumn("batch_key", F.lit(f"reland-{new_run_id()}")))
-    days.replace_days(rows, f"{target}/{S.RECORDS}", S.stored_schema(record), [day])
+    recovered = S.read_records(spark, target).where((F.col("date") == day) & F.col("item").isNotNull())
+    days.replace_days(recovered.unionByName(rows, allowMissingColumns=True), f"{target}/{S.RECORDS}",
+                      S.stored_schema(record), [day])
     return S.read_landed(spark, target).where(F.col("date") == day)
 
 

@@ -264,6 +264,10 @@ def failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
                           T.read_batch_events(spark, data_dir))
 
 
+def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return JM.failure_causes(failed_jobs(spark, data_dir))
+
+
 def running_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return JM.running_jobs(job_metrics(spark, data_dir), T.read_job_events(spark, data_dir))
 
@@ -281,3 +285,8 @@ def run_downtime(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return RT.route_validation(T.read_routes(spark, data_dir))
+
+
+def propose_record_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A record type for every topic, of readings and of device statuses alike."""
+    return RC.propose_record_schema(T.read_log(spark, data_dir).unionByName(T.read_status_log(spark, data_dir)))

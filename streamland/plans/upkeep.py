@@ -1,4 +1,4 @@
-"""Upkeep of a landed table: audit and repair against the log, compaction, and new fields.
+"""Upkeep of a landed table: audit and repair, compaction, new fields, recovery of rejects, and erasure.
 
 Every job here rewrites only the event days that need it, through
 ``sinks.days``, so a crash neither loses nor doubles rows.  None of them may run
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from streamland.functions.payload import RECORD, event_day
+from streamland.functions.payload import RECORD, event_day, holds_records, parse_wire, record_texts, typed_fields
 from streamland.operators.offsets import resume_offsets
 from streamland.operators.broadcast import join_small
 from streamland.operators.records import decode_records
@@ -51,11 +51,12 @@ def audit_landed(spark: SparkSession, messages: DataFrame, target: str, record:
     """Messages that the landed table lacks or holds more than once: id, ``date``, ``fault`` and ``copies``.
 
     Only message ids, days and one field of the log are compared.  Rows whose
-    message has left the log are not at fault unless they are repeated.
+    message has left the log are not at fault unless they are repeated, and
+    records recovered from a message that held several are never at fault.
     """
     times = StructType([f for f in record.fields if isinstance(f.dataType, TimestampType)][:1])
     due = decode_records(messages, record=times).select(*MESSAGE_ID, event_day(times).alias("due_date"))
-    held = S.read_records(spark, target, record).groupBy(*MESSAGE_ID).agg(
+    held = S.read_records(spark, target, record).where(F.col("item").isNull()).groupBy(*MESSAGE_ID).agg(
         F.count("*").alias("copies"), F.first("date").alias("held_date"))
     copies = F.coalesce("copies", F.lit(0))
     return (due.withColumn("due", F.lit(True)).join(held, MESSAGE_ID, "full").where(copies != 1)
@@ -77,11 +78,11 @@ def repair_landed(spark: SparkSession, messages: DataFrame, target: str, record:
     faulty = _day_names(faults)
     if not faulty:
         return faults
-    held = S.read_records(spark, target, record).where(_of_days(faulty)).dropDuplicates(MESSAGE_ID)
+    held = S.read_records(spark, target, record).where(_of_days(faulty)).dropDuplicates([*MESSAGE_ID, "item"])
     missing = messages.join(faults.where(F.col("fault") == MISSING).select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
     added = decode_records(missing, record=record).select(
         "*", event_day(record).alias("date"), F.lit(f"repair-{new_run_id()}").alias("batch_key"))
-    days.replace_days(held.unionByName(added), table, schema, stop_after=stop_after)
+    days.replace_days(held.unionByName(added, allowMissingColumns=True), table, schema, stop_after=stop_after)
     return faults
 
 
@@ -123,6 +124,7 @@ def widen_landed(spark: SparkSession, messages: DataFrame, target: str, field: S
                  record: StructType = RECORD, stop_after: str | None = None) -> DataFrame:
     """Add a payload field to a landed table, fill it from each row's own message, and return the table.
 
+    Records recovered from a message that held several have no value for it.
     Only days with a value for the field are rewritten; elsewhere the missing
     column reads as null.  Later landings fill the field too.  A table that has
     the field already stays as it is.
@@ -148,3 +150,99 @@ def widen_landed_table(spark: SparkSession, data_dir: str, target: str, field: S
                        app: str = "lander_a") -> DataFrame:
     """Add a field that producers began to send to an app's landed table."""
     return widen_landed(spark, app_messages(spark, data_dir, load_route(spark, data_dir, app)), target, field)
+
+
+# ------------------------------------------------------- recovery of rejects
+
+
+def recover_rejects(spark: SparkSession, target: str, record: StructType = RECORD,
+                    stop_after: str | None = None) -> DataFrame:
+    """Land the records of quarantined messages that are JSON arrays of objects, and return what this run landed.
+
+    Every object becomes a row with its place in the array as ``item``, equal
+    ones included, and its message leaves the quarantine.  Messages with an
+    empty array or any other element stay there.  Only days that gain rows are
+    rewritten.  All rows land in one step, so after a crash the next run either
+    starts anew or only clears the quarantine of what has landed.
+    """
+    record = S.record_type(spark, target, record)
+    table, schema = f"{target}/{S.RECORDS}", S.stored_schema(record)
+    quarantine = f"{target}/{S.REJECTS}"
+    if path_exists(spark, table):
+        days.finish_replacements(spark, table, schema)
+    if path_exists(spark, quarantine):
+        days.finish_replacements(spark, quarantine, S.QUARANTINE_SCHEMA, "batch_key")
+    found = S.stable(S.read_rejects(spark, target).where(holds_records("message"))
+                     .select(*MESSAGE_ID, "message", "batch_key"))
+    recovered = S.read_records(spark, target, record).where(F.col("item").isNotNull()).select(*MESSAGE_ID).distinct()
+    new = found.drop("batch_key").dropDuplicates(MESSAGE_ID).join(recovered, MESSAGE_ID, "left_anti")
+    items = new.select(*MESSAGE_ID, F.posexplode(record_texts("message")).alias("_at", "_text"))
+    rows = S.stable(items.select(*MESSAGE_ID, (F.col("_at") + 1).alias("item"), "_text",
+                                 parse_wire("_text", record).alias("_wire"))
+                    .select(*MESSAGE_ID, "item", *typed_fields("_wire", "_text", record))
+                    .withColumns({"date": event_day(record), "batch_key": F.lit(f"recover-{new_run_id()}")}))
+    gaining = _day_names(rows)
+    if gaining:
+        held = S.read_stored(spark, target, record).where(_of_days(gaining))
+        days.replace_days(held.unionByName(rows), table, schema, stop_after=stop_after)
+    if not stop_after:
+        _remove_rejects(spark, target, found.select(*MESSAGE_ID, "batch_key"))
+    return rows.drop("batch_key")
+
+
+def _remove_rejects(spark: SparkSession, target: str, leaving: DataFrame) -> None:
+    """Take messages out of the quarantine, rewriting only the batches that held any of them."""
+    batches = [row.batch_key for row in leaving.select("batch_key").distinct().collect()]  # a row a landing batch
+    if batches:
+        quarantine = f"{target}/{S.REJECTS}"
+        held = spark.read.schema(S.QUARANTINE_SCHEMA).parquet(quarantine).where(F.col("batch_key").isin(batches))
+        days.replace_days(held.join(leaving.select(*MESSAGE_ID).distinct(), MESSAGE_ID, "left_anti"), quarantine,
+                          S.QUARANTINE_SCHEMA, batches, by="batch_key")
+
+
+# ------------------------------------------------------------------ erasure
+
+
+def messages_before_deletion(messages: DataFrame) -> DataFrame:
+    """Ids of the messages that came before the last null value sent for their key.
+
+    Keys are compared byte for byte, and the order is that of the log: time,
+    partition, offset.  Messages without a key are never among them.
+    """
+    sent = F.struct("timestamp", "partition", "offset")
+    keyed = messages.where(F.col("key").isNotNull())
+    deleted = (keyed.where(F.col("value").isNull()).groupBy("topic", "key").agg(F.max(sent).alias("_deleted")))
+    return (join_small(keyed.select(*MESSAGE_ID, "timestamp", "key"), deleted, ["topic", "key"])
+            .where(sent < F.col("_deleted")).select(*MESSAGE_ID).distinct())
+
+
+def erase_deleted(spark: SparkSession, messages: DataFrame, target: str, record: StructType = RECORD,
+                  stop_after: str | None = None) -> DataFrame:
+    """Erase what was sent for a key before its deletion from a landed table and its quarantine; return the table.
+
+    Files are rewritten, so none of the table holds an erased row, not even
+    those of unfinished batches.  Days without erased rows keep their files.
+    A later ``repair_landed`` from a log that still holds the messages would
+    land them again, so the log's own retention must have removed them by then.
+    """
+    record = S.record_type(spark, target, record)
+    table, schema = f"{target}/{S.RECORDS}", S.stored_schema(record)
+    erased = S.stable(messages_before_deletion(messages))
+    if path_exists(spark, table):
+        days.finish_replacements(spark, table, schema)
+        held = S.read_stored(spark, target, record)
+        changed = _day_names(held.join(erased, MESSAGE_ID, "left_semi"))
+        if changed:
+            days.replace_days(held.where(_of_days(changed)).join(erased, MESSAGE_ID, "left_anti"), table, schema, changed,
+                              stop_after)
+    quarantine = f"{target}/{S.REJECTS}"
+    if path_exists(spark, quarantine) and not stop_after:
+        days.finish_replacements(spark, quarantine, S.QUARANTINE_SCHEMA, "batch_key")
+        rejects = spark.read.schema(S.QUARANTINE_SCHEMA).parquet(quarantine)
+        _remove_rejects(spark, target, S.stable(rejects.join(erased, MESSAGE_ID, "left_semi").select(*MESSAGE_ID, "batch_key")))
+    return S.read_records(spark, target, record).select(*MESSAGE_ID, *S.landed_columns(record))
+
+
+def erase_deleted_devices(spark: SparkSession, data_dir: str, target: str, app: str = "lander_a") -> DataFrame:
+    """Erase from an app's landed table what devices had sent before a null message deleted their key."""
+    return erase_deleted(spark, app_messages(spark, data_dir, load_route(spark, data_dir, app)), target)

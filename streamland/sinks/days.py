@@ -1,5 +1,8 @@
 """Replacing whole days of a table partitioned by ``date``, safely.
 
+Tables partitioned by another text column work alike: ``by`` names it, and its
+values stand where this module speaks of days.
+
 Spark replaces a partition by deleting its files and then moving the new ones
 in, so a crash between the two would lose the day.  Here the new rows are
 first written to a copy beside the table, and a journal names the days that
@@ -36,8 +39,8 @@ def _work(table: str) -> str:
     return f"{parent}/_replaced_{name}"
 
 
-def _day() -> Column:
-    return F.coalesce("date", F.lit(NO_DAY))
+def _day(by: str = "date") -> Column:
+    return F.coalesce(by, F.lit(NO_DAY))
 
 
 def unfinished(spark: SparkSession, table: str) -> dict[str, list[str]]:
@@ -50,12 +53,12 @@ def unfinished(spark: SparkSession, table: str) -> dict[str, list[str]]:
     return {row.replacement: row.days for row in entries.where("NOT done").collect()}
 
 
-def read_days(spark: SparkSession, table: str, schema) -> DataFrame:
+def read_days(spark: SparkSession, table: str, schema, by: str = "date") -> DataFrame:
     """The table, with the days of unfinished replacements taken from their copies."""
     rows = spark.read.schema(schema).parquet(table)
     for replacement, days in unfinished(spark, table).items():
         copy = spark.read.schema(schema).parquet(f"{_work(table)}/{replacement}")
-        rows = rows.where(~_day().isin(days)).unionByName(copy)
+        rows = rows.where(~_day(by).isin(days)).unionByName(copy)
     return rows
 
 
@@ -64,46 +67,46 @@ def _journal(spark: SparkSession, table: str, replacement: str, days: list[str],
     entries.coalesce(1).write.mode("append").parquet(f"{_work(table)}/journal")
 
 
-def day_files(rows: DataFrame) -> DataFrame:
+def day_files(rows: DataFrame, by: str = "date") -> DataFrame:
     """``date, records, files, bytes`` of a table read from Parquet files."""
-    per_file = (rows.select("date", "_metadata.file_path", "_metadata.file_size")
+    per_file = (rows.select(F.col(by).alias("date"), "_metadata.file_path", "_metadata.file_size")
                 .groupBy("date", "file_path").agg(F.count("*").alias("records"), F.first("file_size").alias("size")))
     return per_file.groupBy("date").agg(F.sum("records").alias("records"), F.count("*").alias("files"),
                                         F.sum("size").alias("bytes"))
 
 
-def _in_few_files(rows: DataFrame) -> DataFrame:
+def _in_few_files(rows: DataFrame, by: str) -> DataFrame:
     """``rows`` dealt so that each day is written as one file, or as files of about ``FILE_BYTES``."""
-    sizes = day_files(rows).select(F.col("date").alias("_date"), F.ceil(F.col("bytes") / FILE_BYTES).alias("_files"))
+    sizes = day_files(rows, by).select(F.col("date").alias("_date"), F.ceil(F.col("bytes") / FILE_BYTES).alias("_files"))
     total = sizes.agg(F.coalesce(F.sum("_files"), F.lit(0))).first()[0]
     tasks = max(total, 1) if total > 4096 else min(max(total, 1), rows.sparkSession.sparkContext.defaultParallelism)
     part = F.pmod(F.xxhash64(*[c for c in ("topic", "partition", "offset") if c in rows.columns] or rows.columns),
                   F.col("_files"))
-    return (rows.join(sizes, F.col("date").eqNullSafe(F.col("_date"))).withColumn("_part", part)
-            .repartition(int(tasks), "date", "_part").select(*rows.columns))
+    return (rows.join(sizes, F.col(by).eqNullSafe(F.col("_date"))).withColumn("_part", part)
+            .repartition(int(tasks), by, "_part").select(*rows.columns))
 
 
 def _finish(spark: SparkSession, table: str, replacement: str, days: list[str], schema,
-            stop_after: str | None = None) -> None:
+            stop_after: str | None = None, by: str = "date") -> None:
     copy = spark.read.schema(schema).parquet(f"{_work(table)}/{replacement}")
-    (_in_few_files(copy).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(table))
-    filled = {row[0] for row in copy.select(_day()).distinct().collect()}
+    (_in_few_files(copy, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(by).parquet(table))
+    filled = {row[0] for row in copy.select(_day(by)).distinct().collect()}
     for day in set(days) - filled:  # days that lose all their rows
-        copy.drop("date").limit(0).write.mode("overwrite").parquet(
-            f"{table}/date={day or '__HIVE_DEFAULT_PARTITION__'}")
+        copy.drop(by).limit(0).write.mode("overwrite").parquet(
+            f"{table}/{by}={day or '__HIVE_DEFAULT_PARTITION__'}")
     if stop_after != STOP_BEFORE_CLOSING:
         _journal(spark, table, replacement, days, True)
 
 
-def finish_replacements(spark: SparkSession, table: str, schema) -> None:
+def finish_replacements(spark: SparkSession, table: str, schema, by: str = "date") -> None:
     """Carry out what stopped jobs began; every job that writes to the table calls this first."""
     for replacement, days in unfinished(spark, table).items():
-        _finish(spark, table, replacement, days, schema)
+        _finish(spark, table, replacement, days, schema, by=by)
 
 
 def replace_days(rows: DataFrame, table: str, schema, days: list[str] | None = None,
-                 stop_after: str | None = None) -> list[str]:
+                 stop_after: str | None = None, by: str = "date") -> list[str]:
     """Let ``rows`` be all the rows of their days, and return these days.
 
     ``days`` names days to replace even if ``rows`` has nothing for them.  Other
@@ -112,16 +115,16 @@ def replace_days(rows: DataFrame, table: str, schema, days: list[str] | None = N
     """
     spark, replacement = rows.sparkSession, uuid.uuid4().hex
     copy = f"{_work(table)}/{replacement}"
-    rows.select(*schema.names).hint("rebalance", "date").write.partitionBy("date").parquet(copy)
+    rows.select(*schema.names).hint("rebalance", by).write.partitionBy(by).parquet(copy)
     if stop_after == STOP_AFTER_COPY:
         return []
     written = spark.read.schema(schema).parquet(copy)
-    days = sorted({row[0] for row in written.select(_day()).distinct().collect()} | set(days or []))
+    days = sorted({row[0] for row in written.select(_day(by)).distinct().collect()} | set(days or []))
     if days:
         _journal(spark, table, replacement, days, False)
         if stop_after == STOP_AFTER_JOURNAL:
             return days
-        _finish(spark, table, replacement, days, schema, stop_after)
+        _finish(spark, table, replacement, days, schema, stop_after, by)
         if stop_after == STOP_BEFORE_CLOSING:
             return days
     remove_own(spark, copy)

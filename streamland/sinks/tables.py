@@ -21,7 +21,7 @@ import json
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from streamland.functions.payload import RECORD
 from streamland.session import checkpoint_root
@@ -34,13 +34,16 @@ REJECTS = "rejects"
 LEDGER = "ledger"
 RECORD_TYPE = "record_type"
 
-QUARANTINE_SCHEMA = ("topic string, partition int, offset bigint, message string, reason string, "
-                     "batch_key string")
+QUARANTINE_SCHEMA = StructType([LOG_SCHEMA[name] for name in MESSAGE_ID]
+                               + [StructField(name, StringType()) for name in ("message", "reason", "batch_key")])
+
+# The place of a record in its message, from 1, where a message held several; null where it is the message.
+ITEM = StructField("item", IntegerType())
 
 
 def stored_schema(record: StructType) -> StructType:
-    """The landed table on disk: the message, the batch that wrote it, the record and its day."""
-    return StructType([LOG_SCHEMA[name] for name in MESSAGE_ID] + [StructField("batch_key", StringType())]
+    """The landed table on disk: the message, the place in it, the batch that wrote it, the record and its day."""
+    return StructType([LOG_SCHEMA[name] for name in MESSAGE_ID] + [ITEM, StructField("batch_key", StringType())]
                       + record.fields + [StructField("date", StringType())])
 
 
@@ -83,6 +86,8 @@ def write_records(records: DataFrame, target: str, record: StructType = RECORD)
     gather into few files, and a day holding most of the data is split over
     several tasks instead of one.
     """
+    if ITEM.name not in records.columns:
+        records = records.withColumn(ITEM.name, F.lit(None).cast(ITEM.dataType))
     rows = records.select(*stored_schema(record).names).hint("rebalance", "date")
     append_partitioned(rows, f"{target}/{RECORDS}", ["date"])
 
@@ -119,6 +124,12 @@ def read_records(spark: SparkSession, target: str, record: StructType = RECORD)
     return of_finished_batches(days.read_days(spark, path, schema), target)
 
 
+def read_stored(spark: SparkSession, target: str, record: StructType = RECORD) -> DataFrame:
+    """All rows in the landed table's files, those of unfinished batches included, for jobs that rewrite them."""
+    path, schema = f"{target}/{RECORDS}", stored_schema(record)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_landed(spark: SparkSession, target: str, record: StructType = RECORD) -> DataFrame:
     """The landed table as users see it: the record's fields and ``date``."""
     return read_records(spark, target, record).select(*landed_columns(record_type(spark, target, record)))
@@ -128,7 +139,7 @@ def read_rejects(spark: SparkSession, target: str) -> DataFrame:
     path = f"{target}/{REJECTS}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], QUARANTINE_SCHEMA)
-    return of_finished_batches(spark.read.schema(QUARANTINE_SCHEMA).parquet(path), target)
+    return of_finished_batches(days.read_days(spark, path, QUARANTINE_SCHEMA, "batch_key"), target)
 
 
 def read_own_ledger(spark: SparkSession, target: str) -> DataFrame:

@@ -1,10 +1,9 @@
 """The current record of every message key, kept while the log streams in.
 
-Each micro-batch adds the newest message of every key it holds as a layer of its
-own; after some layers a merged table of all keys is written, from which readers
-and later merges start.  Of a key's messages the last one in the log decides,
-whatever order they arrive in, so deleted keys leave a mark in the layers.  The
-marks never show in the table that readers get.
+Each micro-batch adds the newest message of every key it holds.  Of a key's
+messages the last one in the log decides, whatever order they arrive in, so
+deleted keys leave a mark in the stored table.  The marks never show in the table
+that readers get.
 """
 
 from __future__ import annotations
@@ -16,12 +15,10 @@ from streamland.functions.columns import utf8_text
 from streamland.functions.payload import RECORD_FIELDS
 from streamland.operators.records import classify_messages
 from streamland.session import run_folder
-from streamland.sinks import tables as S
-from streamland.sinks.files import path_exists
 from streamland.sources import tables as T
 from streamland.streaming.jobs import read_table_stream, run_to_end
+from streamland.streaming.layers import LAYERS, LayeredTable
 
-LAYERS = 16  # micro-batches between merges
 KEY = ["topic", "key"]
 PLACE = ["updated_at", "partition", "offset"]  # in the log, which decides between a key's messages
 STATE_SCHEMA = ("topic string, key string, updated_at timestamp, partition int, offset bigint, deleted boolean, "
@@ -47,44 +44,19 @@ def newest(changes: DataFrame) -> DataFrame:
     return row.select(*KEY, *[F.col("_row")[c].alias(c) for c in values])
 
 
-def _changes(spark: SparkSession, table: str) -> DataFrame:
-    """The last merged table, if there is one, with the layers added since."""
-    merged, upto = f"{table}/merged", -1
-    if path_exists(spark, f"{table}/merges"):
-        upto = spark.read.schema("upto bigint").parquet(f"{table}/merges").agg(F.max("upto")).first()[0]
-    layers = spark.read.schema(STATE_SCHEMA + ", batch_id bigint").parquet(f"{table}/layers") \
-        .where(F.col("batch_id") > upto).drop("batch_id")
-    return layers if upto < 0 else layers.unionByName(spark.read.schema(STATE_SCHEMA).parquet(f"{merged}/{upto}"))
-
-
-def read_topic_state(spark: SparkSession, table: str) -> DataFrame:
-    """One row per key that its last message did not delete."""
-    if not path_exists(spark, f"{table}/layers"):
-        return spark.createDataFrame([], STATE_SCHEMA).drop("deleted")
-    return newest(_changes(spark, table)).where(~F.col("deleted")).select(
-        *KEY, "partition", "offset", "updated_at", *RECORD_FIELDS)
-
-
 def stream_topic_state(spark: SparkSession, data_dir: str, target: str, max_files_per_trigger: int | None = None,
                        layers: int = LAYERS) -> DataFrame:
     """Keep the table under ``target`` current until all of the log is read, and return it.
 
-    A micro-batch replayed after a crash writes its own layer and merge again,
-    and repeated messages change nothing, so no other state is kept.
+    The table has one row per key that its last message did not delete.
+    Repeated messages change nothing, so no other state is kept.
     """
-    table = f"{target}/topic_state"
+    table = LayeredTable(spark, f"{target}/topic_state", STATE_SCHEMA, newest, layers)
     log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        S.overwrite_partitions(newest(batch).withColumn("batch_id", F.lit(batch_id)), f"{table}/layers", ["batch_id"])
-        if batch_id % layers == layers - 1:
-            newest(_changes(spark, table)).write.mode("overwrite").parquet(f"{table}/merged/{batch_id}")
-            spark.createDataFrame([(batch_id,)], "upto bigint").coalesce(1).write.mode("append").parquet(f"{table}/merges")
-
-    query = (key_changes(log).writeStream.foreachBatch(update)
+    query = (key_changes(log).writeStream.foreachBatch(table.add)
              .option("checkpointLocation", f"{target}/_checkpoints/topic_state").start())
     run_to_end(query)
-    return read_topic_state(spark, table)
+    return table.rows().where(~F.col("deleted")).select(*KEY, "partition", "offset", "updated_at", *RECORD_FIELDS)
 
 
 def stream_topic_state_job(spark: SparkSession, data_dir: str) -> DataFrame:

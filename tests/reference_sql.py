@@ -49,6 +49,7 @@ REFERENCE_SQL = {
     "jobs_per_batch": JM.JOBS_PER_BATCH_SQL,
     "orphan_job_ends": JM.ORPHAN_JOB_ENDS_SQL,
     "failed_jobs": JM.FAILED_JOBS_SQL,
+    "failure_causes": JM.FAILURE_CAUSES_SQL,
     "running_jobs": JM.RUNNING_JOBS_SQL,
     "app_run_inventory": JM.APP_RUN_INVENTORY_SQL,
     "run_downtime": JM.RUN_DOWNTIME_SQL,

@@ -108,3 +108,41 @@ def test_decode_matches_brute_force(spark, which):
     assert got_reasons == reasons
     # accepted + rejected = distinct messages
     assert len(got) + len(got_reasons) == log.select("topic", "partition", "offset").distinct().count()
+
+
+def _kind_fits(value, kind):
+    """Whether a JSON value parsed with numbers as their text fits a column type."""
+    number = isinstance(value, str) and not type(value) is str
+    whole = number and not set(value) & set(".eE") and -2**63 <= int(value) < 2**63
+    return {"BOOLEAN": isinstance(value, bool), "BIGINT": whole, "DOUBLE": number, "STRING": True}[kind]
+
+
+def _plain_schema(messages):
+    values = {}
+    for topic, value in messages:
+        kind, record = parse(text_of(value))
+        for field, found in (record or {}).items() if kind == "object" else ():
+            values.setdefault((topic, field), []).extend([] if found is None else [found])
+    rows = set()
+    for name, found in values.items():
+        misfits = {kind: sum(not _kind_fits(x, kind) for x in found) for kind in ("BOOLEAN", "BIGINT", "DOUBLE", "STRING")}
+        kind = next(k for k in misfits if misfits[k] * 20 <= len(found)) if found else None
+        rows.add((*name, kind, len(found), misfits.get(kind, 0)))
+    return rows
+
+
+def test_proposed_types_of_made_up_values(spark):
+    values = [b'{"a":1,"a":"x","b":null,"c":"7","d":true,"":2}', rb'{"a":"\u00011","a":"\u0001true","c":{"c":1},"d":false}',
+              b'{"e":12.0,"f":9223372036854775808,"g":-9223372036854775808} {"h":1}', b'{"e":1,"A":[1]}', b'{"i":1', b'[{"j":1}]', None]
+    got = R.propose_record_schema(_rows(spark, values * 2).unionByName(_rows(spark, values))).collect()
+    assert {tuple(r) for r in got} == _plain_schema([("t", v) for v in values * 2]) and len(got) == 9
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "odd"])
+def test_proposed_types_match_brute_force(spark, which):
+    from streamland.plans.reports import propose_record_schema
+    path = os.path.join(data_root(), which)
+    rows = [r for log in ("message_log", "status_log") for r in duckdb.sql(
+        f"select distinct topic, partition, \"offset\", value from '{path}/{log}.parquet'").fetchall()]
+    got = propose_record_schema(spark, path).collect()
+    assert {tuple(r) for r in got} == _plain_schema([(r[0], r[3]) for r in rows]) and len({r[:2] for r in got}) == len(got)

@@ -14,6 +14,7 @@ from streamland.operators.batch_metrics import BATCH_METRICS_SQL
 from streamland.operators.job_metrics import JOB_METRICS_SQL
 from streamland.plans import landing as L
 from streamland.streaming import jobs as J
+from streamland.streaming.sessions import stream_device_sessions
 from streamland.streaming.topic_state import stream_topic_state
 
 
@@ -152,3 +153,26 @@ def test_topic_state_is_the_last_message_of_each_key(spark, odd, scratch, which)
         split_copy(spark, odd, folder, "message_log", 5, "offset", reverse=which == "reversed")
     state = stream_topic_state(spark, folder, scratch, 1, layers=2)
     assert Counter(tuple(map(norm, row)) for row in state.collect()) == want
+
+
+@pytest.mark.parametrize("which", ["whole", "parts", "reversed"])
+def test_device_sessions_match_sorted_readings(spark, odd, scratch, which):
+    rows = duckdb.sql(f"select distinct topic, \"partition\", \"offset\", key, value from '{odd}/message_log.parquet' "
+                      "where key is not null").fetchall()
+    times = {}
+    for topic, _, _, key, value in rows:
+        record = decode(value)
+        if record is not None and record[1] is not None:
+            times.setdefault((topic, bytes(key).decode("utf-8", "replace")), []).append(norm(record[1])[1])
+    want = Counter()
+    for device, found in times.items():
+        found.sort()
+        begins = [0, *(i for i in range(1, len(found)) if found[i] - found[i - 1] > 3_600_000_000), len(found)]
+        want.update((*device, ("ts", found[a]), ("ts", found[b - 1]), b - a) for a, b in zip(begins, begins[1:]))
+    assert any(row[4] > 2 for row in want)
+    folder = odd
+    if which != "whole":
+        folder = f"{scratch}/tables"
+        split_copy(spark, odd, folder, "message_log", 5, "offset", reverse=which == "reversed")
+    found = stream_device_sessions(spark, folder, scratch, max_files_per_trigger=1, layers=2)
+    assert Counter(tuple(map(norm, row)) for row in found.collect()) == want

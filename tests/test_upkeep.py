@@ -1,5 +1,6 @@
 """Replacing, repairing, compacting and widening days of a landed table, also when a job stops midway."""
 
+import datetime as dt
 import os
 from collections import Counter
 
@@ -102,3 +103,52 @@ def test_a_day_can_lose_all_its_rows(spark, scratch, log):
     rows = S.read_records(spark, target)
     days.replace_days(rows.limit(0), f"{target}/records", S.stored_schema(RECORD), ["19700102", days.NO_DAY])
     assert {r.date for r in S.read_records(spark, target).collect()} == {f"197001{d:02}" for d in range(1, 11) if d != 2}
+
+
+# Made-up array messages and the records they hold; those with None are not to be recovered.
+ARRAYS = [(' [{"int":1,"time":86400000},{"string":12.50},{"int":1,"time":86400000}] rest', [(1, None), (None, "12.50"), (1, None)]),
+          ('[{"string":"\\u00015 [\\"1,2\\"]","x":{"int":9}}]', [(None, '\x015 ["1,2"]')]), ('[{}]', [(None, None)]),
+          ('[{"string":1e400,"int":-0}]', [(0, "1e400")]), ("[]", None), ("[1]", None), ('[{"int":1},null]', None),
+          ('["{}"]', None), ('[{"int":1}', None), ('[{"int":1},[]]', None), ('[[{"int":1}]]', None), ("", None), ("{} [{}]", None)]
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_records_of_arrays_are_recovered_once_wherever_it_stopped(spark, scratch, log, stop):
+    target = f"{scratch}/landed"
+    sent = spark.createDataFrame([("t", 1, i, dt.datetime(2026, 3, 2), None, text.encode()) for i, (text, _) in enumerate(ARRAYS)],
+                                 log.schema)
+    L.land_new_messages(spark, log.unionByName(sent).unionByName(sent), "a", target)
+    before, rejects = table_rows(spark, target), {r.offset for r in S.read_rejects(spark, target).collect()}
+    if stop:
+        U.recover_rejects(spark, target, stop_after=stop)
+    landed = U.recover_rejects(spark, target).count()
+    held = S.read_records(spark, target).where("item is not null").collect()
+    want = {(i, item, *values) for i, (_, found) in enumerate(ARRAYS) for item, values in enumerate(found or [], 1)}
+    assert {(r.offset, r.item, r.int, r.string) for r in held} == want and len(held) == len(want)
+    assert landed == (0 if stop in (days.STOP_AFTER_JOURNAL, days.STOP_BEFORE_CLOSING) else len(want))
+    assert table_rows(spark, target) - Counter((r.offset, r.int, r.date) for r in held) == before
+    assert {r.offset for r in S.read_rejects(spark, target).collect()} == rejects - {row[0] for row in want}
+    assert U.recover_rejects(spark, target).isEmpty() and U.repair_landed(spark, log, target).isEmpty()
+
+
+@pytest.mark.parametrize("stop", STOPS)
+def test_deleted_keys_lose_what_was_sent_before(spark, scratch, log, stop):
+    target, day = f"{scratch}/landed", lambda i: dt.datetime(2026, 3, 2 + i)
+    value = lambda i: f'{{"int":{i},"time":{i * 86_400_000}}}'.encode()
+    # Made-up messages: topic, partition, offset, time sent, key, value
+    sent = [("t", 0, 0, day(0), b"a", value(0)), ("t", 0, 1, day(0), b"b", value(1)), ("t", 0, 2, day(0), b"a", b"junk"),
+            ("t", 0, 3, day(1), b"a", None), ("t", 0, 4, day(1), b"a", value(4)), ("t", 1, 0, day(1), b"a", value(5)),
+            ("t", 0, 5, day(2), None, None), ("t", 0, 6, day(0), None, value(6)), ("t", 0, 7, day(2), b"b", b""),
+            ("u", 0, 0, day(0), b"a", value(7)), ("t", 0, 8, day(3), b"c", value(8)), ("t", 0, 9, day(4), b"c", None)]
+    messages = spark.createDataFrame(sent, log.schema)
+    L.land_new_messages(spark, messages.unionByName(messages), "a", target)
+    files = files_of(target)
+    if stop:
+        U.erase_deleted(spark, messages, target, stop_after=stop)
+    assert {r.int for r in U.erase_deleted(spark, messages, target).collect()} == {1, 4, 5, 6, 7}
+    assert {r.int for r in spark.read.parquet(f"{target}/records").collect()} == {1, 4, 5, 6, 7}
+    assert {r.offset for r in spark.read.parquet(f"{target}/rejects").collect()} == {3, 5, 7, 9}
+    after = files_of(target)
+    assert {path for path in files if "19700101" not in path and "19700109" not in path} <= after
+    U.erase_deleted(spark, messages, target)
+    assert files_of(target) == after
