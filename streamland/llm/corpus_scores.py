@@ -1,13 +1,17 @@
-"""How expected each document is, by a word-pair model of all other documents.
-
-A word scores how often it follows the word before it, or, where the pair
-stands in no other document, 0.4 times how frequent it is at all ("stupid
-backoff").  The counts of words and pairs are one table, spread over tasks by
-hash.  Documents are gathered in chunks, and a chunk joins that table once for
-each different word or pair that it holds: its hashes go to their parts of the
-table, are added up there with all other chunks' counts, and the totals come
-back.  So a frequent word is one row a chunk, and no task gathers its
-occurrences.
+"""How expected each document is, by an n-gram model of all other documents.
+
+A word scores how often it follows the two words before it.  Where these three
+stand together in no other document, it scores 0.4 times what it does after one
+word, and where that pair is unknown too, 0.4 times how frequent it is at all
+("stupid backoff").
+
+The counts of all n-grams are one table, spread over tasks by hash.  Documents
+are gathered in chunks, and a chunk joins that table once for each different
+n-gram that it holds: its hashes go to their parts of the table, are added up
+there with all other chunks' counts, and the totals come back.  So a frequent
+word is counted once a chunk, and no task gathers its occurrences.  Hashes for
+the same part travel in one row, so a chunk never sends more rows than it has
+different n-grams, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import functions as F
 from streamland.sources.tables import read_table
 
 BACKOFF = 0.4
+ORDER = 3  # words in the longest n-grams
 CHUNK_BYTES = 8 << 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -41,69 +46,98 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[used][there], owner[there]
 
 
-def hashed_pairs(words: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word with the one before it, and the places where there is one before."""
-    places = np.flatnonzero(owner[1:] == owner[:-1]) + 1
-    pairs = (words[places - 1] ^ (words[places - 1] >> np.uint64(29))) * MIXER + words[places]
-    pairs = (pairs ^ (pairs >> np.uint64(32))) * MIXER
-    return pairs ^ (pairs >> np.uint64(32)), places
+def hashed_grams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``order`` words: the places where so many words of one text end, and their hashes."""
+    before = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    grams, last = [(np.arange(len(words)), words)], words
+    for size in range(2, order + 1):
+        ends = np.flatnonzero(before >= size - 1)
+        mixed = (last[ends - 1] ^ (last[ends - 1] >> np.uint64(29))) * MIXER + words[ends]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * MIXER
+        mixed ^= mixed >> np.uint64(32)
+        grams.append((ends, mixed))
+        last = np.zeros_like(words)
+        last[ends] = mixed
+    return grams
 
 
-def asked_counts(texts: list[str], parts: int) -> pd.DataFrame:
-    """A chunk's different words and pairs with their counts, as one row for each part of the table."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all first bytes before all second ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def asked_counts(texts: list[str], parts: int, order: int) -> pd.DataFrame:
+    """A chunk's different n-grams with their counts, as one row for each part of the table that has any."""
     words, owner = hashed_words(texts)
-    hashes, counts = np.unique(np.concatenate([words, hashed_pairs(words, owner)[0]]), return_counts=True)
-    part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-    filled, starts = np.unique(part, return_index=True)
-    return pd.DataFrame({"part": filled.astype(np.int32), "hashes": [x.tobytes() for x in np.split(hashes, starts[1:])],
-                         "counts": [x.tobytes() for x in np.split(counts.astype(np.int64), starts[1:])]}
-                        if len(hashes) else {"part": [], "hashes": [], "counts": []})
+    grams = hashed_grams(words, np.bincount(owner, minlength=len(texts)), order)
+    hashes, counts = np.unique(np.concatenate([x for _, x in grams]), return_counts=True)
+    filled, starts = np.unique((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+    ends = np.append(starts[1:], len(hashes))
+    return pd.DataFrame({
+        "part": filled.astype(np.int32),
+        "hashes": [packed(np.diff(hashes[a:b], prepend=np.uint64(0))) for a, b in zip(starts, ends)] if len(hashes) else [],
+        "counts": [packed(counts[a:b].astype(np.uint32)) for a, b in zip(starts, ends)] if len(hashes) else []})
 
 
 def add_up(asked: pd.DataFrame) -> pd.DataFrame:
     """Total counts over all chunks for every hash that a chunk sent to this part."""
-    hashes = [np.frombuffer(x, np.uint64) for x in asked["hashes"]]
-    _, place = np.unique(np.concatenate(hashes), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x, np.int64) for x in asked["counts"]])
-    totals = np.zeros(int(place.max()) + 1, np.int64)
-    np.add.at(totals, place, counts)
+    hashes = [np.cumsum(unpacked(x, np.uint64), dtype=np.uint64) for x in asked["hashes"]]
+    known, place = np.unique(np.concatenate(hashes), return_inverse=True)
+    totals = np.zeros(len(known), np.int64)
+    np.add.at(totals, place, np.concatenate([unpacked(x, np.uint32) for x in asked["counts"]]).astype(np.int64))
     answers = np.split(totals[place], np.cumsum([len(x) for x in hashes])[:-1])
-    return pd.DataFrame({"chunk": asked["chunk"], "part": asked["part"], "totals": [x.tobytes() for x in answers]})
+    return pd.DataFrame({"chunk": asked["chunk"], "part": asked["part"], "totals": [packed(x) for x in answers]})
 
 
-def elsewhere(hashes: np.ndarray, owner: np.ndarray, known: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """How often each word or pair stands in other documents than its own."""
-    place = np.searchsorted(known, hashes)
-    _, inverse, own = np.unique(owner * np.int64(len(known)) + place, return_inverse=True, return_counts=True)
-    return totals[place] - own[inverse]
+def elsewhere(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray) -> np.ndarray:
+    """How often each n-gram stands in other texts than its own; ``totals`` are in the order of the hashes."""
+    by_hash = np.argsort(hashes, kind="stable")  # texts stay in order among equal hashes
+    hashes, owner = hashes[by_hash], owner[by_hash]
+    new = np.append(True, hashes[1:] != hashes[:-1])
+    begins = np.flatnonzero(new | np.append(True, owner[1:] != owner[:-1]))
+    own = np.diff(begins, append=len(hashes))
+    found = np.empty(len(hashes), np.int64)
+    found[by_hash] = totals[np.cumsum(new) - 1] - np.repeat(own, own)
+    return found
 
 
-def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int) -> tuple[np.ndarray, np.ndarray]:
+def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of words and the summed logarithm of their scores for each text.
 
-    ``totals`` has the corpus counts of the texts' different words and pairs,
-    in the order of their hashes.
+    ``totals`` has the corpus counts of the texts' different n-grams, in the
+    order of their hashes.
     """
     words, owner = hashed_words(texts)
-    pairs, places = hashed_pairs(words, owner)
-    known = np.unique(np.concatenate([words, pairs]))
     lengths = np.bincount(owner, minlength=len(texts))
-    single = elsewhere(words, owner, known, totals)
-    others = np.maximum(corpus_words - lengths, 1)[owner]
+    if not len(words):
+        return lengths, np.zeros(len(texts))
+    grams = hashed_grams(words, lengths, order)
+    found = elsewhere(np.concatenate([x for _, x in grams]), np.concatenate([owner[ends] for ends, _ in grams]), totals)
+    counts = np.split(found, np.cumsum([len(ends) for ends, _ in grams])[:-1])
     # A word that stands nowhere else counts as if one more step back had found it once.
-    scores = np.where(single > 0, single, BACKOFF) / others
-    together = elsewhere(pairs, owner[places], known, totals)
-    scores[places] = np.where(together > 0, together / np.maximum(single[places - 1], 1), BACKOFF * scores[places])
+    scores = np.where(counts[0] > 0, counts[0], BACKOFF) / np.maximum(corpus_words - lengths, 1)[owner]
+    shorter = counts[0]
+    for (ends, _), together in zip(grams[1:], counts[1:]):
+        scores[ends] = np.where(together > 0, together / np.maximum(shorter[ends - 1], 1), BACKOFF * scores[ends])
+        shorter = np.zeros(len(words), np.int64)
+        shorter[ends] = together
     return lengths, np.bincount(owner, weights=np.log(scores), minlength=len(texts))
 
 
-def backoff_scores(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_words, log_score`` for ``documents(doc_id, text, ...)``.
+def backoff_scores(documents: DataFrame, order: int = ORDER) -> DataFrame:
+    """``doc_id, n_words, log_score`` for ``documents(doc_id, text, ...)``, by n-grams of up to ``order`` words.
 
     ``log_score`` is the sum of the words' natural logarithms; divided by
     ``n_words`` it compares documents of any length, and copies of other
     documents score highest.  Texts that are null or without words have 0 of
-    both.  ``doc_id`` must not be null; other columns are not returned.
+    both.  ``doc_id`` must not be null; rows with the same one are documents of
+    their own.  An empty table gives an empty result, and other columns are not
+    returned.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     total = texts.agg(F.sum(F.octet_length("text")).alias("bytes"),
@@ -112,12 +146,12 @@ def backoff_scores(documents: DataFrame) -> DataFrame:
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
     def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return asked_counts(rows.sort_values("doc_id")["text"].tolist(), parts).assign(chunk=key[0])
+        return asked_counts(rows["text"].tolist(), parts, order).assign(chunk=key[0])
 
     def score(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("doc_id")
-        answers = answers.sort_values("part")["totals"]
-        lengths, scores = score_texts(rows["text"].tolist(), np.frombuffer(b"".join(answers), np.int64), total["words"])
+        totals = [unpacked(x, np.int64) for x in answers.sort_values("part")["totals"]]
+        lengths, scores = score_texts(rows["text"].tolist(), np.concatenate([np.zeros(0, np.int64), *totals]),
+                                      total["words"], order)
         return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_words": lengths, "log_score": scores})
 
     by_chunk = chunked.groupBy("chunk")

@@ -20,7 +20,7 @@ from streamland.llm.working import boxed, unboxed
 from streamland.sources.tables import read_table
 
 UNDETERMINED = "und"
-SAMPLE_PER_LANGUAGE = 300  # labelled documents that training looks at, on average
+SAMPLE_PER_LANGUAGE = 300  # labelled texts that training looks at, on average
 FEATURES = 1 << 13
 ORDERS = (1, 2, 3)
 BLOCK_BYTES = 1 << 20
@@ -116,22 +116,32 @@ def fit_separator(rows: np.ndarray, positive: np.ndarray, steps: int = 100) -> t
     return w[:-1], float(w[-1])
 
 
-def fit_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
-    """Fit on labelled texts; each also serves as a short one, cut to a few words."""
+def training_samples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The feature counts of labelled texts; each also serves as a short one, cut to a few words."""
+    for rows in batches:
+        samples = []
+        for label, number, text in zip(rows["lang"], rows["number"], rows["text"]):
+            words = text.split()
+            middle = len(words) // 2
+            for short, part in enumerate((text, " ".join(words[middle:middle + 8]))):
+                counts = np.zeros(FEATURES, np.int64)
+                for features in ngram_features(part):
+                    counts += np.bincount(features, minlength=FEATURES)
+                used = np.flatnonzero(counts)
+                if len(used):
+                    samples.append((label, number, short, used, counts[used]))
+        yield pd.DataFrame(samples, columns=["lang", "number", "short", "features", "counts"])
+
+
+def fit_language_model(samples: pd.DataFrame) -> LanguageModel:
+    """Fit on what ``training_samples`` made of labelled texts."""
+    labels = samples["lang"].tolist()
     languages = sorted(set(labels))
     families = sorted({family_of(language) for language in languages})
-    samples, truth = [], []
-    for text, label in zip(texts, labels):
-        words = text.split()
-        middle = len(words) // 2
-        for part in (text, " ".join(words[middle:middle + 8])):
-            counts = np.zeros(FEATURES, np.float32)
-            for features in ngram_features(part):
-                counts += np.bincount(features, minlength=FEATURES)
-            if counts.sum():
-                samples.append(counts / counts.sum())
-                truth.append(languages.index(label))
-    rows, truth = np.array(samples, np.float32).reshape(-1, FEATURES), np.array(truth, np.int64)
+    rows = np.zeros((len(samples), FEATURES), np.float32)
+    for row, features, counts in zip(rows, samples["features"], samples["counts"]):
+        row[features] = np.asarray(counts) / np.sum(counts)
+    truth = np.array([languages.index(label) for label in labels], np.int64)
     scale = 1 / (np.sqrt(rows.var(axis=0)) + 1e-4) if len(rows) else np.ones(FEATURES)
     rows = np.hstack([rows * scale.astype(np.float32) / 30, np.ones((len(rows), 1), np.float32)])
     kin = np.array([families.index(family_of(language)) for language in languages])
@@ -147,16 +157,21 @@ def fit_language_model(texts: list[str], labels: list[str]) -> LanguageModel:
 def train_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from ``documents(text, lang)``; rows with a null in either are passed over.
 
-    Training reads ``per_language`` documents of each language on average,
-    drawn at random from all of them.
+    Training reads ``per_language`` different texts of each language on
+    average, chosen by a hash of the text, so neither copies nor the layout of
+    the table change the model.  Their features are counted in tasks; no text
+    reaches Spark's driver.  Without any labelled text every prediction is ``und``.
     """
-    labelled = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang")
-    counts = {lang: count for lang, count in labelled.groupBy("lang").count().collect()}  # a row a language
-    if not counts:
+    labelled = (documents.where("text IS NOT NULL AND lang IS NOT NULL")
+                .select("lang", F.xxhash64("text").alias("number"), "text"))
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("number")).collect()  # a row a language
+    if not sizes:
         return LanguageModel([], [], [], np.zeros((FEATURES, 0), np.float32), np.zeros(0))
-    sample = labelled.sampleBy("lang", {lang: min(1.0, per_language / n) for lang, n in counts.items()}, seed=7)
-    rows = sample.toPandas()
-    return fit_language_model(rows["text"].tolist(), rows["lang"].tolist())
+    shares = F.create_map(*[F.lit(x) for lang, texts in sizes for x in (lang, per_language / max(texts, 1))])
+    drawn = labelled.where(F.col("number") / 2.0**64 + 0.5 < shares[F.col("lang")]).distinct()
+    samples = drawn.mapInPandas(
+        training_samples, "lang string, number long, short int, features array<int>, counts array<int>").toPandas()
+    return fit_language_model(samples.sort_values(["lang", "number", "short"]))
 
 
 def language_columns(text: Column, model: LanguageModel) -> Column:

@@ -17,7 +17,7 @@ from streamland.llm.working import WorkingTables, boxed, running_offsets, unboxe
 from streamland.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
-RANK_BUCKETS = 64
+RANKED_TOGETHER = 50_000  # pieces of one length that a task numbers, about
 
 
 def tokenizer_file(folder: str | None = None) -> str:
@@ -68,15 +68,20 @@ def best_fit_pack(pieces: DataFrame, work: WorkingTables, capacity: int = SEQUEN
     ``capacity``; other rows raise an error.  Equal rows are packed each by
     itself, and an empty table gives an empty result.
     """
-    bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_BUCKETS))
-    rows = work.save(boxed(pieces, length="length", bucket=bucket, doc_id="doc_id", piece="piece"))
-    totals = work.save(running_offsets(rows.groupBy("length", "bucket").agg(F.count("*").alias("count")),
-                                       ["bucket"], {"count": "before"}, ["length"]))
+    spark = pieces.sparkSession
+    rows = work.save(boxed(pieces, length="length", doc_id="doc_id", piece="piece"))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in totals.groupBy("length").agg(F.sum("count")).collect():  # a row a length
+    for length, count in rows.groupBy("length").count().collect():  # a row a length
         if length is None or not 0 < length <= capacity:
             raise ValueError(f"piece of {length} tokens; sequences hold 1 to {capacity}")
         counts[length] = count
+    # However many pieces share a length, as full ones do, each task numbers a bounded share of them.
+    buckets = spark.createDataFrame([(length, int(count) // RANKED_TOGETHER + 1) for length, count in enumerate(counts)],
+                                    "length long, buckets long")
+    rows = rows.join(F.broadcast(buckets), "length").withColumn(
+        "bucket", F.pmod(F.xxhash64("doc_id", "piece"), F.col("buckets")))
+    totals = work.save(running_offsets(rows.groupBy("length", "bucket").agg(F.count("*").alias("count")),
+                                       ["bucket"], {"count": "before"}, ["length"]))
     plan = packing_plan(counts, capacity)
     begins = plan[:, 0] << 40 | plan[:, 1]
 

@@ -139,19 +139,24 @@ def test_passages_go_wherever_they_begin_and_end(documents, work):
     assert [len(words) for words in want[:4]] == [300, 14, 63, 63]
 
 
-def test_scores_match_counts_of_other_documents(documents, monkeypatch):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_match_counts_of_other_documents(documents, monkeypatch, order):
     monkeypatch.setattr(corpus_scores, "CHUNK_BYTES", 2000)
-    got = {r.doc_id: r for r in corpus_scores.backoff_scores(documents(TEXTS)).collect()}
+    got = {r.doc_id: r for r in corpus_scores.backoff_scores(documents(TEXTS), order).collect()}
     split = [(text or "").lower().split() for text in TEXTS]
-    grams = [Counter(words) + Counter(zip(words, words[1:])) for words in split]
+    grams = [Counter(tuple(words[i:i + n]) for n in range(1, order + 1) for i in range(len(words) - n + 1)) for words in split]
     whole, corpus = sum(grams, Counter()), sum(map(len, split))
     for i, words in enumerate(split):
-        count, score = (lambda gram: whole[gram] - grams[i][gram]), 0.0
-        for at, word in enumerate(words):
-            alone = (count(word) or 0.4) / (corpus - len(words))
-            pair = count((words[at - 1], word)) if at else 0
-            score += math.log(pair / count(words[at - 1]) if pair else 0.4 * alone if at else alone)
-        assert got[i].n_words == len(words) and got[i].log_score == pytest.approx(score)
+        count = lambda gram: whole[gram] - grams[i][gram]
+
+        def score(gram):
+            if len(gram) == 1:
+                return (count(gram) or 0.4) / (corpus - len(words))
+            return count(gram) / count(gram[:-1]) if count(gram) else 0.4 * score(gram[1:])
+
+        want = sum(math.log(score(tuple(words[max(0, at + 1 - order):at + 1]))) for at in range(len(words)))
+        assert got[i].n_words == len(words) and got[i].log_score == pytest.approx(want)
+    assert corpus_scores.backoff_scores(documents(TEXTS).limit(0), order).count() == 0
 
 
 def test_personal_data_by_format_and_by_context(documents, work):
@@ -247,6 +252,15 @@ def test_languages_are_told_apart_on_unseen_texts(spark):
     assert 0 <= model.predict("x")[1] <= 1
 
 
+def test_language_training_ignores_layout_and_copies(spark):
+    rows = [(prose(i, 40), "en" if i % 2 else "de") for i in range(60)]
+    train = lambda rows, parts: language.train_language_model(
+        spark.createDataFrame(rows, "text string, lang string").repartition(parts), 20)
+    model, other = train(rows, 1), train(rows[::-1] + rows[:1] * 500, 7)
+    assert model.languages == ["de", "en"] and np.array_equal(model.weights, other.weights)
+    assert train([], 2).predict("some text") == ("und", 0.0)
+
+
 def test_digest_of_no_personal_data_is_that_of_an_empty_text(documents, work):
     found = personal_data.find_personal_data(documents([None, "nothing here"]), work)
     assert {r[0] for r in found.select(personal_data.F.sha2(personal_data.spelled(found.spans), 256)).collect()} == {
