@@ -28,7 +28,8 @@ from streamland.sources.tables import read_table
 
 BACKOFF = 0.4
 ORDER = 3  # words in the longest n-grams
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 5 << 20
+SAFE_BITS = 20  # about one n-gram in 2 to this power is taken for another
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -41,13 +42,13 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     coded = words.flatten().dictionary_encode()
     hashes = np.array([xxhash.xxh64_intdigest(word.encode()) for word in coded.dictionary.to_pylist()], np.uint64)
     filled = np.array([bool(length) for length in pc.binary_length(coded.dictionary).to_pylist()], bool)
-    used, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(texts)), np.diff(words.offsets.to_numpy()))
+    used, owner = coded.indices.to_numpy(), np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(words.offsets.to_numpy()))
     there = filled[used]
     return hashes[used][there], owner[there]
 
 
-def hashed_grams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For 1 to ``order`` words: the places where so many words of one text end, and their hashes."""
+def hashed_grams(words: np.ndarray, lengths: np.ndarray, order: int, bits: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For 1 to ``order`` words: the places where so many words of one text end, and their hashes of ``bits`` bits."""
     before = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     grams, last = [(np.arange(len(words)), words)], words
     for size in range(2, order + 1):
@@ -58,7 +59,12 @@ def hashed_grams(words: np.ndarray, lengths: np.ndarray, order: int) -> list[tup
         grams.append((ends, mixed))
         last = np.zeros_like(words)
         last[ends] = mixed
-    return grams
+    return [(ends, hashes >> np.uint64(64 - bits)) for ends, hashes in grams]
+
+
+def hash_bits(corpus_words: int, order: int) -> int:
+    """The length of hashes that tell the n-grams of so many words apart; longer ones only take more room."""
+    return min(64, max(32, (corpus_words * order).bit_length() + SAFE_BITS))
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -71,12 +77,12 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def asked_counts(texts: list[str], parts: int, order: int) -> pd.DataFrame:
+def asked_counts(texts: list[str], parts: int, order: int, bits: int) -> pd.DataFrame:
     """A chunk's different n-grams with their counts, as one row for each part of the table that has any."""
     words, owner = hashed_words(texts)
-    grams = hashed_grams(words, np.bincount(owner, minlength=len(texts)), order)
+    grams = hashed_grams(words, np.bincount(owner, minlength=len(texts)), order, bits)
     hashes, counts = np.unique(np.concatenate([x for _, x in grams]), return_counts=True)
-    filled, starts = np.unique((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
+    filled, starts = np.unique((hashes >> np.uint64(bits - 32)) * np.uint64(parts) >> np.uint64(32), return_index=True)
     ends = np.append(starts[1:], len(hashes))
     return pd.DataFrame({
         "part": filled.astype(np.int32),
@@ -106,7 +112,8 @@ def elsewhere(hashes: np.ndarray, owner: np.ndarray, totals: np.ndarray) -> np.n
     return found
 
 
-def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order: int) -> tuple[np.ndarray, np.ndarray]:
+def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order: int,
+                bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The number of words and the summed logarithm of their scores for each text.
 
     ``totals`` has the corpus counts of the texts' different n-grams, in the
@@ -116,7 +123,7 @@ def score_texts(texts: list[str], totals: np.ndarray, corpus_words: int, order:
     lengths = np.bincount(owner, minlength=len(texts))
     if not len(words):
         return lengths, np.zeros(len(texts))
-    grams = hashed_grams(words, lengths, order)
+    grams = hashed_grams(words, lengths, order, bits)
     found = elsewhere(np.concatenate([x for _, x in grams]), np.concatenate([owner[ends] for ends, _ in grams]), totals)
     counts = np.split(found, np.cumsum([len(ends) for ends, _ in grams])[:-1])
     # A word that stands nowhere else counts as if one more step back had found it once.
@@ -143,15 +150,16 @@ def backoff_scores(documents: DataFrame, order: int = ORDER) -> DataFrame:
     total = texts.agg(F.sum(F.octet_length("text")).alias("bytes"),
                       F.sum(F.size(F.filter(F.split("text", r"(?U)\s+"), lambda word: word != ""))).alias("words")).first()
     parts = (total["bytes"] or 0) // CHUNK_BYTES + 1
+    bits = hash_bits(total["words"] or 0, order)
     chunked = texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int"))
 
     def ask(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        return asked_counts(rows["text"].tolist(), parts, order).assign(chunk=key[0])
+        return asked_counts(rows["text"].tolist(), parts, order, bits).assign(chunk=key[0])
 
     def score(key: tuple, rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         totals = [unpacked(x, np.int64) for x in answers.sort_values("part")["totals"]]
         lengths, scores = score_texts(rows["text"].tolist(), np.concatenate([np.zeros(0, np.int64), *totals]),
-                                      total["words"], order)
+                                      total["words"], order, bits)
         return pd.DataFrame({"doc_id": rows["doc_id"].to_numpy(), "n_words": lengths, "log_score": scores})
 
     by_chunk = chunked.groupBy("chunk")
