@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streamland.llm import near_vectors, top_matches
 
@@ -26,6 +27,28 @@ def test_top_matches_equal_brute_force(spark):
     assert top_matches.top_matches(table, table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("most, rows_at_once", [(3, 7), (30_000, 7), (2**28, 50), (3, 1000)])
+def test_block_matches_of_any_size_are_exact(most, rows_at_once, monkeypatch):
+    monkeypatch.setattr(top_matches, "ROWS_AT_ONCE", rows_at_once)
+    draw = np.random.default_rng(2)
+    rows = draw.integers(-most, most + 1, (90, 4)) * (draw.random((90, 4)) < [1, 0.5, 0.1, 0.05])
+    ids = draw.permutation(90)
+    got = list(zip(*top_matches.block_matches(ids[:20], rows[:20], ids, rows, 5)))
+    want = []
+    for query, row in zip(ids[:20], rows):
+        scores = rows @ row
+        want += [(query, ids[j], scores[j]) for j in [j for j in np.lexsort((ids, -scores)) if ids[j] != query][:5]]
+    assert got == want
+
+
+def test_queries_reach_few_large_blocks(spark, monkeypatch):
+    # Every block gets a copy of all queries, so there are no more blocks than four cores can use.
+    monkeypatch.setattr(top_matches, "LEAST_ROWS_PER_BLOCK", 10)
+    table = spark.range(20_000).select("id", F.array(F.col("id") % 7, F.col("id") % 5).alias("vector"))
+    plan = top_matches.top_matches(table.where("id % 50 = 0"), table)._jdf.queryExecution().analyzed().toString()
+    assert "array<smallint>" in plan and "sequence(0, 15" in plan
+
+
 @pytest.mark.parametrize("per_cell", [near_vectors.PER_CELL, 1])
 def test_links_reach_recall_and_hold_no_false_ones(spark, work, per_cell, monkeypatch):
     # Smaller cells give as many centres as a table of millions has.
