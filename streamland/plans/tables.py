@@ -20,6 +20,7 @@ from streamland.operators.routes import route_records as _route_records
 from streamland.operators.sparse import as_sparse, merge_sparse
 from streamland.session import run_folder
 from streamland.sinks import tables as S
+from streamland.sinks.days import NO_DAY
 from streamland.sinks.files import path_exists
 from streamland.sources import tables as T
 
@@ -200,10 +201,11 @@ def dedup_landed(spark: SparkSession, path: str) -> DataFrame:
     """
     table = spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path)
     ident = ["topic", "partition", "offset"]
-    dup_days = (table.groupBy("date", *ident).count().where(F.col("count") > 1)
-                .select(F.col("date").alias("_day")).distinct())
-    fixed = (table.join(dup_days, table["date"].eqNullSafe(dup_days["_day"]), "left_semi")
-             .dropDuplicates(ident))
+    day = F.coalesce("date", F.lit(NO_DAY))
+    # A row a day.  A join on the day would gather each day's rows in one task.
+    dup_days = [row.day for row in table.groupBy(day.alias("day"), *ident).count().where(F.col("count") > 1)
+                .select("day").distinct().collect()]
+    fixed = table.where(day.isin(dup_days)).dropDuplicates(ident)
     S.overwrite_partitions(S.stable(fixed).hint("rebalance", "date"), path, ["date"])
     return spark.read.schema(LANDED_MESSAGE_SCHEMA).parquet(path)
 

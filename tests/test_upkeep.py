@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from streamland.functions.payload import RECORD, text_only
 from streamland.plans import landing as L
 from streamland.plans import upkeep as U
+from streamland.plans.tables import dedup_landed
 from streamland.sinks import days
 from streamland.sinks import tables as S
 
@@ -97,6 +98,21 @@ def test_a_new_field_is_filled_for_old_and_later_rows(spark, scratch, log, stop)
     assert landed.count() == 30
 
 
+def test_copies_are_removed_without_gathering_days(spark, scratch):
+    copies = spark.range(200).select(
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") % 150).alias("offset"), F.lit("x").alias("string"),
+        F.lit(None).cast("timestamp").alias("time"), F.lit(1).alias("int"), F.lit(True).alias("bool"),
+        F.when(F.col("id") % 150 % 3 > 0, F.concat(F.lit("2026030"), F.col("id") % 150 % 3)).alias("date"))
+    copies.write.partitionBy("date").parquet(f"{scratch}/landed")
+    joined = []
+    stable, S.stable = S.stable, lambda rows: joined.append(rows._jdf.queryExecution().analyzed().toString()) or stable(rows)
+    try:
+        left = dedup_landed(spark, f"{scratch}/landed").collect()
+    finally:
+        S.stable = stable
+    assert sorted(r.offset for r in left) == list(range(150)) and "Join" not in joined[0]
+
+
 def test_a_day_can_lose_all_its_rows(spark, scratch, log):
     target = f"{scratch}/landed"
     L.land_new_messages(spark, log, "a", target)
