@@ -75,15 +75,41 @@ def day_files(rows: DataFrame, by: str = "date") -> DataFrame:
                                         F.sum("size").alias("bytes"))
 
 
+def places_of_files(sizes: list[tuple[str, int]], cores: int) -> list[tuple[str, int, int]]:
+    """``day, first, files`` for each of the ``sizes`` (day and bytes), and so the tasks that write them.
+
+    A large day is written as files of about ``FILE_BYTES``, each by a task of
+    its own from number ``first`` on.  Small days share a task as long as they
+    come to no more than one file or a core's share.
+    """
+    share = min(FILE_BYTES, sum(size for _, size in sizes) / cores)
+    places, task, filled = [], 0, 0
+    for day, size in sizes:
+        files = max(-(-size // FILE_BYTES), 1)
+        if filled and filled + size > share:
+            task, filled = task + 1, 0
+        places.append((day, task, files))
+        task, filled = task + files - 1, filled + size / files
+    return places
+
+
 def _in_few_files(rows: DataFrame, by: str) -> DataFrame:
-    """``rows`` dealt so that each day is written as one file, or as files of about ``FILE_BYTES``."""
-    sizes = day_files(rows, by).select(F.col("date").alias("_date"), F.ceil(F.col("bytes") / FILE_BYTES).alias("_files"))
-    total = sizes.agg(F.coalesce(F.sum("_files"), F.lit(0))).first()[0]
-    tasks = max(total, 1) if total > 4096 else min(max(total, 1), rows.sparkSession.sparkContext.defaultParallelism)
+    """``rows`` dealt so that each day is written as one file, or as files of about ``FILE_BYTES``.
+
+    However much there is, no task gets more than one such file's worth of rows.
+    """
+    spark = rows.sparkSession
+    sizes = [(row.day, row.bytes) for row in day_files(rows, by).select(F.coalesce("date", F.lit(NO_DAY)).alias("day"), "bytes")
+             .orderBy("day").collect()]  # a row a day
+    if not sizes:
+        return rows
+    places = places_of_files(sizes, spark.sparkContext.defaultParallelism)
+    _, last, files = places[-1]
+    placed = F.broadcast(spark.createDataFrame(places, "_day string, _first int, _files int"))
     part = F.pmod(F.xxhash64(*[c for c in ("topic", "partition", "offset") if c in rows.columns] or rows.columns),
-                  F.col("_files"))
-    return (rows.join(sizes, F.col(by).eqNullSafe(F.col("_date"))).withColumn("_part", part)
-            .repartition(int(tasks), by, "_part").select(*rows.columns))
+                  F.col("_files")).cast("int")
+    return (rows.join(placed, _day(by) == F.col("_day")).withColumn("_task", F.col("_first") + part)
+            .repartitionById(last + files, F.col("_task")).select(*rows.columns))
 
 
 def _finish(spark: SparkSession, table: str, replacement: str, days: list[str], schema,

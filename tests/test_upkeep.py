@@ -98,6 +98,17 @@ def test_a_new_field_is_filled_for_old_and_later_rows(spark, scratch, log, stop)
     assert landed.count() == 30
 
 
+@pytest.mark.parametrize("sizes", [[("", 3), ("a", 4), ("b", 50), ("c", 1)], [("a", 950), ("b", 10), ("c", 10), ("d", 201)],
+                                   [(str(day), 60) for day in range(300)]])
+def test_no_task_writes_more_than_a_file(sizes, monkeypatch):
+    monkeypatch.setattr(days, "FILE_BYTES", 100)
+    tasks = Counter()
+    for (day, size), (named, first, files) in zip(sizes, days.places_of_files(sizes, 4), strict=True):
+        assert named == day and files == -(-size // 100)
+        tasks.update({first + part: size / files for part in range(files)})
+    assert max(tasks.values()) <= 100 and set(tasks) == set(range(len(tasks)))
+
+
 def test_copies_are_removed_without_gathering_days(spark, scratch):
     copies = spark.range(200).select(
         F.lit("t").alias("topic"), F.lit(0).alias("partition"), (F.col("id") % 150).alias("offset"), F.lit("x").alias("string"),
