@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import threading
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +30,7 @@ from streamland.session import run_folder
 from streamland.sinks import tables as S
 from streamland.sinks.files import is_dir, path_exists
 from streamland.sources import tables as T
+from streamland.streaming.positions import PositionsRead, staged
 
 # Trigger units a route may name, as Spark interval words.
 TRIGGER_UNITS = {"Seconds": "seconds", "Minutes": "minutes"}
@@ -96,7 +96,7 @@ def land_topic_stream(spark: SparkSession, data_dir: str, app: str, target: str,
 
     ``log_stream`` replaces the Parquet log with another stream of the same
     columns, such as ``sources.kafka.kafka_log_stream``; a Kafka source never
-    repeats a position, so no de-duplication state is kept for it.
+    repeats a position, so none are remembered for it.
     """
     query = start_landing_stream(spark, data_dir, app, target, max_files_per_trigger, trigger, log_stream)
     run_to_end(query)
@@ -115,11 +115,10 @@ def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: s
     route = load_route(spark, data_dir, app, FATAL_FOR_STREAM)
     topics = list(dict.fromkeys(route.topics))
     record = S.record_type(spark, target)
-    if log_stream is None:
+    log = log_stream
+    if log is None:
         log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-        messages = distinct_stream_messages(classify_messages(log.where(F.col("topic").isin(topics)), record))
-    else:
-        messages = classify_messages(log_stream.where(F.col("topic").isin(topics)), record)
+    messages = classify_messages(log.where(F.col("topic").isin(topics)), record)
 
     ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
     checkpoint = checkpoint or f"{target}/_checkpoints/landing"
@@ -146,26 +145,24 @@ def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: s
         new = (join_small(batch, landed_before, ["topic", "partition"], "left")
                .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
                .drop("resume_offset"))
-        new.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            seen = {(r.topic, r.partition): (r.first, r.end) for r in new.groupBy("topic", "partition").agg(
-                F.min("offset").alias("first"), (F.max("offset") + 1).alias("end")).collect()}  # a row a partition
-            if not seen:
-                return
-            begins = {place: ends.get(place, seen.get(place, (0, 0))[0]) for place in {*ends, *seen}}
-            ends.update({place: max(begin, seen.get(place, (0, 0))[1]) for place, begin in begins.items()})
-            ranges = spark.createDataFrame(
-                [(*place, begin, ends[place]) for place, begin in begins.items()],
-                "topic string, partition int, start_offset long, end_offset long")
-            rejected = F.col("reason").isNotNull()
-            commit_batch(new.where(~rejected).select(*T.MESSAGE_ID, *record.names),
-                         new.where(rejected).select(*T.MESSAGE_ID, "message", "reason"), ranges, app, target,
-                         f"{key}-run-{running['query'].runId}", next_seq, record)
-            next_seq += 2
-        finally:
-            new.unpersist()
-
-    running["query"] = (messages.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+        seen = {(r.topic, r.partition): (r.first, r.end) for r in new.groupBy("topic", "partition").agg(
+            F.min("offset").alias("first"), (F.max("offset") + 1).alias("end")).collect()}  # a row a partition
+        if not seen:
+            return
+        begins = {place: ends.get(place, seen.get(place, (0, 0))[0]) for place in {*ends, *seen}}
+        ends.update({place: max(begin, seen.get(place, (0, 0))[1]) for place, begin in begins.items()})
+        ranges = spark.createDataFrame(
+            [(*place, begin, ends[place]) for place, begin in begins.items()],
+            "topic string, partition int, start_offset long, end_offset long")
+        rejected = F.col("reason").isNotNull()
+        commit_batch(new.where(~rejected).select(*T.MESSAGE_ID, *record.names),
+                     new.where(rejected).select(*T.MESSAGE_ID, "message", "reason"), ranges, app, target,
+                     f"{key}-run-{running['query'].runId}", next_seq, record)
+        next_seq += 2
+
+    use = staged(spark, f"{checkpoint}/batches", land) if log_stream is not None \
+        else PositionsRead(spark, checkpoint).each_once(land)
+    running["query"] = (messages.writeStream.foreachBatch(use).option("checkpointLocation", checkpoint)
                         .trigger(processingTime=trigger or trigger_interval(route)).start())
     started.set()
     return running["query"]

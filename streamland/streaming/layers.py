@@ -18,6 +18,7 @@ from streamland.sinks.files import path_exists
 from streamland.sinks.tables import overwrite_partitions
 
 LAYERS = 16  # micro-batches between merges
+LAST = 2**63 - 1
 
 
 class LayeredTable:
@@ -25,19 +26,23 @@ class LayeredTable:
                  layers: int = LAYERS):
         self.spark, self.path, self.schema, self.combine, self.layers = spark, path, schema, combine, layers
 
-    def _merged_upto(self) -> int:
+    def _merged_upto(self, before: int = LAST) -> int:
         merges = f"{self.path}/merges"
         if not path_exists(self.spark, merges):
             return -1
-        return self.spark.read.schema("upto bigint").parquet(merges).agg(F.max("upto")).first()[0]
+        upto = self.spark.read.schema("upto bigint").parquet(merges).where(F.col("upto") < before).agg(F.max("upto")).first()[0]
+        return -1 if upto is None else upto
 
-    def rows(self) -> DataFrame:
-        """The last merged table, if there is one, combined with the layers added since."""
+    def rows(self, before: int = LAST) -> DataFrame:
+        """The last merged table, if there is one, combined with the layers added since.
+
+        Only micro-batches before ``before`` count.
+        """
         if not path_exists(self.spark, f"{self.path}/layers"):
             return self.spark.createDataFrame([], self.schema)
-        upto = self._merged_upto()
+        upto = self._merged_upto(before)
         rows = (self.spark.read.schema(self.schema + ", batch_id bigint").parquet(f"{self.path}/layers")
-                .where(F.col("batch_id") > upto).drop("batch_id"))
+                .where((F.col("batch_id") > upto) & (F.col("batch_id") < before)).drop("batch_id"))
         if upto >= 0:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/merged/{upto}"))
         return self.combine(rows)
