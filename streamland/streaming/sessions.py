@@ -18,8 +18,9 @@ from streamland.functions.columns import utf8_text
 from streamland.functions.payload import RECORD, decode_values, of_fields
 from streamland.session import run_folder
 from streamland.sources import tables as T
-from streamland.streaming.jobs import distinct_stream_messages, read_table_stream, run_to_end
+from streamland.streaming.jobs import read_table_stream, run_to_end
 from streamland.streaming.layers import LAYERS, LayeredTable
+from streamland.streaming.positions import PositionsRead
 
 GAP_SECONDS = 3600
 DEVICE = ["topic", "device"]
@@ -55,12 +56,16 @@ def stream_device_sessions(spark: SparkSession, data_dir: str, target: str, gap_
     """
     table = LayeredTable(spark, f"{target}/device_sessions", SCHEMA, partial(join_sessions, gap_seconds=gap_seconds), layers)
     log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-    readings = distinct_stream_messages(decode_values(log.where(F.col("key").isNotNull()), of_fields(RECORD, "time"),
-                                                      [*T.MESSAGE_ID, "key"]).where(F.col("time").isNotNull()))
-    query = (readings.select("topic", utf8_text("key").alias("device"), F.col("time").alias("session_start"),
-                             F.col("time").alias("session_end"), F.lit(1).cast("long").alias("readings"))
-             .writeStream.foreachBatch(table.add)
-             .option("checkpointLocation", f"{target}/_checkpoints/device_sessions").start())
+    readings = decode_values(log.where(F.col("key").isNotNull()), of_fields(RECORD, "time"),
+                             [*T.MESSAGE_ID, "key"]).where(F.col("time").isNotNull())
+    checkpoint = f"{target}/_checkpoints/device_sessions"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.add(batch.select("topic", utf8_text("key").alias("device"), F.col("time").alias("session_start"),
+                               F.col("time").alias("session_end"), F.lit(1).cast("long").alias("readings")), batch_id)
+
+    query = (readings.writeStream.foreachBatch(PositionsRead(spark, checkpoint).each_once(add))
+             .option("checkpointLocation", checkpoint).start())
     run_to_end(query)
     return table.rows()
 
