@@ -119,15 +119,15 @@ def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: s
     log = log_stream
     if log is None:
         log = read_table_stream(spark, data_dir, "message_log", T.LOG_SCHEMA, max_files_per_trigger)
-    messages = classify_messages(log.where(F.col("topic").isin(topics)), record)
-
     ledger = S.read_own_ledger(spark, target).where(F.col("app_name") == app)
     checkpoint = checkpoint or f"{target}/_checkpoints/landing"
     # Where this stream began, kept with its checkpoint: earlier messages were landed by others.
     begun = f"{checkpoint}/landed_before"
     if not path_exists(spark, begun):
         resume_offsets(ledger).select("topic", "partition", "resume_offset").write.parquet(begun)
-    landed_before = spark.read.parquet(begun)
+    due = (join_small(log.where(F.col("topic").isin(topics)), spark.read.parquet(begun), ["topic", "partition"], "left")
+           .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset"))))
+    messages = classify_messages(due, record)
 
     # The next ledger seq, each partition's end and the batches completed: read once per query start,
     # then advanced in memory, so micro-batches never rescan the ledger.
@@ -137,15 +137,12 @@ def start_landing_stream(spark: SparkSession, data_dir: str, app: str, target: s
         "app_name").agg(F.max_by("batch_key", "seq").alias("batch_key")).collect()}
     started, running = threading.Event(), {}
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(new: DataFrame, batch_id: int) -> None:
         nonlocal next_seq
         started.wait()
         key = f"stream-{running['query'].id}-{batch_id}"
         if key in finished:  # completed just before a crash, which kept the stream from noting it
             return
-        new = (join_small(batch, landed_before, ["topic", "partition"], "left")
-               .where(F.col("resume_offset").isNull() | (F.col("offset") >= F.col("resume_offset")))
-               .drop("resume_offset"))
         seen = {(r.topic, r.partition): (r.first, r.end) for r in new.groupBy("topic", "partition").agg(
             F.min("offset").alias("first"), (F.max("offset") + 1).alias("end")).collect()}  # a row a partition
         if not seen:

@@ -24,16 +24,16 @@ SCHEMA = "topic string, partition int, block bigint, bits binary"
 BatchUse = Callable[[DataFrame, int], None]
 
 
-def staged(spark: SparkSession, folder: str, use: BatchUse, key: list[str] | None = None) -> BatchUse:
+def staged(spark: SparkSession, folder: str, use: BatchUse, copies_by: list[str] | None = None) -> BatchUse:
     """A ``foreachBatch`` function that hands each micro-batch to ``use`` as a table of ``spark``.
 
     Streams are planned without adaptive execution, and so ``use`` could neither
     rebalance what it writes nor read a batch twice without computing it twice.
-    Of rows that agree in ``key`` one is kept.
+    Rows that agree in ``copies_by`` are copies of each other, and one of them is kept.
     """
     def stage(batch: DataFrame, batch_id: int) -> None:
         path = f"{folder}/{uuid.uuid4().hex}"
-        rows = batch.repartition(*key).dropDuplicates(key) if key else batch
+        rows = batch.repartition(*copies_by).distinct() if copies_by else batch
         rows.write.parquet(path)
         use(spark.read.schema(batch.schema).parquet(path), batch_id)
         remove_own(spark, path)

@@ -22,6 +22,14 @@ def test_repeated_positions_are_handed_over_once_and_replays_again(spark, scratc
     assert taken == [first, first, second, second, [("a", 0, 9)]]
 
 
+def test_a_stream_that_starts_over_takes_in_nothing_that_has_landed(spark, sf001, scratch):
+    for run in (1, 2):
+        query = J.start_landing_stream(spark, sf001, "lander_a", scratch, trigger="1 second", checkpoint=f"{scratch}/progress-{run}")
+        J.run_to_end(query)
+        taken = PositionsRead(spark, f"{scratch}/progress-{run}").table.rows()
+        assert taken.isEmpty() == (run == 2)
+
+
 def test_a_micro_batch_lands_in_one_file_a_day(spark, sf001, scratch):
     J.land_topic_stream(spark, sf001, "lander_a", scratch)
     files = spark.read.parquet(f"{scratch}/records").select("date", "_metadata.file_path").distinct().collect()
