@@ -9,6 +9,12 @@ from data_folders import data_root
 from streamland.operators import records as R
 from streamland.sources.tables import read_log
 
+
+def test_values_are_parsed_once(spark, sf001):
+    plan = R.decode_records(read_log(spark, sf001))._jdf.queryExecution().optimizedPlan()
+    assert "Filter" not in plan.toString()  # a test of its own ahead of the parser
+
+
 SAMPLE = b'{"string":"99224","time":1572006802000,"int":3969,"bool":false}'
 
 # Edge cases of the record rules, made up for the test.
