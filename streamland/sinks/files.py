@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _located(spark: SparkSession, path: str):
@@ -20,6 +20,16 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(found) and fs.getFileStatus(found).isDirectory()
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """Size of the files that ``rows`` is read from; 0 if it doesn't come from files."""
+    jvm, total = rows.sparkSession.sparkContext._jvm, 0
+    for file in rows.inputFiles():
+        found = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+        fs = found.getFileSystem(rows.sparkSession.sparkContext._jsc.hadoopConfiguration())
+        total += fs.getFileStatus(found).getLen()
+    return total
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made in this run."""
     fs, found = _located(spark, path)

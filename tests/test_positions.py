@@ -4,6 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from streamland.sources import tables as T
 from streamland.sources.tables import distinct_messages
 from streamland.streaming import jobs as J
 from streamland.streaming.positions import PositionsRead
@@ -36,6 +37,12 @@ def test_a_micro_batch_lands_in_one_file_a_day(spark, sf001, scratch):
     assert set(Counter(row.date for row in files).values()) == {1}
 
 
+def test_more_tasks_look_for_copies_the_larger_the_log_is(spark, sf001, monkeypatch):
+    monkeypatch.setattr(T, "DEALT_BYTES", 4000)
+    messages = distinct_messages(T.read_log(spark, sf001).select(*T.MESSAGE_ID))
+    assert messages.rdd.getNumPartitions() > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_copies_of_messages_are_not_looked_for_before_the_shuffle(spark):
     log = spark.range(10).select(F.lit("a").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"))
     plan = distinct_messages(log.unionByName(log))._jdf.queryExecution().executedPlan().toString()
