@@ -12,14 +12,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from streamland.functions.payload import RECORD, event_day, holds_records, parse_wire, record_texts, typed_fields
-from streamland.operators.offsets import resume_offsets
 from streamland.operators.broadcast import join_small
+from streamland.operators.marks import marked, message_set
+from streamland.operators.offsets import resume_offsets
 from streamland.operators.records import decode_records
 from streamland.plans.landing import app_messages, load_route, new_run_id
 from streamland.sinks import days
 from streamland.sinks import tables as S
 from streamland.sinks.files import path_exists
-from streamland.sources.tables import MESSAGE_ID
+from streamland.sources.tables import MESSAGE_ID, deal_by_size
 
 MISSING = "missing"
 REPEATED = "repeated"
@@ -34,6 +35,11 @@ def _day_names(rows: DataFrame) -> list[str]:
     return [row[0] for row in rows.select(F.coalesce("date", F.lit(days.NO_DAY))).distinct().collect()]
 
 
+def _evenly(rows: DataFrame) -> DataFrame:
+    """Rows of a landed table dealt to equal tasks; a scan puts its few large files together, and its many small ones."""
+    return deal_by_size(rows, MESSAGE_ID)
+
+
 def messages_landed(spark: SparkSession, messages: DataFrame, app: str, target: str) -> DataFrame:
     """The messages that the app's ledger under ``target`` covers; all of them if it has no ledger there."""
     if not path_exists(spark, f"{target}/{S.LEDGER}"):
@@ -204,7 +210,7 @@ def _remove_rejects(spark: SparkSession, target: str, leaving: DataFrame) -> Non
 
 
 def messages_before_deletion(messages: DataFrame) -> DataFrame:
-    """Ids of the messages that came before the last null value sent for their key.
+    """The set of the messages that came before the last null value sent for their key, as bitmaps.
 
     Keys are compared byte for byte, and the order is that of the log: time,
     partition, offset.  Messages without a key are never among them.
@@ -212,8 +218,8 @@ def messages_before_deletion(messages: DataFrame) -> DataFrame:
     sent = F.struct("timestamp", "partition", "offset")
     keyed = messages.where(F.col("key").isNotNull())
     deleted = (keyed.where(F.col("value").isNull()).groupBy("topic", "key").agg(F.max(sent).alias("_deleted")))
-    return (join_small(keyed.select(*MESSAGE_ID, "timestamp", "key"), deleted, ["topic", "key"])
-            .where(sent < F.col("_deleted")).select(*MESSAGE_ID).distinct())
+    return message_set(join_small(keyed.select(*MESSAGE_ID, "timestamp", "key"), deleted, ["topic", "key"])
+                       .where(sent < F.col("_deleted")))
 
 
 def erase_deleted(spark: SparkSession, messages: DataFrame, target: str, record: StructType = RECORD,
@@ -230,16 +236,15 @@ def erase_deleted(spark: SparkSession, messages: DataFrame, target: str, record:
     erased = S.stable(messages_before_deletion(messages))
     if path_exists(spark, table):
         days.finish_replacements(spark, table, schema)
-        held = S.read_stored(spark, target, record)
-        changed = _day_names(held.join(erased, MESSAGE_ID, "left_semi"))
+        held = marked(_evenly(S.read_stored(spark, target, record)), erased, "_erased")
+        changed = _day_names(held.where("_erased"))
         if changed:
-            days.replace_days(held.where(_of_days(changed)).join(erased, MESSAGE_ID, "left_anti"), table, schema, changed,
-                              stop_after)
+            days.replace_days(held.where(_of_days(changed) & ~F.col("_erased")), table, schema, changed, stop_after)
     quarantine = f"{target}/{S.REJECTS}"
     if path_exists(spark, quarantine) and not stop_after:
         days.finish_replacements(spark, quarantine, S.QUARANTINE_SCHEMA, "batch_key")
         rejects = spark.read.schema(S.QUARANTINE_SCHEMA).parquet(quarantine)
-        _remove_rejects(spark, target, S.stable(rejects.join(erased, MESSAGE_ID, "left_semi").select(*MESSAGE_ID, "batch_key")))
+        _remove_rejects(spark, target, S.stable(marked(rejects, erased, "_erased").where("_erased").select(*MESSAGE_ID, "batch_key")))
     return S.read_records(spark, target, record).select(*MESSAGE_ID, *S.landed_columns(record))
 
 

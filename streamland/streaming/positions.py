@@ -13,12 +13,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from streamland.operators.marks import BLOCK, PLACE, bit, is_set
 from streamland.sinks.files import remove_own
 from streamland.sources.tables import MESSAGE_ID
 from streamland.streaming.layers import LayeredTable
 
-BLOCK = 32768  # offsets in a bitmap
-PLACE = ["topic", "partition", "block"]
 SCHEMA = "topic string, partition int, block bigint, bits binary"
 
 BatchUse = Callable[[DataFrame, int], None]
@@ -44,10 +43,6 @@ def united(bitmaps: DataFrame) -> DataFrame:
     return bitmaps.groupBy(*PLACE).agg(F.bitmap_or_agg("bits").alias("bits"))
 
 
-def _bit():
-    return F.coalesce(F.pmod("offset", F.lit(BLOCK)), F.lit(0))
-
-
 class PositionsRead:
     """The positions that a stream's micro-batches have taken in, kept under ``path``."""
 
@@ -60,9 +55,7 @@ class PositionsRead:
         read = self.table.rows(before=batch_id).select(*[F.col(c).alias(f"_{c}") for c in PLACE], "bits")
         rows = messages.withColumn("block", F.floor(F.col("offset") / BLOCK))
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLACE]
-        byte = F.conv(F.hex(F.substring("bits", F.floor(_bit() / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-        is_read = F.call_function("getbit", byte, (_bit() % 8).cast("int")) == 1
-        return rows.join(read, same, "left").where(F.col("bits").isNull() | ~is_read).select(*messages.columns)
+        return rows.join(read, same, "left").where(F.col("bits").isNull() | ~is_set("bits")).select(*messages.columns)
 
     def each_once(self, use: BatchUse) -> BatchUse:
         """A ``foreachBatch`` function that hands ``use`` only messages at new positions.
@@ -72,6 +65,6 @@ class PositionsRead:
         def take(messages: DataFrame, batch_id: int) -> None:
             use(self.unread(messages, batch_id) if batch_id else messages, batch_id)
             bits = messages.groupBy("topic", "partition", F.floor(F.col("offset") / BLOCK).alias("block")).agg(
-                F.bitmap_construct_agg(_bit()).alias("bits"))
+                F.bitmap_construct_agg(bit()).alias("bits"))
             self.table.add(bits, batch_id)
         return staged(self.spark, f"{self.path}/batches", take, MESSAGE_ID)

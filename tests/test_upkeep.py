@@ -8,11 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamland.functions.payload import RECORD, text_only
+from streamland.operators import marks
 from streamland.plans import landing as L
 from streamland.plans import upkeep as U
 from streamland.plans.tables import dedup_landed
 from streamland.sinks import days
 from streamland.sinks import tables as S
+from streamland.sinks.files import input_bytes
+from streamland.sources import tables
 
 STOPS = [None, days.STOP_AFTER_COPY, days.STOP_AFTER_JOURNAL, days.STOP_BEFORE_CLOSING]
 
@@ -179,3 +182,21 @@ def test_deleted_keys_lose_what_was_sent_before(spark, scratch, log, stop):
     assert {path for path in files if "19700101" not in path and "19700109" not in path} <= after
     U.erase_deleted(spark, messages, target)
     assert files_of(target) == after
+
+
+def test_erasure_sorts_no_more_messages_in_a_task_as_the_log_grows(spark, scratch, log, monkeypatch):
+    log.write.parquet(f"{scratch}/log")
+    stored = spark.read.schema(log.schema).parquet(f"{scratch}/log")
+    monkeypatch.setattr(tables, "DEALT_BYTES", 8)
+    tasks = -(-input_bytes(stored) // 8)
+    for dealt in (U.messages_before_deletion(stored), marks.message_set(log, stored)):
+        assert f", {tasks}\n" in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_message_set_finds_its_messages_and_no_others(spark):
+    place = "topic string, partition int, offset bigint"
+    inside = [("a", 0, 0), ("a", 0, 32767), ("a", 0, 32768), ("a", 1, 9), ("b", 0, 10**12), ("a", 0, 0)]
+    outside = [("a", 0, 1), ("a", 1, 0), ("b", 0, 0), ("b", 0, 10**12 + 1), ("c", 0, 9)]
+    rows = marks.marked(spark.createDataFrame(inside + outside, place), marks.message_set(spark.createDataFrame(inside, place)), "known")
+    assert Counter((*row[:3], row.known) for row in rows.collect()) == Counter(
+        [(*m, True) for m in inside] + [(*m, False) for m in outside])
