@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from streamland.functions.payload import RECORD, event_day, holds_records, parse_wire, record_texts, typed_fields
+from streamland.functions.payload import (RECORD, decode_values, event_day, holds_records, parse_wire, record_texts,
+                                          typed_fields)
 from streamland.operators.broadcast import join_small
 from streamland.operators.marks import marked, message_set
 from streamland.operators.offsets import resume_offsets
@@ -61,13 +62,19 @@ def audit_landed(spark: SparkSession, messages: DataFrame, target: str, record:
     records recovered from a message that held several are never at fault.
     """
     times = StructType([f for f in record.fields if isinstance(f.dataType, TimestampType)][:1])
-    due = decode_records(messages, record=times).select(*MESSAGE_ID, event_day(times).alias("due_date"))
-    held = S.read_records(spark, target, record).where(F.col("item").isNull()).groupBy(*MESSAGE_ID).agg(
-        F.count("*").alias("copies"), F.first("date").alias("held_date"))
-    copies = F.coalesce("copies", F.lit(0))
-    return (due.withColumn("due", F.lit(True)).join(held, MESSAGE_ID, "full").where(copies != 1)
-            .select(*MESSAGE_ID, F.when(copies == 0, F.col("due_date")).otherwise(F.col("held_date")).alias("date"),
-                    F.when(copies == 0, MISSING).otherwise(REPEATED).alias("fault"), copies.cast("long").alias("copies")))
+    # Days as numbers, since text would make Spark sort all ids to group them.
+    day = lambda name, date: date.cast("int").alias(name)
+    none = F.lit(None).cast("int")
+    due = decode_values(messages, times, MESSAGE_ID).select(
+        *MESSAGE_ID, F.lit(0).alias("rows"), day("due", event_day(times)), day("held", none))
+    held = S.read_records(spark, target, record).where(F.col("item").isNull()).select(
+        *MESSAGE_ID, F.lit(1).alias("rows"), day("due", none), day("held", F.col("date")))
+    found = deal_by_size(due.unionByName(held), MESSAGE_ID).groupBy(*MESSAGE_ID).agg(
+        F.sum("rows").alias("copies"), F.max("due").alias("due"), F.max("held").alias("held"))
+    missing = F.col("copies") == 0
+    return found.where("copies <> 1").select(
+        *MESSAGE_ID, F.lpad(F.when(missing, F.col("due")).otherwise(F.col("held")).cast("string"), 8, "0").alias("date"),
+        F.when(missing, MISSING).otherwise(REPEATED).alias("fault"), "copies")
 
 
 def repair_landed(spark: SparkSession, messages: DataFrame, target: str, record: StructType = RECORD,
@@ -84,8 +91,11 @@ def repair_landed(spark: SparkSession, messages: DataFrame, target: str, record:
     faulty = _day_names(faults)
     if not faulty:
         return faults
-    held = S.read_records(spark, target, record).where(_of_days(faulty)).dropDuplicates([*MESSAGE_ID, "item"])
-    missing = messages.join(faults.where(F.col("fault") == MISSING).select(*MESSAGE_ID), MESSAGE_ID, "left_semi")
+    at_fault = lambda fault: S.stable(message_set(faults.where(F.col("fault") == fault), messages))
+    held = marked(_evenly(S.read_records(spark, target, record).where(_of_days(faulty))), at_fault(REPEATED), "_again")
+    again = F.col("_again") | F.col("item").isNotNull()
+    held = held.where(~again).unionByName(held.where(again).dropDuplicates([*MESSAGE_ID, "item"]))
+    missing = marked(messages, at_fault(MISSING), "_lost").where("_lost")
     added = decode_records(missing, record=record).select(
         "*", event_day(record).alias("date"), F.lit(f"repair-{new_run_id()}").alias("batch_key"))
     days.replace_days(held.unionByName(added, allowMissingColumns=True), table, schema, stop_after=stop_after)

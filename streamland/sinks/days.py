@@ -17,12 +17,13 @@ A replacement must not run while other jobs write to the same days.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamland.sinks.files import path_exists, remove_own
+from streamland.sinks.files import input_bytes, path_exists, remove_own
 
 FILE_BYTES = 128 << 20  # size of a day's files, about
 JOURNAL_SCHEMA = "replacement string, date string, done boolean"
@@ -93,14 +94,19 @@ def places_of_files(sizes: list[tuple[str, int]], cores: int) -> list[tuple[str,
     return places
 
 
-def _in_few_files(rows: DataFrame, by: str) -> DataFrame:
+def _days_of_copy(copy: DataFrame, by: str) -> list[tuple[str, int]]:
+    """Each day of a copy with its share of the bytes; a row a day reaches the driver."""
+    records = {row.day: row["count"] for row in copy.groupBy(_day(by).alias("day")).count().collect()}
+    each = input_bytes(copy) / max(sum(records.values()), 1)
+    return [(day, math.ceil(count * each)) for day, count in sorted(records.items())]
+
+
+def _in_few_files(rows: DataFrame, sizes: list[tuple[str, int]], by: str) -> DataFrame:
     """``rows`` dealt so that each day is written as one file, or as files of about ``FILE_BYTES``.
 
     However much there is, no task gets more than one such file's worth of rows.
     """
     spark = rows.sparkSession
-    sizes = [(row.day, row.bytes) for row in day_files(rows, by).select(F.coalesce("date", F.lit(NO_DAY)).alias("day"), "bytes")
-             .orderBy("day").collect()]  # a row a day
     if not sizes:
         return rows
     places = places_of_files(sizes, spark.sparkContext.defaultParallelism)
@@ -113,12 +119,12 @@ def _in_few_files(rows: DataFrame, by: str) -> DataFrame:
 
 
 def _finish(spark: SparkSession, table: str, replacement: str, days: list[str], schema,
-            stop_after: str | None = None, by: str = "date") -> None:
+            stop_after: str | None = None, by: str = "date", sizes: list[tuple[str, int]] | None = None) -> None:
     copy = spark.read.schema(schema).parquet(f"{_work(table)}/{replacement}")
-    (_in_few_files(copy, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    sizes = _days_of_copy(copy, by) if sizes is None else sizes
+    (_in_few_files(copy, sizes, by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(by).parquet(table))
-    filled = {row[0] for row in copy.select(_day(by)).distinct().collect()}
-    for day in set(days) - filled:  # days that lose all their rows
+    for day in set(days) - {day for day, _ in sizes}:  # days that lose all their rows
         copy.drop(by).limit(0).write.mode("overwrite").parquet(
             f"{table}/{by}={day or '__HIVE_DEFAULT_PARTITION__'}")
     if stop_after != STOP_BEFORE_CLOSING:
@@ -141,16 +147,16 @@ def replace_days(rows: DataFrame, table: str, schema, days: list[str] | None = N
     """
     spark, replacement = rows.sparkSession, uuid.uuid4().hex
     copy = f"{_work(table)}/{replacement}"
-    rows.select(*schema.names).hint("rebalance", by).write.partitionBy(by).parquet(copy)
+    rows.select(*schema.names).write.parquet(copy)  # gathered by day only once, on the way into the table
     if stop_after == STOP_AFTER_COPY:
         return []
-    written = spark.read.schema(schema).parquet(copy)
-    days = sorted({row[0] for row in written.select(_day(by)).distinct().collect()} | set(days or []))
+    sizes = _days_of_copy(spark.read.schema(schema).parquet(copy), by)
+    days = sorted({day for day, _ in sizes} | set(days or []))
     if days:
         _journal(spark, table, replacement, days, False)
         if stop_after == STOP_AFTER_JOURNAL:
             return days
-        _finish(spark, table, replacement, days, schema, stop_after, by)
+        _finish(spark, table, replacement, days, schema, stop_after, by, sizes)
         if stop_after == STOP_BEFORE_CLOSING:
             return days
     remove_own(spark, copy)
