@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
-from streamland.functions.payload import (RECORD, decode_values, event_day, holds_records, parse_wire, record_texts,
+from streamland.functions.payload import (RECORD, decode_values, event_day, holds_records, may_hold, parse_wire, record_texts,
                                           typed_fields)
 from streamland.operators.broadcast import join_small
 from streamland.operators.marks import marked, message_set
@@ -21,7 +21,7 @@ from streamland.plans.landing import app_messages, load_route, new_run_id
 from streamland.sinks import days
 from streamland.sinks import tables as S
 from streamland.sinks.files import path_exists
-from streamland.sources.tables import MESSAGE_ID, deal_by_size
+from streamland.sources.tables import MESSAGE_ID, deal_by_size, distinct_messages
 
 MISSING = "missing"
 REPEATED = "repeated"
@@ -151,11 +151,12 @@ def widen_landed(spark: SparkSession, messages: DataFrame, target: str, field: S
         table, schema = f"{target}/{S.RECORDS}", S.stored_schema(wider)
         days.finish_replacements(spark, table, S.stored_schema(record))
         times = [f for f in record.fields if isinstance(f.dataType, TimestampType)][:1]
-        values = S.stable(decode_records(messages, record=StructType([*times, field]))
-                          .where(F.col(field.name).isNotNull())
-                          .select(*MESSAGE_ID, field.name, event_day(StructType(times)).alias("date")))
+        sent = decode_values(messages.where(may_hold("value", field.name)), StructType([*times, field]), MESSAGE_ID)
+        # Exploded instead of filtered: Spark would compute the field once for the filter and again for the result.
+        value = F.explode(F.when(F.col(field.name).isNotNull(), F.array(field.name))).alias(field.name)
+        values = S.stable(distinct_messages(sent.select(*MESSAGE_ID, value, event_day(StructType(times)).alias("date"))))
         rows = spark.read.schema(S.stored_schema(record)).parquet(table).where(_of_days(_day_names(values)))
-        filled = rows.join(values.drop("date"), MESSAGE_ID, "left")
+        filled = _evenly(rows).join(values.drop("date"), MESSAGE_ID, "left")
         days.replace_days(filled, table, schema, stop_after=stop_after)
         if not stop_after:
             S.keep_record_type(spark, target, wider)

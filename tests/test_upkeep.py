@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from streamland.functions.payload import RECORD, text_only
+from streamland.functions.payload import RECORD, may_hold, text_only
 from streamland.operators import marks
 from streamland.plans import landing as L
 from streamland.plans import upkeep as U
@@ -200,3 +200,9 @@ def test_a_message_set_finds_its_messages_and_no_others(spark):
     rows = marks.marked(spark.createDataFrame(inside + outside, place), marks.message_set(spark.createDataFrame(inside, place)), "known")
     assert Counter((*row[:3], row.known) for row in rows.collect()) == Counter(
         [(*m, True) for m in inside] + [(*m, False) for m in outside])
+
+
+def test_a_new_field_is_found_under_an_escaped_name(spark):
+    texts = ['{"fw":"1"}', '{"\\u0066w":"1"}', r'{"string":"x"}', None]
+    rows = spark.createDataFrame([(t.encode() if t else None,) for t in texts], "value binary")
+    assert [row[0] for row in rows.select(may_hold("value", "fw")).collect()] == [True, True, False, None]
